@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidecast.functions.sqltext import quote_name as _quote, quote_text as _text
+
 from tidecast.session import bounded_broadcast
 from tidecast.sources.calendar import normalize_calendar
 from tidecast.sources.wide_sales import DAY_PREFIX, day_columns, distinct_series_rows, key_columns
@@ -16,14 +18,6 @@ PANEL_COLUMNS = ("id", "item_id", "dept_id", "cat_id", "store_id", "state_id", "
                  "date", "wm_yr_wk", "year", "month", "sales")
 
 
-def _quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def unpivot_days(wide: DataFrame, prefix: str = DAY_PREFIX) -> DataFrame:
     """One row per input row and day column: keys, ``d`` (the column name), ``sales``.
 
