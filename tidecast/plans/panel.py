@@ -261,3 +261,320 @@ def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = baselines.fold_steps(tails, spec)
     return steps.select("id", "model", F.col("fold").cast("int").alias("fold"),
                         F.col("step").cast("int").alias("step"), "date", "actual", "pred")
+
+
+# --- DuckDB statements of what the panel jobs return ----------------------------------
+# Each is a self-contained query over the input tables registered as views under
+# their names; tests compare the jobs with them.
+
+# The curated panel: distinct wide rows unpivoted (NULL cells kept), calendar joined.
+PANEL_CTE = """
+wide AS (SELECT DISTINCT * FROM sales_wide),
+long AS (
+  SELECT id, item_id, dept_id, cat_id, store_id, state_id, d, sales
+  FROM wide UNPIVOT INCLUDE NULLS (sales FOR d IN (COLUMNS('^d_')))
+),
+panel AS (
+  SELECT l.id, l.item_id, l.dept_id, l.cat_id, l.store_id, l.state_id, l.d,
+         c.date, c.wm_yr_wk, c.year, c.month, CAST(l.sales AS BIGINT) AS sales
+  FROM long l LEFT JOIN calendar_days c ON c.d = l.d
+),
+dated AS (SELECT * FROM panel WHERE date IS NOT NULL)
+"""
+
+CURATE_SALES_SQL = "WITH " + PANEL_CTE + "SELECT * FROM panel"
+
+UNPIVOT_DAYS_SQL = """
+SELECT id, item_id, dept_id, cat_id, store_id, state_id, d, CAST(sales AS BIGINT) AS sales
+FROM sales_wide UNPIVOT INCLUDE NULLS (sales FOR d IN (COLUMNS('^d_')))
+"""
+
+JOIN_CALENDAR_SQL = """
+WITH long AS (
+  SELECT id, d, sales FROM sales_wide UNPIVOT INCLUDE NULLS (sales FOR d IN (COLUMNS('^d_')))
+)
+SELECT l.id, l.d, CAST(l.sales AS BIGINT) AS sales, c.date, c.wm_yr_wk, c.year, c.month
+FROM long l LEFT JOIN calendar_days c ON c.d = l.d
+"""
+
+NORMALIZE_CALENDAR_SQL = """
+SELECT d, date, wm_yr_wk, year, month, event_name_1, snap_ca, snap_tx, snap_wi
+FROM calendar_days
+"""
+
+SERIES_MEAN_SQL = "WITH " + PANEL_CTE + """
+SELECT id, avg(sales) AS mean_sales, count(sales) AS days,
+       count(*) FILTER (WHERE sales IS NULL) AS null_days
+FROM dated GROUP BY id
+"""
+
+DISTINCT_SERIES_SQL = "WITH " + PANEL_CTE + """
+SELECT id, min(item_id) AS item_id, min(dept_id) AS dept_id, min(cat_id) AS cat_id,
+       min(store_id) AS store_id, min(state_id) AS state_id,
+       min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS n_dates
+FROM dated GROUP BY id
+"""
+
+TOP_N_SERIES_SQL = "WITH " + PANEL_CTE + """,
+means AS (SELECT id, avg(sales) AS mean_sales FROM dated GROUP BY id)
+SELECT id, mean_sales,
+       CAST(row_number() OVER (ORDER BY mean_sales DESC NULLS LAST, id) AS INTEGER) AS rank
+FROM means QUALIFY rank <= 10
+"""
+
+FIRST_N_SERIES_SQL = "WITH " + PANEL_CTE + """,
+keys AS (SELECT DISTINCT id, store_id, item_id FROM panel)
+SELECT id, store_id, item_id,
+       CAST(row_number() OVER (ORDER BY store_id NULLS LAST, item_id NULLS LAST, id NULLS LAST)
+            AS INTEGER) AS rank
+FROM keys QUALIFY rank <= 20
+"""
+
+SELECT_SERIES_SQL = "WITH " + PANEL_CTE + """,
+top AS (SELECT id FROM dated GROUP BY id ORDER BY avg(sales) DESC NULLS LAST, id LIMIT 1)
+SELECT id, date, sales, CAST(row_number() OVER (ORDER BY date) AS INTEGER) AS rn
+FROM dated WHERE id = (SELECT id FROM top)
+"""
+
+RESTRICT_TO_SERIES_SQL = "WITH " + PANEL_CTE + """,
+top AS (SELECT id FROM dated GROUP BY id ORDER BY avg(sales) DESC NULLS LAST, id LIMIT 10)
+SELECT id, store_id, item_id, date, sales FROM dated WHERE id IN (SELECT id FROM top)
+"""
+
+SORT_PANEL_SQL = "WITH " + PANEL_CTE + """
+SELECT id, d, store_id, item_id, date,
+       row_number() OVER (ORDER BY store_id NULLS LAST, item_id NULLS LAST, date NULLS LAST,
+                          id NULLS LAST, d NULLS LAST) AS pos,
+       CAST(row_number() OVER (PARTITION BY id ORDER BY date NULLS LAST, d NULLS LAST)
+            AS INTEGER) AS series_pos
+FROM panel
+"""
+
+SERIES_PROFILE_SQL = "WITH " + PANEL_CTE + """,
+runs AS (
+  SELECT id, date, sales,
+         sum(CASE WHEN sales = 0 THEN 0 ELSE 1 END) OVER (PARTITION BY id ORDER BY date) AS k
+  FROM dated
+),
+zero_runs AS (SELECT id, k, count(*) FILTER (WHERE sales = 0) AS z FROM runs GROUP BY id, k)
+SELECT p.id, count(*) AS days, count(*) FILTER (WHERE sales IS NULL) AS null_days,
+       count(*) FILTER (WHERE sales = 0) AS zero_days,
+       CASE WHEN count(sales) > 0
+            THEN (count(*) FILTER (WHERE sales = 0)) / count(sales) END AS zero_share,
+       min(date) FILTER (WHERE sales > 0) AS first_sale,
+       CAST((SELECT max(z) FROM zero_runs r WHERE r.id = p.id) AS INTEGER) AS longest_zero_run,
+       sum(sales) AS total
+FROM dated p GROUP BY p.id
+"""
+
+# Rows numbered per series, tagged with each of the four folds they take part in.
+FOLDS_CTE = """
+ranked AS (
+  SELECT id, date, sales, row_number() OVER (PARTITION BY id ORDER BY date) AS rn,
+         count(*) OVER (PARTITION BY id) AS n
+  FROM dated
+),
+folded AS (
+  SELECT r.*, f.fold, r.n - (5 - f.fold) * 28 AS t
+  FROM ranked r, (SELECT unnest(range(1, 5)) AS fold) f
+  WHERE r.n - (5 - f.fold) * 28 >= 1
+)
+"""
+
+FOLD_BOUNDS_SQL = "WITH " + PANEL_CTE + "," + FOLDS_CTE + """
+SELECT id, CAST(fold AS INTEGER) AS fold,
+       min(date) FILTER (WHERE rn = 1) AS fold_start, max(date) FILTER (WHERE rn = t) AS fold_end,
+       max(date) FILTER (WHERE rn = t + 1) AS test_start,
+       max(date) FILTER (WHERE rn = t + 28) AS test_end, CAST(max(t) AS INTEGER) AS n_train
+FROM folded GROUP BY id, fold
+"""
+
+ROLLING_ORIGIN_SPLITS_SQL = "WITH " + PANEL_CTE + "," + FOLDS_CTE + """
+SELECT id, date, CAST(fold AS INTEGER) AS fold,
+       CASE WHEN rn <= t THEN 'train' ELSE 'test' END AS role
+FROM folded WHERE rn <= t + 28
+"""
+
+# Window features over the W rows before (or ending at) each row, NULL unless complete.
+FEATURES_CTE = """
+w AS (
+  SELECT id, date, state_id, d, sales,
+    CAST(lag(sales, 1) OVER s AS DOUBLE) AS lag_1,
+    CAST(lag(sales, 7) OVER s AS DOUBLE) AS lag_7,
+    CAST(lag(sales, 14) OVER s AS DOUBLE) AS lag_14,
+    CAST(lag(sales, 28) OVER s AS DOUBLE) AS lag_28,
+    CASE WHEN count(sales) OVER (s ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) = 7
+         THEN avg(sales) OVER (s ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) END AS roll_7,
+    CASE WHEN count(sales) OVER (s ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) = 14
+         THEN avg(sales) OVER (s ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) END AS roll_14,
+    CASE WHEN count(sales) OVER (s ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) = 28
+         THEN avg(sales) OVER (s ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) END AS roll_28,
+    CASE WHEN count(sales) OVER (s ROWS BETWEEN 56 PRECEDING AND 1 PRECEDING) = 56
+         THEN avg(sales) OVER (s ROWS BETWEEN 56 PRECEDING AND 1 PRECEDING) END AS roll_56,
+    CASE WHEN count(sales) OVER (s ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) = 7
+         THEN stddev_samp(sales) OVER (s ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) END
+         AS roll_std_7,
+    CASE WHEN count(sales) OVER (s ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) = 14
+         THEN stddev_samp(sales) OVER (s ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) END
+         AS roll_std_14,
+    CASE WHEN count(sales) OVER (s ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) = 28
+         THEN stddev_samp(sales) OVER (s ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) END
+         AS roll_std_28,
+    CASE WHEN count(sales) OVER (s ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) = 28
+         THEN avg(sales) OVER (s ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) END AS roll_in_28,
+    CASE WHEN count(sales) OVER (s ROWS BETWEEN 55 PRECEDING AND CURRENT ROW) = 56
+         THEN avg(sales) OVER (s ROWS BETWEEN 55 PRECEDING AND CURRENT ROW) END AS roll_in_56,
+    CASE WHEN sales IS NOT NULL
+         THEN CAST(sum(sales) OVER (s ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                   AS BIGINT) END AS cum_sales
+  FROM dated
+  WINDOW s AS (PARTITION BY id ORDER BY date)
+),
+feat AS (
+  SELECT w.*,
+    CAST(isodow(w.date) - 1 AS INTEGER) AS dow, CAST(dayofmonth(w.date) AS INTEGER) AS dom,
+    CAST(weekofyear(w.date) AS INTEGER) AS week, CAST(month(w.date) AS INTEGER) AS month,
+    CAST(quarter(w.date) AS INTEGER) AS quarter,
+    CAST(dayofmonth(w.date) = 1 AS INTEGER) AS is_month_start,
+    CAST(w.date = last_day(w.date) AS INTEGER) AS is_month_end,
+    CAST(isodow(w.date) >= 6 AS INTEGER) AS is_weekend,
+    lag_7 / (roll_28 + 1e-6) AS lag7_over_roll28,
+    lag_14 / (roll_28 + 1e-6) AS lag14_over_roll28,
+    lag_28 / (roll_28 + 1e-6) AS lag28_over_roll28,
+    lag_7 - roll_28 AS mom_7_28, lag_14 - roll_28 AS mom_14_28, lag_28 - roll_28 AS mom_28_28,
+    (lag_7 - roll_28) / (coalesce(roll_std_28, 0) + 1e-6) AS z_7_28,
+    CAST(CASE w.state_id WHEN 'CA' THEN coalesce(c.snap_ca, 0) WHEN 'TX' THEN coalesce(c.snap_tx, 0)
+                       WHEN 'WI' THEN coalesce(c.snap_wi, 0) ELSE 0 END AS INTEGER) AS snap,
+    CAST(c.event_name_1 IS NOT NULL AS INTEGER) AS is_event
+  FROM w LEFT JOIN calendar_days c ON c.d = w.d
+)
+"""
+
+_FEATURES = "WITH " + PANEL_CTE + "," + FEATURES_CTE
+
+LAG_FEATURES_SQL = _FEATURES + "SELECT id, date, sales, lag_1, lag_7, lag_14, lag_28 FROM feat"
+ROLLING_MEAN_SQL = _FEATURES + "SELECT id, date, roll_7, roll_14, roll_28, roll_56 FROM feat"
+ROLLING_STD_SQL = _FEATURES + "SELECT id, date, roll_std_7, roll_std_14, roll_std_28 FROM feat"
+ROLLING_MEAN_INCLUSIVE_SQL = _FEATURES + "SELECT id, date, roll_in_28, roll_in_56 FROM feat"
+CUMULATIVE_SUM_SQL = _FEATURES + "SELECT id, date, sales, cum_sales FROM feat"
+CALENDAR_PARTS_SQL = _FEATURES + "SELECT id, date, dow, dom, week, month, quarter FROM feat"
+CALENDAR_FLAGS_SQL = _FEATURES + \
+    "SELECT id, date, is_month_start, is_month_end, is_weekend FROM feat"
+SNAP_FLAG_SQL = _FEATURES + "SELECT id, date, state_id, snap FROM feat"
+EVENT_FLAG_SQL = _FEATURES + "SELECT id, date, is_event FROM feat"
+LAG_RATIOS_SQL = _FEATURES + \
+    "SELECT id, date, lag7_over_roll28, lag14_over_roll28, lag28_over_roll28 FROM feat"
+MOMENTUM_SQL = _FEATURES + "SELECT id, date, mom_7_28, mom_14_28, mom_28_28 FROM feat"
+LAG_ZSCORE_SQL = _FEATURES + "SELECT id, date, z_7_28 FROM feat"
+FEATURES_RICH_SQL = _FEATURES + """
+SELECT id, date, sales, lag_7, lag_14, lag_28, roll_7, roll_28, roll_56, snap, is_event,
+       is_weekend, dow, dom, week, quarter, is_month_start, is_month_end
+FROM feat WHERE lag_7 IS NOT NULL AND roll_7 IS NOT NULL
+"""
+FEATURES_TREND_SQL = _FEATURES + """
+SELECT id, date, sales, lag_7, roll_28, roll_std_28, cum_sales
+FROM feat WHERE lag_7 IS NOT NULL AND roll_7 IS NOT NULL
+"""
+FEATURES_MOMENTUM_SQL = _FEATURES + """
+SELECT id, date, sales, lag7_over_roll28, lag14_over_roll28, lag28_over_roll28,
+       mom_7_28, mom_14_28, mom_28_28, z_7_28
+FROM feat WHERE lag_7 IS NOT NULL AND roll_7 IS NOT NULL
+"""
+_TREND_COMPLETE = """
+WHERE lag_7 IS NOT NULL AND roll_7 IS NOT NULL AND lag_14 IS NOT NULL AND lag_28 IS NOT NULL
+  AND roll_28 IS NOT NULL AND roll_56 IS NOT NULL AND roll_std_28 IS NOT NULL
+  AND cum_sales IS NOT NULL AND sales IS NOT NULL
+"""
+DROP_INCOMPLETE_SQL = _FEATURES + "SELECT id, date, sales, lag_7, roll_56 FROM feat" + \
+    _TREND_COMPLETE
+HOLDOUT_SPLIT_SQL = _FEATURES + """,
+kept AS (SELECT id, date FROM feat """ + _TREND_COMPLETE + """)
+SELECT id, date,
+       CASE WHEN row_number() OVER (PARTITION BY id ORDER BY date DESC) <= 28
+            THEN 'test' ELSE 'train' END AS role,
+       CAST(row_number() OVER (PARTITION BY id ORDER BY date DESC) AS INTEGER) AS steps_back
+FROM kept
+"""
+
+# Forecasts from a training tail ending at row t of a series, for the next 28 rows.
+TAIL_AGGREGATES = """
+  max(sales) FILTER (WHERE rn = t) AS naive,
+  CASE WHEN count(*) FILTER (WHERE rn > t - 7 AND rn <= t AND sales IS NULL) = 0
+       THEN avg(sales) FILTER (WHERE rn > t - 7 AND rn <= t) END AS moving,
+  CASE WHEN max(t) >= 7 THEN list(sales ORDER BY rn) FILTER (WHERE rn > t - 7 AND rn <= t) END
+       AS tail
+"""
+
+_FUTURE = "WITH " + PANEL_CTE + """,
+ranked AS (
+  SELECT id, date, sales, row_number() OVER (PARTITION BY id ORDER BY date) AS rn,
+         count(*) OVER (PARTITION BY id) AS t
+  FROM dated
+),
+fc AS (SELECT id, max(date) AS last_date, """ + TAIL_AGGREGATES + """ FROM ranked GROUP BY id),
+steps AS (
+  SELECT id, CAST(s AS INTEGER) AS step, CAST(last_date + CAST(s AS INTEGER) AS DATE) AS date,
+         naive, moving, tail
+  FROM fc, (SELECT unnest(range(1, 29)) AS s)
+)
+"""
+NAIVE_FORECAST_SQL = _FUTURE + "SELECT id, step, date, CAST(naive AS DOUBLE) AS pred FROM steps"
+MOVING_AVERAGE_FORECAST_SQL = _FUTURE + \
+    "SELECT id, step, date, CAST(moving AS DOUBLE) AS pred FROM steps"
+SEASONAL_NAIVE_FORECAST_SQL = _FUTURE + \
+    "SELECT id, step, date, CAST(tail[((step - 1) % 7) + 1] AS DOUBLE) AS pred FROM steps"
+
+# Baselines on every fold: forecasts per (series, fold), paired with the test actuals.
+BACKTEST_STEPS_CTE = """
+fc AS (
+  SELECT id, fold, max(t) AS t, min(date) FILTER (WHERE rn = 1) AS fold_start,
+         max(date) FILTER (WHERE rn = t) AS fold_end, """ + TAIL_AGGREGATES + """
+  FROM folded GROUP BY id, fold
+),
+steps AS (
+  SELECT f.id, f.fold, f.fold_start, f.fold_end, CAST(r.rn - f.t AS INTEGER) AS step, r.date,
+         r.sales AS actual, m.model,
+         CAST(CASE m.model WHEN 'naive' THEN f.naive WHEN 'moving_avg_7' THEN f.moving
+              ELSE f.tail[((r.rn - f.t - 1) % 7) + 1] END AS DOUBLE) AS pred
+  FROM fc f JOIN ranked r ON r.id IS NOT DISTINCT FROM f.id AND r.rn > f.t AND r.rn <= f.t + 28,
+       (VALUES ('naive'), ('moving_avg_7'), ('seasonal_naive_7')) m(model)
+)
+"""
+
+METRIC_COLUMNS = """
+  CASE WHEN count(*) FILTER (WHERE actual IS NULL OR pred IS NULL) = 0
+       THEN avg(abs(actual - pred)) END AS MAE,
+  CASE WHEN count(*) FILTER (WHERE actual IS NULL OR pred IS NULL) = 0
+       THEN sqrt(avg((actual - pred) * (actual - pred))) END AS RMSE,
+  CASE WHEN count(*) FILTER (WHERE actual IS NULL OR pred IS NULL) = 0
+       THEN 100 * avg(abs(actual - pred) / greatest(abs(actual), 1e-9)) END AS MAPE,
+  CASE WHEN count(*) FILTER (WHERE actual IS NULL OR pred IS NULL) = 0
+       THEN 100 * avg(abs(pred - actual) / ((abs(actual) + abs(pred) + 1e-9) / 2)) END AS SMAPE
+"""
+
+BACKTEST_SERIES_BASELINES_SQL = "WITH " + PANEL_CTE + "," + FOLDS_CTE + "," + \
+    BACKTEST_STEPS_CTE + """
+SELECT id, model, CAST(fold AS INTEGER) AS fold, """ + METRIC_COLUMNS + """, fold_start, fold_end
+FROM steps GROUP BY id, model, fold, fold_start, fold_end
+"""
+
+ATTACH_PREDICTIONS_SQL = "WITH " + PANEL_CTE + "," + FOLDS_CTE + "," + BACKTEST_STEPS_CTE + """
+SELECT id, model, CAST(fold AS INTEGER) AS fold, step, date, actual, pred FROM steps
+"""
+
+METRICS_FRAME_SQL = "WITH " + PANEL_CTE + """,
+ranked AS (
+  SELECT id, date, sales, row_number() OVER (PARTITION BY id ORDER BY date) AS rn,
+         count(*) OVER (PARTITION BY id) AS n
+  FROM dated
+),
+folded AS (SELECT *, 1 AS fold, n - 28 AS t FROM ranked WHERE n - 28 >= 1),
+""" + BACKTEST_STEPS_CTE + """,
+scored AS (
+  SELECT id, model, """ + METRIC_COLUMNS + """,
+    CASE WHEN count(*) FILTER (WHERE actual IS NULL OR pred IS NULL) = 0
+         THEN 100 * avg(abs((actual - pred) / (actual + 1e-5))) END AS MAPE_offset
+  FROM steps GROUP BY id, model
+)
+SELECT id, model, MAE, RMSE, MAPE, MAPE_offset, SMAPE FROM scored
+"""

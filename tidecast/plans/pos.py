@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions import calendar as C
+from tidecast.plans import panel as panel_sql
 from tidecast.operators import baselines, features, splits
 from tidecast.session import cut_lineage, output_dir
 from tidecast.sinks import writers
@@ -115,3 +116,115 @@ def approx_distinct_items(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     return (lines.groupBy("store_id", F.year("date").alias("year"), F.month("date").alias("month"))
             .agg(F.approx_count_distinct("item_id", rsd).alias("items"),
                  F.count(F.lit(1)).alias("lines")))
+
+
+# --- DuckDB statements of what the point-of-sale jobs return --------------------------
+
+# Valid lines: trimmed date text that is a real YYYY-MM-DD date, quantity present,
+# identifiers trimmed and upper-cased, one row per line_id (copies are identical).
+VALID_LINES_CTE = r"""
+trimmed AS (SELECT *, regexp_replace(date, '^\s+|\s+$', '', 'g') AS date_text FROM pos_sales),
+parsed AS (
+  SELECT *, CASE WHEN regexp_matches(date_text, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                 THEN CAST(try_strptime(date_text, '%Y-%m-%d') AS DATE) END AS sale_date
+  FROM trimmed
+),
+lines AS (
+  SELECT DISTINCT line_id, sale_date AS date, upper(trim(store_id)) AS store_id,
+         upper(trim(item_id)) AS item_id, sales, till_no, recorded_at
+  FROM parsed WHERE sale_date IS NOT NULL AND sales IS NOT NULL
+),
+daily AS (SELECT date, CAST(sum(sales) AS BIGINT) AS sales FROM lines GROUP BY date)
+"""
+
+VALIDATE_POS_FEED_SQL = "WITH " + VALID_LINES_CTE + "SELECT * FROM lines"
+
+DAILY_TOTAL_SQL = "WITH " + VALID_LINES_CTE + "SELECT date, sales FROM daily"
+
+_TOTAL_BACKTEST = "WITH " + VALID_LINES_CTE + """,
+dated AS (SELECT 'total' AS id, date, sales FROM daily),
+ranked AS (
+  SELECT id, date, sales, row_number() OVER (ORDER BY date) AS rn, count(*) OVER () AS n
+  FROM dated
+),
+folded AS (
+  SELECT r.*, f.fold, r.n - (5 - f.fold) * 28 AS t
+  FROM ranked r, (SELECT unnest(range(1, 5)) AS fold) f
+  WHERE r.n - (5 - f.fold) * 28 >= 1
+),
+"""
+
+BACKTEST_BASELINES_SQL = _TOTAL_BACKTEST + panel_sql.BACKTEST_STEPS_CTE + """,
+scored AS (
+  SELECT model, fold, """ + panel_sql.METRIC_COLUMNS + """, fold_start, fold_end
+  FROM steps GROUP BY model, fold, fold_start, fold_end
+)
+SELECT model, MAE, RMSE, MAPE, SMAPE, fold_start, fold_end FROM scored
+"""
+
+BACKTEST_SUMMARY_SQL = _TOTAL_BACKTEST + panel_sql.BACKTEST_STEPS_CTE + """,
+scored AS (
+  SELECT model, fold, """ + panel_sql.METRIC_COLUMNS + """
+  FROM steps GROUP BY model, fold
+)
+SELECT model, avg(MAE) AS MAE, avg(RMSE) AS RMSE, avg(MAPE) AS MAPE, avg(SMAPE) AS SMAPE,
+       CAST(count(*) AS INTEGER) AS folds
+FROM scored GROUP BY model
+"""
+
+LATE_LINES_REPORT_SQL = "WITH " + VALID_LINES_CTE + """,
+lagged AS (
+  SELECT date, date_diff('day', date, CAST(timezone('UTC', recorded_at) AS DATE)) AS lag_days
+  FROM lines
+)
+SELECT date, count(*) AS lines, count(*) FILTER (WHERE lag_days <= 0) AS same_day,
+       count(*) FILTER (WHERE lag_days = 1) AS late_1,
+       count(*) FILTER (WHERE lag_days BETWEEN 2 AND 7) AS late_2_7,
+       count(*) FILTER (WHERE lag_days >= 8) AS late_8_plus,
+       CAST(max(lag_days) AS INTEGER) AS max_lag_days
+FROM lagged GROUP BY date
+"""
+
+EXPANDING_KFOLD_SQL = "WITH " + VALID_LINES_CTE + """,
+ranked AS (
+  SELECT date, row_number() OVER (ORDER BY date) AS rn, count(*) OVER () AS n FROM daily
+),
+folded AS (
+  SELECT r.*, f.fold, n // 5 AS size FROM ranked r, (SELECT unnest(range(1, 5)) AS fold) f
+)
+SELECT date, CAST(fold AS INTEGER) AS fold,
+       CASE WHEN rn <= n - (5 - fold) * size THEN 'train' ELSE 'test' END AS role,
+       CAST(rn AS INTEGER) AS pos
+FROM folded WHERE size > 0 AND rn <= n - (4 - fold) * size
+"""
+
+FEATURES_UNIVARIATE_SQL = "WITH " + VALID_LINES_CTE + """,
+w AS (
+  SELECT date, sales,
+    CAST(lag(sales, 1) OVER s AS DOUBLE) AS lag_1, CAST(lag(sales, 7) OVER s AS DOUBLE) AS lag_7,
+    CAST(lag(sales, 14) OVER s AS DOUBLE) AS lag_14,
+    CAST(lag(sales, 28) OVER s AS DOUBLE) AS lag_28,
+    CASE WHEN count(sales) OVER (s ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) = 7
+         THEN avg(sales) OVER (s ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) END AS roll_mean_7,
+    CASE WHEN count(sales) OVER (s ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) = 7
+         THEN stddev_samp(sales) OVER (s ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) END
+         AS roll_std_7,
+    CASE WHEN count(sales) OVER (s ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) = 14
+         THEN avg(sales) OVER (s ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) END AS roll_mean_14,
+    CASE WHEN count(sales) OVER (s ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) = 14
+         THEN stddev_samp(sales) OVER (s ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) END
+         AS roll_std_14,
+    CASE WHEN count(sales) OVER (s ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) = 28
+         THEN avg(sales) OVER (s ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) END AS roll_mean_28,
+    CASE WHEN count(sales) OVER (s ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) = 28
+         THEN stddev_samp(sales) OVER (s ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) END
+         AS roll_std_28,
+    CAST(isodow(date) - 1 AS INTEGER) AS dow, CAST(dayofmonth(date) AS INTEGER) AS dom,
+    CAST(month(date) AS INTEGER) AS month
+  FROM daily WINDOW s AS (ORDER BY date)
+)
+SELECT * FROM w
+WHERE lag_1 IS NOT NULL AND lag_7 IS NOT NULL AND lag_14 IS NOT NULL AND lag_28 IS NOT NULL
+  AND roll_mean_7 IS NOT NULL AND roll_std_7 IS NOT NULL AND roll_mean_14 IS NOT NULL
+  AND roll_std_14 IS NOT NULL AND roll_mean_28 IS NOT NULL AND roll_std_28 IS NOT NULL
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidecast.models import linear, training
 from tidecast.models.grouped import ModelSpec
 from tidecast.operators import prices
+from tidecast.plans import panel as panel_sql
 from tidecast.plans.panel import load_panel
 from tidecast.session import output_dir
 from tidecast.sinks import writers
@@ -107,3 +108,76 @@ def price_export_forecast(spark: SparkSession, data_dir: str,
 def attach_weekly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = load_panel(spark, data_dir)
     return prices.attach_weekly_prices(panel, read_table(spark, data_dir, "sell_prices"))
+
+
+# --- DuckDB statements of what the price jobs return ----------------------------------
+
+PARSED_EXPORT_CTE = r"""
+texts AS (
+  SELECT file,
+         regexp_replace(date, '^\s+|\s+$', '', 'g') AS t_date,
+         regexp_replace(sales, '^\s+|\s+$', '', 'g') AS t_sales,
+         regexp_replace(lag_7, '^\s+|\s+$', '', 'g') AS t_lag_7,
+         regexp_replace(roll_7, '^\s+|\s+$', '', 'g') AS t_roll_7,
+         regexp_replace(sell_price, '^\s+|\s+$', '', 'g') AS t_price
+  FROM price_export
+),
+typed AS (
+  SELECT file,
+    CASE WHEN regexp_matches(t_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+         THEN CAST(try_strptime(t_date, '%Y-%m-%d') AS DATE) END AS date,
+    CASE WHEN regexp_matches(t_sales, '^[+-]?[0-9]{1,18}$') THEN CAST(t_sales AS BIGINT) END
+      AS sales,
+    CASE WHEN regexp_matches(t_lag_7, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+         THEN CAST(t_lag_7 AS DOUBLE) END AS lag_7,
+    CASE WHEN regexp_matches(t_roll_7, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+         THEN CAST(t_roll_7 AS DOUBLE) END AS roll_7,
+    CASE WHEN regexp_matches(t_price, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+         THEN CAST(t_price AS DOUBLE) END AS sell_price
+  FROM texts
+),
+parsed AS (
+  SELECT file, date, max(sales) AS sales, max(lag_7) AS lag_7, max(roll_7) AS roll_7,
+         max(sell_price) AS sell_price
+  FROM typed WHERE date IS NOT NULL GROUP BY file, date
+)
+"""
+
+PARSE_PRICE_EXPORT_SQL = "WITH " + PARSED_EXPORT_CTE + "SELECT * FROM parsed"
+
+PRICE_DIFF_SQL = "WITH " + PARSED_EXPORT_CTE + """
+SELECT file, date, sell_price,
+       sell_price - lag(sell_price, 7) OVER (PARTITION BY file ORDER BY date) AS price_diff_7
+FROM parsed
+"""
+
+FEATURES_PRICE_SQL = "WITH " + PARSED_EXPORT_CTE + """,
+f AS (
+  SELECT file, date, sales, lag_7,
+    CAST(lag(sales, 14) OVER s AS DOUBLE) AS lag_14,
+    CAST(lag(sales, 28) OVER s AS DOUBLE) AS lag_28, roll_7,
+    CASE WHEN count(sales) OVER (s ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) = 28
+         THEN avg(sales) OVER (s ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) END AS roll_28,
+    CASE WHEN count(sales) OVER (s ROWS BETWEEN 55 PRECEDING AND CURRENT ROW) = 56
+         THEN avg(sales) OVER (s ROWS BETWEEN 55 PRECEDING AND CURRENT ROW) END AS roll_56,
+    sell_price, sell_price - lag(sell_price, 7) OVER s AS price_diff_7,
+    CAST(isodow(date) - 1 AS INTEGER) AS day_of_week, CAST(month(date) AS INTEGER) AS month,
+    CAST(isodow(date) >= 6 AS INTEGER) AS is_weekend
+  FROM parsed WINDOW s AS (PARTITION BY file ORDER BY date)
+)
+SELECT * FROM f WHERE COLUMNS(*) IS NOT NULL
+"""
+
+ATTACH_WEEKLY_PRICES_SQL = "WITH " + panel_sql.PANEL_CTE + """,
+weekly AS (
+  SELECT store_id, item_id, wm_yr_wk, max(sell_price) AS sell_price
+  FROM sell_prices WHERE sell_price IS NOT NULL GROUP BY 1, 2, 3
+),
+priced AS (
+  SELECT d.id, d.date, d.wm_yr_wk, d.sales, w.sell_price
+  FROM dated d LEFT JOIN weekly w USING (store_id, item_id, wm_yr_wk)
+)
+SELECT id, date, wm_yr_wk, sales, sell_price,
+       sell_price - lag(sell_price, 7) OVER (PARTITION BY id ORDER BY date) AS price_diff_7
+FROM priced
+"""

@@ -57,10 +57,16 @@ def shipments_panel(lineitem: DataFrame, part: DataFrame, supplier: DataFrame,
     grid = (sold.select("item_id", "region").distinct()
             .select("item_id", "region", F.explode(F.sequence(lo, hi)).alias("date")))
     states = F.array(*[F.lit(s) for s in REGION_STATES])
-    return (grid.join(sold, ["item_id", "region", "date"], "left")
-            .select(F.concat_ws("_", "item_id", F.col("region").cast("string")).alias("id"),
-                    "item_id",
-                    F.concat(F.lit("S"), F.col("region").cast("string")).alias("store_id"),
-                    F.try_element_at(states, F.col("region") + 1).alias("state_id"),
-                    "date",
-                    F.coalesce("sales", F.lit(0)).cast("bigint").alias("sales")))
+    # A NULL part type is still one series: its sums join back null-safely.
+    g, s = grid.alias("g"), sold.alias("s")
+    joined = g.join(s, F.col("g.item_id").eqNullSafe(F.col("s.item_id"))
+                    & (F.col("g.region") == F.col("s.region"))
+                    & (F.col("g.date") == F.col("s.date")), "left")
+    item, region = F.col("g.item_id"), F.col("g.region")
+    return joined.select(
+        F.concat(item, F.lit("_"), region.cast("string")).alias("id"),
+        item.alias("item_id"),
+        F.concat(F.lit("S"), region.cast("string")).alias("store_id"),
+        F.try_element_at(states, region + 1).alias("state_id"),
+        F.col("g.date").alias("date"),
+        F.coalesce(F.col("s.sales"), F.lit(0)).cast("bigint").alias("sales"))
