@@ -47,9 +47,16 @@ def new_run_id() -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder, surviving executor loss."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` as a Parquet table in the shared checkpoint folder.
+
+    The table is computed once (a reliable RDD checkpoint of an unpersisted plan runs
+    the plan twice) and read back, so later steps neither repeat expensive work nor
+    depend on executors that may be lost.
+    """
+    spark = df.sparkSession
+    path = os.path.join(shared_root(spark), "materialized", new_run_id())
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
