@@ -228,3 +228,34 @@ WHERE lag_1 IS NOT NULL AND lag_7 IS NOT NULL AND lag_14 IS NOT NULL AND lag_28
   AND roll_mean_7 IS NOT NULL AND roll_std_7 IS NOT NULL AND roll_mean_14 IS NOT NULL
   AND roll_std_14 IS NOT NULL AND roll_mean_28 IS NOT NULL AND roll_std_28 IS NOT NULL
 """
+
+
+def backtest_csv(spark: SparkSession, settings, report_dir: str | None = None) -> DataFrame:
+    """Baseline backtest of a headed sales CSV named by ``settings`` (mapping or YAML path).
+
+    With ``id_cols`` set, the target is summed over all ids per date first (days whose
+    values are all missing sum to 0); without, the file must already be one series.
+    Writes the fold table and the per-model summary as reports.
+    """
+    from tidecast.plans.settings import BacktestSettings
+    from tidecast.sources.sales_csv import load_sales_csv
+    cfg = (BacktestSettings.from_yaml(settings) if isinstance(settings, str)
+           else BacktestSettings.from_mapping(settings))
+    if not cfg.raw_path:
+        raise ValueError("settings lack data.raw_path")
+    df = load_sales_csv(spark, cfg.raw_path, cfg.date_col, cfg.target_col)
+    y = F.col(cfg.target_col)
+    if cfg.id_cols:
+        series = (df.where(F.col(cfg.date_col).isNotNull()).groupBy(cfg.date_col)
+                  .agg(F.coalesce(F.sum(y), F.lit(0.0)).alias(cfg.target_col)))
+    else:
+        series = df.select(cfg.date_col, cfg.target_col)
+    spec = SeriesSpec((), cfg.date_col, cfg.target_col)
+    res = cut_lineage(baselines.backtest(series, spec, cfg.folds))
+    out = report_dir or output_dir(spark, "csv_backtest")
+    table = res.select("model", "MAE", "RMSE", "MAPE", "SMAPE", "fold_start", "fold_end")
+    writers.write_report(res.select("fold", *table.columns), os.path.join(out, "folds"),
+                         ["fold", "model"])
+    writers.write_report(baselines.summarize_backtest(res), os.path.join(out, "summary"),
+                         ["RMSE", "model"])
+    return table.orderBy("fold_end", "model")

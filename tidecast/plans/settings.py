@@ -3,6 +3,7 @@
 The layout mirrors a small configuration file::
 
     data:
+      raw_path: s3a://bucket/sales.csv
       date_col: date
       target_col: sales
       id_cols: [store_id, item_id]
@@ -25,12 +26,14 @@ class BacktestSettings:
     target_col: str = "sales"
     id_cols: tuple[str, ...] = ()
     folds: FoldSpec = field(default_factory=FoldSpec)
+    raw_path: str | None = None
 
     @classmethod
     def from_mapping(cls, cfg: dict) -> "BacktestSettings":
         data = cfg.get("data", {}) or {}
         cv = cfg.get("cv", {}) or {}
         return cls(
+            raw_path=data.get("raw_path"),
             date_col=data.get("date_col", "date"),
             target_col=data.get("target_col", "sales"),
             id_cols=tuple(data.get("id_cols") or ()),
