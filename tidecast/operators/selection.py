@@ -140,3 +140,18 @@ def series_profile(panel: DataFrame) -> DataFrame:
         "id", "days", "null_days", "zero_days",
         F.when(nonnull > 0, F.col("zero_days") / nonnull).alias("zero_share"),
         "first_sale", "longest_zero_run", "total")
+
+
+def weekly_rollup(panel: DataFrame, keys=("store_id", "dept_id")) -> DataFrame:
+    """Units per ``keys`` and calendar week: the table reporting tools read.
+
+    Partial aggregation runs before the shuffle, so a busy store or department adds
+    at most one row per task to it.
+    """
+    rows = panel.where(F.col("date").isNotNull())
+    return rows.groupBy(*keys, "wm_yr_wk").agg(
+        F.min("date").alias("week_start"),
+        F.count_distinct("id").alias("series"),
+        F.count(F.lit(1)).alias("days"),
+        F.count_if(F.col("sales").isNull()).alias("null_days"),
+        F.sum("sales").alias("units"))

@@ -116,6 +116,11 @@ def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.series_profile(load_panel(spark, data_dir))
 
 
+def weekly_store_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per store, department and calendar week of the curated panel."""
+    return selection.weekly_rollup(load_panel(spark, data_dir))
+
+
 # --- splits --------------------------------------------------------------------------
 
 def fold_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -578,3 +583,10 @@ scored AS (
 )
 SELECT id, model, MAE, RMSE, MAPE, MAPE_offset, SMAPE FROM scored
 """
+
+WEEKLY_STORE_ROLLUP_SQL = "WITH " + PANEL_CTE + """
+SELECT store_id, dept_id, wm_yr_wk, min(date) AS week_start, count(DISTINCT id) AS series,
+       count(*) AS days, count(*) FILTER (WHERE sales IS NULL) AS null_days,
+       sum(sales) AS units
+FROM dated GROUP BY store_id, dept_id, wm_yr_wk
+"""
