@@ -38,9 +38,16 @@ def validate_pos_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     raw = load_raw(spark, data_dir)
     out = out_dir or output_dir(spark, "pos_validation")
-    pos_feed.quarantined_lines(raw).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    pos_feed.split_counts(raw).write.mode("overwrite").json(os.path.join(out, "counts"))
-    return pos_feed.valid_lines(raw)
+    # Copies share a line_id and all values, so one deduplicated, tagged pass feeds the
+    # quarantine, the counts and the valid lines; it is materialized once.
+    tagged = cut_lineage(pos_feed.tagged_lines(raw))
+    quarantine = tagged.where(F.col("reason").isNotNull()).select(
+        *pos_feed.VALID_COLUMNS, "reason")
+    quarantine.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    counts = tagged.agg(F.count_if(F.col("reason").isNull()).alias("valid_lines"),
+                        F.count_if(F.col("reason").isNotNull()).alias("quarantined_lines"))
+    counts.write.mode("overwrite").json(os.path.join(out, "counts"))
+    return pos_feed.typed_valid(tagged)
 
 
 def daily_total(spark: SparkSession, data_dir: str, keys: tuple[str, ...] = ()) -> DataFrame:

@@ -52,6 +52,22 @@ def tag_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def tagged_lines(raw: DataFrame) -> DataFrame:
+    """One row per ``line_id``: raw values, parsed date and reason (NULL when valid)."""
+    return tag_lines(raw).dropDuplicates(["line_id"])
+
+
+def typed_valid(tagged: DataFrame) -> DataFrame:
+    """Valid rows of ``tagged_lines`` in their typed form."""
+    return tagged.where(F.col("reason").isNull()).select(
+        "line_id",
+        F.col("sale_date").alias("date"),
+        clean_key(F.col("store_id")).alias("store_id"),
+        clean_key(F.col("item_id")).alias("item_id"),
+        "sales", "till_no", "recorded_at",
+    )
+
+
 def valid_lines(raw: DataFrame) -> DataFrame:
     """Typed valid lines, one per ``line_id``, identifiers trimmed and upper-cased.
 
