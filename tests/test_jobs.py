@@ -239,3 +239,16 @@ def test_training_presets_are_nested():
     for small, big in zip(names, names[1:]):
         assert set(PRESETS[small].features) < set(PRESETS[big].features)
     assert [len(PRESETS[n].features) for n in names] == [3, 6, 15, 17, 24]
+
+
+def test_profile_counts_match_parquet_metadata(spark, data_root):
+    import pyarrow.parquet as pqm
+    data_dir = os.path.join(data_root, "odd")
+    prof = quality.profile_tables(spark, data_dir, ("calendar_days", "tracked_runs"),
+                                  show_preview=False).toPandas()
+    for table in ("calendar_days", "tracked_runs"):
+        t = pqm.read_table(os.path.join(data_dir, f"{table}.parquet"))
+        got = prof[prof.table_name == table].sort_values("position")
+        assert list(got.column_name) == t.column_names
+        assert (got.rows == t.num_rows).all()
+        assert list(got.non_null) == [t.num_rows - t.column(c).null_count for c in t.column_names]
