@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidecast.operators import baselines, features, reshape, selection, splits
 from tidecast.sinks import writers
-from tidecast.session import output_dir
+from tidecast.session import data_key, output_dir
 from tidecast.sources import calendar as cal_src
 from tidecast.sources.tables import read_table
 from tidecast.sources.wide_sales import read_wide_parquet
@@ -47,13 +47,13 @@ def curate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns every panel row; rows without a calendar date are not written.
     """
     panel = load_panel(spark, data_dir)
-    writers.write_curated(panel, output_dir(spark, "curated_panel", "current"))
+    writers.write_curated(panel, output_dir(spark, "curated_panel", data_key(data_dir)))
     return panel
 
 
 def write_curated_partitions(spark: SparkSession, data_dir: str, partitions=None) -> DataFrame:
     """Rewrite chosen (year, month) partitions of the curated panel; report what was written."""
-    path = output_dir(spark, "curated_panel", "current")
+    path = output_dir(spark, "curated_panel", data_key(data_dir))
     writers.write_curated(load_panel(spark, data_dir), path, partitions)
     return writers.partition_summary(spark, path, partitions)
 

@@ -7,12 +7,11 @@ the current table.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidecast.session import output_dir
+from tidecast.session import data_key, output_dir
 from tidecast.streaming import pos_stream
 
 DAILY_COLUMNS = ("date", "units", "lines", "last_recorded_at")
@@ -20,8 +19,7 @@ PANEL_COLUMNS = ("store_id", "item_id", "date", "year", "month", "units", "lines
 
 
 def _base(spark: SparkSession, job: str, source_dir: str) -> str:
-    key = hashlib.md5(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return output_dir(spark, job, key)
+    return output_dir(spark, job, data_key(source_dir))
 
 
 def _read(spark: SparkSession, table: str, columns, schema: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -42,6 +43,11 @@ def output_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return os.path.join(root, job, run_id or new_run_id())
 
 
+def data_key(data_dir: str) -> str:
+    """A short stable name for an input folder, to key outputs derived from it."""
+    return hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+
+
 def new_run_id() -> str:
     return uuid.uuid4().hex
 
