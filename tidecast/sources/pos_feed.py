@@ -30,11 +30,21 @@ def read_pos_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(POS_SCHEMA).parquet(path)
 
 
+# White space removed around date text: space, tab, line feed, carriage return, form
+# feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strict_iso_date(text: Column) -> Column:
-    """``YYYY-MM-DD`` text, trimmed of white space, as a date; NULL unless a real date."""
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.when(trimmed.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(trimmed, "yyyy-MM-dd"))
+    """``YYYY-MM-DD`` text, trimmed of white space, as a date; NULL unless a real date.
+
+    The date is built from its digits (``try_make_timestamp`` rejects days that do
+    not exist) rather than parsed with a formatter, which is cheaper per row.
+    """
+    t = F.trim(text, F.lit(WHITE_SPACE))
+    digits = [F.substring(t, 1, 4), F.substring(t, 6, 2), F.substring(t, 9, 2)]
+    ts = F.try_make_timestamp(*[d.cast("int") for d in digits], F.lit(0), F.lit(0), F.lit(0))
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.to_date(ts))
 
 
 def clean_key(c: Column) -> Column:
@@ -84,22 +94,6 @@ def valid_lines(raw: DataFrame) -> DataFrame:
     ).dropDuplicates(["line_id"])
 
 
-def quarantined_lines(raw: DataFrame) -> DataFrame:
-    """Invalid lines with their raw values and a reason, one per ``line_id``."""
-    tagged = tag_lines(raw).where(F.col("reason").isNotNull())
-    return tagged.select(*[F.col(c) for c in VALID_COLUMNS], "reason").dropDuplicates(["line_id"])
-
-
-def split_counts(raw: DataFrame) -> DataFrame:
-    """One row: distinct valid and distinct quarantined line ids, in one pass."""
-    tagged = tag_lines(raw).select("line_id", F.col("reason").isNull().alias("ok"))
-    per_line = tagged.groupBy("line_id").agg(F.max("ok").alias("ok"))
-    return per_line.agg(
-        F.count_if(F.col("ok")).alias("valid_lines"),
-        F.count_if(~F.col("ok")).alias("quarantined_lines"),
-    )
-
-
 def daily_units(lines: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Sum of ``sales`` per sale date (and optional keys) over valid lines."""
     return lines.groupBy(*keys, "date").agg(F.sum("sales").alias("sales"))
