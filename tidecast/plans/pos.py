@@ -74,6 +74,15 @@ def backtest_baselines(spark: SparkSession, data_dir: str, settings: dict | None
     return table.orderBy("fold_end", "model")
 
 
+def backtest_per_store(spark: SparkSession, data_dir: str,
+                       folds: FoldSpec = FoldSpec()) -> DataFrame:
+    """Baseline backtest of daily units per store: one series per store, all in one plan."""
+    daily = daily_total(spark, data_dir, ("store_id",))
+    res = baselines.backtest(daily, SeriesSpec(("store_id",), "date", "sales"), folds)
+    return res.select("store_id", "model", F.col("fold").cast("int").alias("fold"), "MAE",
+                      "RMSE", "MAPE", "SMAPE", "fold_start", "fold_end")
+
+
 def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     res = baselines.backtest(daily_total(spark, data_dir), TOTAL, FoldSpec())
     return baselines.summarize_backtest(res)
@@ -179,6 +188,15 @@ SELECT model, avg(MAE) AS MAE, avg(RMSE) AS RMSE, avg(MAPE) AS MAPE, avg(SMAPE)
 FROM scored GROUP BY model
 """
 
+BACKTEST_PER_STORE_SQL = "WITH " + VALID_LINES_CTE + """,
+dated AS (SELECT store_id AS id, date, CAST(sum(sales) AS BIGINT) AS sales
+          FROM lines GROUP BY store_id, date),
+""" + panel_sql.FOLDS_CTE + "," + panel_sql.BACKTEST_STEPS_CTE + """
+SELECT id AS store_id, model, CAST(fold AS INTEGER) AS fold, """ + panel_sql.METRIC_COLUMNS + """,
+       fold_start, fold_end
+FROM steps GROUP BY id, model, fold, fold_start, fold_end
+"""
+
 LATE_LINES_REPORT_SQL = "WITH " + VALID_LINES_CTE + """,
 lagged AS (
   SELECT date, date_diff('day', date, CAST(timezone('UTC', recorded_at) AS DATE)) AS lag_days
