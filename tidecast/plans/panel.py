@@ -29,14 +29,26 @@ def load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "calendar_days")
 
 
-def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The long panel (rows without a calendar date included)."""
-    return reshape.curate_panel(load_wide(spark, data_dir), load_calendar(spark, data_dir))
+def load_panel(spark: SparkSession, data_dir: str, ids=None) -> DataFrame:
+    """The long panel (rows without a calendar date included).
 
+    ``ids`` (a list or a frame with an ``id`` column) keeps only those series; the
+    restriction is applied to the wide rows, before anything is unpivoted.
+    """
+    wide = load_wide(spark, data_dir)
+    if ids is not None:
+        wide = selection.restrict_to_series(wide, ids)
+    return reshape.curate_panel(wide, load_calendar(spark, data_dir))
+
+
+def load_features(spark: SparkSession, data_dir: str, ids=None) -> DataFrame:
+    """Dated panel rows with every per-series feature (of ``ids`` only, if given).
 
-def load_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dated panel rows with every per-series feature."""
-    return features.panel_features(load_panel(spark, data_dir), load_calendar(spark, data_dir))
+    Every feature looks only at its own series, so restricting first changes nothing
+    but the work done.
+    """
+    return features.panel_features(load_panel(spark, data_dir, ids),
+                                   load_calendar(spark, data_dir))
 
 
 # --- reshaping and sinks -------------------------------------------------------------
