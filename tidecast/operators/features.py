@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidecast.functions import calendar as C
 from tidecast.functions import windows as Wf
@@ -61,12 +62,26 @@ def with_calendar_flags(panel: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def window_features(df: DataFrame, spec: SeriesSpec = SeriesSpec()) -> DataFrame:
-    """All lag, rolling and cumulative features of the target, per series by date."""
+    """All lag, rolling and cumulative features of the target, per series by date.
+
+    Integer targets use running sums (``RunningSums``: exact, O(rows)); other targets
+    use guarded frame aggregates. Both plan as window operators over one sort.
+    """
     ids = list(spec.id_cols)
     y = spec.target_col
     w = Wf.series_window(ids, spec.date_col)
-    cols = [F.col(c) for c in df.columns]
-    cols += [Wf.lag(y, n, w).alias(f"lag_{n}") for n in LAGS]
+    base = [F.col(c) for c in df.columns]
+    lags = [Wf.lag(y, n, w).alias(f"lag_{n}") for n in LAGS]
+    if isinstance(df.schema[y].dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        rs = Wf.RunningSums(y, w)
+        staged = df.select(*base, *rs.columns())
+        cols = [F.col(c) for c in df.columns] + lags
+        cols += [rs.mean(n).alias(f"roll_{n}") for n in PRECEDING_MEANS]
+        cols += [rs.std(n).alias(f"roll_std_{n}") for n in PRECEDING_STDS]
+        cols += [rs.mean(n, include_current=True).alias(f"roll_in_{n}") for n in INCLUSIVE_MEANS]
+        cols.append(F.when(F.col(y).isNotNull(), F.col("_rs_s")).alias("cum_sales"))
+        return staged.select(*cols)
+    cols = base + lags
     cols += [Wf.rolling_mean(y, n, w).alias(f"roll_{n}") for n in PRECEDING_MEANS]
     cols += [Wf.rolling_std(y, n, w).alias(f"roll_std_{n}") for n in PRECEDING_STDS]
     cols += [Wf.rolling_mean_inclusive(y, n, w).alias(f"roll_in_{n}") for n in INCLUSIVE_MEANS]
