@@ -49,7 +49,7 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName(f"tidecast-{args.job}").getOrCreate()
     result = available[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

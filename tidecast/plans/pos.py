@@ -43,10 +43,10 @@ def validate_pos_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     tagged = cut_lineage(pos_feed.tagged_lines(raw))
     quarantine = tagged.where(F.col("reason").isNotNull()).select(
         *pos_feed.VALID_COLUMNS, "reason")
-    quarantine.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    quarantine.write.parquet(os.path.join(out, "quarantine"))
     counts = tagged.agg(F.count_if(F.col("reason").isNull()).alias("valid_lines"),
                         F.count_if(F.col("reason").isNotNull()).alias("quarantined_lines"))
-    counts.write.mode("overwrite").json(os.path.join(out, "counts"))
+    counts.write.json(os.path.join(out, "counts"))
     return pos_feed.typed_valid(tagged)
 
 

@@ -37,7 +37,7 @@ def parse_price_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     unusable date is written under ``out_dir``."""
     raw = load_raw_export(spark, data_dir)
     out = out_dir or output_dir(spark, "price_export_quality")
-    price_export.dropped_date_rows(raw).write.mode("overwrite").json(os.path.join(out, "dropped"))
+    price_export.dropped_date_rows(raw).write.json(os.path.join(out, "dropped"))
     return price_export.parse_export(raw)
 
 

@@ -58,9 +58,9 @@ def partition_summary(spark: SparkSession, path: str, partitions=None) -> DataFr
 
 
 def write_report(df: DataFrame, path: str, order_by) -> None:
-    """A small table as one headed CSV file, sorted."""
+    """A small table as one headed CSV file, sorted; ``path`` must not exist yet."""
     (df.repartition(1).sortWithinPartitions(*order_by)
-     .write.mode("overwrite").option("header", True).csv(path))
+     .write.option("header", True).csv(path))
 
 
 def write_predictions(preds: DataFrame, path: str) -> None:

@@ -40,7 +40,8 @@ def shipments_panel(lineitem: DataFrame, part: DataFrame, supplier: DataFrame,
     facts = (ship_date(lineitem)
              .groupBy("l_partkey", "l_suppkey", "date")
              .agg(F.sum("l_quantity").alias("qty")))
-    sup_region = (supplier.join(F.broadcast(nation.select("n_nationkey", "n_regionkey")),
+    nations = bounded_broadcast(nation.select("n_nationkey", "n_regionkey"), DIMENSION_ROWS)
+    sup_region = (supplier.join(nations,
                                 supplier.s_nationkey == nation.n_nationkey)
                   .select("s_suppkey", F.col("n_regionkey").alias("region")))
     sold = (facts

@@ -26,12 +26,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.session import cut_lineage
+from tidecast.session import bounded_broadcast, cut_lineage
 from tidecast.sources.pos_feed import POS_SCHEMA, clean_key, tag_lines
 
 # How far behind the newest arrival a re-sent copy may still be recognized.
 DEDUP_DELAY = "2 days"
 
+# Largest list of (year, month) partitions broadcast to prune the table read.
+MONTH_ROWS = 100_000
+
 
 def read_feed_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
                      files_per_trigger: int | None = None) -> DataFrame:
@@ -67,8 +70,9 @@ def _upsert(table: str, keys: list[str]):
         merged = updates
         if table_exists(spark, table):
             touched = updates.select("year", "month").distinct()
-            current = spark.read.parquet(table).join(F.broadcast(touched), ["year", "month"],
-                                                     "left_semi")
+            # At most one row per calendar month: bounded by the span of the feed.
+            months = bounded_broadcast(touched, MONTH_ROWS)
+            current = spark.read.parquet(table).join(months, ["year", "month"], "left_semi")
             kept = current.join(updates.select(*keys), keys, "left_anti")
             merged = kept.unionByName(updates)
         merged = cut_lineage(merged)
