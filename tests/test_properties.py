@@ -113,3 +113,23 @@ def test_backtest_matches_brute_force(spark, vals):
             assert got[key] is None, key
         else:
             assert got[key] == pytest.approx(w, rel=1e-9, abs=1e-9), key
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from(["hot", "a", "b"]),
+                          st.one_of(st.none(), st.floats(-50, 50, allow_nan=False))),
+                min_size=1, max_size=120))
+def test_exact_median_matches_numpy(spark, pairs):
+    from tidecast.operators.ordering import exact_median
+    rows = [(g, v, f"r{i:04d}") for i, (g, v) in enumerate(pairs)]
+    rows += [("hot", float(i % 7), f"h{i:04d}") for i in range(200)]   # one group dominates
+    df = spark.createDataFrame(rows, "g string, v double, rid string")
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", "rid").collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = [v for gg, v, _ in rows if gg == g and v is not None]
+        if vals:
+            want[g] = float(np.median(vals))
+    assert set(got) == set(want)
+    for g, w in want.items():
+        assert got[g] == pytest.approx(w, rel=1e-12, abs=1e-12)

@@ -39,3 +39,30 @@ def with_global_position(df: DataFrame, order, name: str = "pos",
     joined = tagged.join(F.broadcast(offsets), "_part")
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), _PART_BITS)
     return joined.select(*df.columns, (F.col("_offset") + local + 1).alias(name))
+
+
+def exact_median(df: DataFrame, keys, value: str, tiebreak: str,
+                 name: str = "median") -> DataFrame:
+    """Exact median of ``value`` per ``keys`` without gathering a group into one task.
+
+    Rows are ordered by (keys, value, tiebreak) across range partitions; a group's
+    rows are then consecutive, so each row's rank in its group is its global position
+    minus the group's first position. The median is the middle row, or the mean of
+    the two middle rows for an even count. NULL values are ignored.
+    """
+    keys = list(keys)
+    rows = df.where(F.col(value).isNotNull()).select(*keys, value, tiebreak)
+    order = [F.col(c).asc_nulls_last() for c in (*keys, value, tiebreak)]
+    placed = with_global_position(rows, order, "_pos")
+    firsts = placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                       F.min("_pos").alias("_first"))
+    firsts = firsts.toDF(*[f"_key{i}" for i in range(len(keys))], "_n", "_first")
+    cond = F.lit(True)
+    for i, k in enumerate(keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_key{i}"))
+    ranked = placed.join(firsts, cond).select(
+        *keys, value, (F.col("_pos") - F.col("_first") + 1).alias("_r"), "_n")
+    lo = F.floor((F.col("_n") + 1) / 2)
+    hi = F.floor(F.col("_n") / 2) + 1
+    middle = ranked.where((F.col("_r") == lo) | (F.col("_r") == hi))
+    return middle.groupBy(*keys).agg(F.avg(value).alias(name))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.operators.ordering import with_global_position
+from tidecast.operators.ordering import exact_median, with_global_position
 from tidecast.spec import PRESET_ORDER
 
 RUN_PREFIX = "LGBM_"
@@ -88,10 +88,13 @@ def rmse_distribution(runs: DataFrame) -> DataFrame:
     """Count, min, exact median, mean and max RMSE of finished runs per preset."""
     r = finished(distinct_runs(runs)).withColumn(
         "preset", preset_of(F.col("run_name"), F.col("series_id")))
-    return r.groupBy("preset").agg(
+    stats = r.groupBy("preset").agg(
         F.count(F.lit(1)).alias("runs"), F.min("rmse").alias("min_rmse"),
-        F.median("rmse").alias("median_rmse"), F.avg("rmse").alias("mean_rmse"),
-        F.max("rmse").alias("max_rmse"))
+        F.avg("rmse").alias("mean_rmse"), F.max("rmse").alias("max_rmse"))
+    median = exact_median(r, ["preset"], "rmse", "run_id", "median_rmse").toDF(
+        "_preset", "median_rmse")
+    return (stats.join(median, F.col("preset").eqNullSafe(F.col("_preset")))
+            .select("preset", "runs", "min_rmse", "median_rmse", "mean_rmse", "max_rmse"))
 
 
 def approx_rmse_quantiles(runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -116,12 +119,15 @@ def run_durations(runs: DataFrame) -> DataFrame:
     r = (distinct_runs(runs).where(F.col("end_time").isNotNull())
          .withColumn("preset", preset_of(F.col("run_name"), F.col("series_id")))
          .withColumn("seconds", (F.unix_micros("end_time") - F.unix_micros("start_time")) / 1e6))
+    median = exact_median(r, ["preset"], "seconds", "run_id", "median_seconds").toDF(
+        "_preset", "median_seconds")
     per = r.groupBy("preset").agg(
-        F.count(F.lit(1)).alias("runs"), F.median("seconds").alias("median_seconds"),
+        F.count(F.lit(1)).alias("runs"),
         F.sum("seconds").alias("total_seconds"),
         ((F.max(F.unix_micros("end_time")) - F.min(F.unix_micros("start_time"))) / 1e6)
         .alias("span_seconds"),
         F.count_distinct("series_id").alias("n_series"))
+    per = per.join(median, F.col("preset").eqNullSafe(F.col("_preset"))).drop("_preset")
     return per.select("preset", "runs", "median_seconds", "total_seconds", "span_seconds",
                       F.when(F.col("span_seconds") != 0,
                              F.col("n_series") / F.col("span_seconds")).alias("series_per_second"))
