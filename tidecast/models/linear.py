@@ -9,8 +9,6 @@ evaluated by Spark.
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -71,8 +69,12 @@ def fit_ols(rows: DataFrame, keys, features, target: str,
     ship_package(rows.sparkSession)
     kt = key_types or {}
     schema = ", ".join([f"{k} {kt.get(k, 'string')}" for k in keys] + ["coef array<double>"])
-    fn = functools.partial(_solve, keys=list(keys), p=len(features) + 1)
-    return sums.groupBy(*keys).applyInPandas(fn, schema)
+    solve_keys, p = list(keys), len(features) + 1
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _solve(pdf, keys=solve_keys, p=p)
+
+    return sums.groupBy(*keys).applyInPandas(solve, schema)
 
 
 def predict_ols(rows: DataFrame, coefs: DataFrame, keys, features) -> DataFrame:
