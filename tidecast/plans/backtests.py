@@ -24,7 +24,7 @@ def total_backtest(daily: DataFrame, folds: FoldSpec = FoldSpec()) -> DataFrame:
 
 
 def shipments_daily_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest of total shipped quantity per ship date: a fixture with known results."""
+    """Baseline backtest of total shipped quantity per ship date from order lines."""
     daily = shipments.daily_shipped(read_table(spark, data_dir, "lineitem"))
     return total_backtest(daily)
 
