@@ -58,6 +58,7 @@ def test_export_parser_nulls_markers_and_bad_values(spark):
 
 
 def test_sales_csv_is_strict(spark, scratch_dir):
+    # Made-up sales files: a clean one, one without a date column, one with a bad date.
     good = os.path.join(scratch_dir, "good.csv")
     with open(good, "w") as fh:
         fh.write("date,store_id,item_id,sales\n2021-01-02,S1,I1,3\n2021-01-01,S1,I1,2\n")
