@@ -48,3 +48,19 @@ def test_series_filter_reaches_the_scan(spark, data_root):
     text = plan_text(selection.select_series(p, "HOME_1_003_CA_1_validation"))
     scan = [line for line in text.splitlines() if "sales_wide" in line][0]
     assert "PushedFilters: [IsNotNull(id), EqualTo(id," in scan
+
+
+def test_weekly_prices_reuse_series_partitioning(spark, data_root):
+    """Without broadcasting, panel rows are not shuffled on (store, item, week) for
+    the price lookup; one partitioning on id serves the week's price and the change."""
+    from tidecast.plans import prices
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(prices.attach_weekly_prices(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    lines = text.splitlines()
+    top = next(i for i, line in enumerate(lines) if "Union" in line)
+    above_union = [line for line in lines[:top] if "Exchange" in line]
+    assert len(above_union) == 1 and "hashpartitioning(id" in above_union[0], text

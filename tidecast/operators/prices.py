@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidecast.functions import calendar as C
@@ -50,15 +51,31 @@ def price_matrix(parsed: DataFrame) -> DataFrame:
 def attach_weekly_prices(panel: DataFrame, prices: DataFrame) -> DataFrame:
     """Daily panel rows with the week's shelf price and its change against 7 rows back.
 
-    Repeated price rows collapse to the largest non-null price per (store, item, week)
-    before the join, so the join never multiplies panel rows.
+    Repeated price rows collapse to the largest non-null price per (store, item, week),
+    so no panel row is multiplied. Instead of joining on (store, item, week) and then
+    re-partitioning by series for the price change (two shuffles of the panel), the
+    weekly prices are keyed by series id and unioned with the panel rows: one
+    partitioning on ``id`` serves both the per-(id, week) price lookup and the
+    per-series window.
     """
-    weekly = (prices.where(F.col("sell_price").isNotNull())
+    weekly = (prices.where(F.col("sell_price").isNotNull() & F.col("wm_yr_wk").isNotNull())
               .groupBy("store_id", "item_id", "wm_yr_wk")
               .agg(F.max("sell_price").alias("sell_price")))
     rows = panel.where(F.col("date").isNotNull()).select(
         "id", "store_id", "item_id", "date", "wm_yr_wk", "sales")
-    joined = rows.join(weekly, ["store_id", "item_id", "wm_yr_wk"], "left")
+    ids = rows.select("id", "store_id", "item_id").distinct()
+    by_id = weekly.join(ids, ["store_id", "item_id"])
+    both = rows.select("id", "date", "wm_yr_wk", "sales",
+                       F.lit(None).cast("double").alias("sell_price"),
+                       F.lit(False).alias("_price_row")).unionByName(
+        by_id.select("id", F.lit(None).cast("date").alias("date"), "wm_yr_wk",
+                     F.lit(None).cast(rows.schema["sales"].dataType).alias("sales"),
+                     F.col("sell_price").cast("double"), F.lit(True).alias("_price_row")))
+    # Partition on ``id`` alone: it clusters both the (id, week) and the id windows.
+    both = both.repartition("id")
+    week = Window.partitionBy("id", "wm_yr_wk")
+    priced = both.withColumn("sell_price", F.max("sell_price").over(week)) \
+        .where(~F.col("_price_row"))
     w = Wf.series_window(["id"], "date")
-    return joined.select("id", "date", "wm_yr_wk", "sales", "sell_price",
+    return priced.select("id", "date", "wm_yr_wk", "sales", "sell_price",
                          Wf.diff("sell_price", 7, w).alias("price_diff_7"))
