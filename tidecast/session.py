@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import os
 import tempfile
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SHIPPED: set[str] = set()
+_MATERIALIZED: dict[str, SparkSession] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -52,17 +54,42 @@ def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` as a Parquet table in the shared checkpoint folder.
+def materialize(df: DataFrame) -> tuple[DataFrame, str]:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    The table is computed once (a reliable RDD checkpoint of an unpersisted plan runs
-    the plan twice) and read back, so later steps neither repeat expensive work nor
-    depend on executors that may be lost.
+    Returns the re-read frame and its path. The table is computed once (a reliable RDD
+    checkpoint of an unpersisted plan runs the plan twice), so later steps neither
+    repeat expensive work nor depend on executors that may be lost. Tables written
+    here are removed by :func:`discard`, or when the Python process ends.
     """
     spark = df.sparkSession
     path = os.path.join(shared_root(spark), "materialized", new_run_id())
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    if not _MATERIALIZED:
+        atexit.register(_discard_all)
+    _MATERIALIZED[path] = spark
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` read back from a materialized copy, see :func:`materialize`."""
+    return materialize(df)[0]
+
+
+def discard(path: str) -> None:
+    """Remove a table that :func:`materialize` wrote in this process."""
+    spark = _MATERIALIZED.pop(path, None)
+    if spark is not None:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def _discard_all() -> None:
+    for path in list(_MATERIALIZED):
+        try:
+            discard(path)
+        except Exception:   # the JVM may already have gone; the files then stay
+            return
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
