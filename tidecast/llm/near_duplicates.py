@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.llm.components import connected_components
+from tidecast.llm.membership import with_possible_member
 from tidecast.llm.words import chunks, mix, multipliers, shingle_sets
 from tidecast.session import cut_lineage
 
@@ -104,7 +105,8 @@ def _signer(size: int, percent: int):
 
 def _confirmed(texts: DataFrame, regions: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``(id, linked)`` that span the groups of similar texts of every region."""
-    members = regions.join(texts, F.col("node") == F.col("id")).select(
+    near = with_possible_member(texts, "id", regions, "node", "near").where("near")
+    members = regions.join(near, F.col("node") == F.col("id")).select(
         "component", "id", "text", F.length("text").alias("chars"))
     crowd = members.groupBy("component").agg(
         F.greatest(F.ceil(F.sum("chars") / BLOCK_CHARS),

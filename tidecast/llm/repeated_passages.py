@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidecast.llm.membership import with_possible_member
 from tidecast.llm.words import chunks, gram_codes, word_codes
 from tidecast.session import cut_lineage
 
@@ -47,17 +48,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
     places = known.where("id = first").select("id", F.explode("anchors").alias("anchor"))
     shared = (places.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"))
               .where("low < high").select("anchor"))
-    marked = places.join(shared, "anchor").groupBy("id").agg(
-        F.collect_list("anchor").alias("anchors"))
-    windows = cut_lineage(texts.join(marked, "id").mapInPandas(
+    marked = cut_lineage(places.join(shared, "anchor").groupBy("id").agg(
+        F.collect_list("anchor").alias("anchors")))
+    sharing = with_possible_member(texts, "id", marked, "id", "near").where("near").drop("near")
+    windows = cut_lineage(sharing.join(marked, "id").mapInPandas(
         _windows(window), "id bigint, start int, code bigint"))
     firsts = (windows.groupBy("code").agg(F.min("id").alias("low"), F.max("id").alias("high"))
               .where("low < high").select("code", "low"))
     repeated = (windows.join(firsts, "code").where("id > low")
                 .groupBy("id").agg(F.collect_list("start").alias("starts")))
-    decided = repeated.withColumn("copy", F.lit(False)).unionByName(
-        copies.withColumn("starts", F.lit(None).cast("array<int>")))
-    out = texts.join(decided, "id", "left").mapInPandas(
+    decided = cut_lineage(repeated.withColumn("copy", F.lit(False)).unionByName(
+        copies.withColumn("starts", F.lit(None).cast("array<int>"))))
+    # Only texts that may lose words are shuffled to what is decided about them.
+    known = with_possible_member(texts, "id", decided, "id", "near")
+    whole = known.where("not near").select(
+        "id", "text", F.lit(None).cast("array<int>").alias("starts"), F.lit(False).alias("copy"))
+    joined = known.where("near").drop("near").join(decided, "id", "left").select(whole.columns)
+    out = whole.union(joined).mapInPandas(
         _cut(window), "id bigint, n_words bigint, n_removed bigint, kept_text string")
     return out.withColumnRenamed("id", id_col)
 
