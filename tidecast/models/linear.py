@@ -1,10 +1,9 @@
 """Ordinary least squares per group from sufficient statistics aggregated in Spark.
 
-Every entry of ``X'X`` and ``X'y`` (with an intercept column) is a plain SUM, so one
-``groupBy`` reduces any number of rows per group to a handful of numbers, with
-partial aggregation before the shuffle. Only those per-group sums reach Python,
-where a small linear system is solved. Predictions are then a linear expression
-evaluated by Spark.
+One ``groupBy`` reduces any number of rows per group to means and covariances, with partial
+aggregation before the shuffle. Spark computes them from deviations, so a constant column
+has a covariance of exactly zero. Only these numbers reach Python, where a small linear
+system is solved. Predictions are then a linear expression evaluated by Spark.
 """
 
 from __future__ import annotations
@@ -16,60 +15,50 @@ from pyspark.sql import functions as F
 
 from tidecast.session import ship_package
 
-RANK_TOL = 1e-9   # relative singular-value cut-off of the standardized normal matrix
+RANK_TOL = 1e-9   # smallest singular value of the correlation matrix, relative to the largest
 
 
-def _terms(features):
-    names = ["_one", *features]
-    return [(i, j) for i in range(len(names)) for j in range(i, len(names))], names
-
-
-def normal_sums(rows: DataFrame, keys, features, target: str) -> DataFrame:
-    """Per group: n, every sum x_i * x_j (i <= j) and every sum x_i * y."""
-    pairs, names = _terms(features)
-    col = {n: (F.lit(1.0) if n == "_one" else F.col(n).cast("double")) for n in names}
-    y = F.col(target).cast("double")
-    aggs = [F.sum(col[names[i]] * col[names[j]]).alias(f"xx_{i}_{j}") for i, j in pairs]
-    aggs += [F.sum(col[n] * y).alias(f"xy_{k}") for k, n in enumerate(names)]
+def moments(rows: DataFrame, keys, features, target: str) -> DataFrame:
+    """Per group: n, the mean of every column and the covariance of every pair."""
+    names = [*features, target]
+    col = [F.col(n).cast("double") for n in names]
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.avg(c).alias(f"mean_{i}") for i, c in enumerate(col)]
+    aggs += [F.covar_pop(col[i], col[j]).alias(f"cov_{i}_{j}")
+             for i in range(len(col)) for j in range(i, len(col))]
     return rows.groupBy(*keys).agg(*aggs)
 
 
 def _solve(pdf: pd.DataFrame, *, keys, p: int) -> pd.DataFrame:
+    """Coefficients of each group; ``p`` features precede the target."""
     out = []
     for _, row in pdf.iterrows():
-        A = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                A[i, j] = A[j, i] = row[f"xx_{i}_{j}"]
-        b = np.array([row[f"xy_{k}"] for k in range(p)])
-        n = A[0, 0]
-        if not np.isfinite(A).all() or n < p:
+        mean = np.array([row[f"mean_{i}"] for i in range(p + 1)], float)
+        cov = np.array([[row[f"cov_{min(i, j)}_{max(i, j)}"] for j in range(p + 1)]
+                        for i in range(p)], float)
+        if row["n"] <= p or not (np.isfinite(mean).all() and np.isfinite(cov).all()):
             continue
-        # Rank of the centred, scaled normal matrix: a constant or collinear feature
-        # (together with the intercept) gives a zero singular value.
-        mean = A[0, 1:] / n
-        cov = A[1:, 1:] / n - np.outer(mean, mean)
-        scale = np.sqrt(np.clip(np.diag(cov), 0, None))
-        if (scale <= RANK_TOL * max(1.0, np.abs(mean).max(initial=0))).any():
+        # A constant or collinear feature leaves the correlations without full rank.
+        scale = np.sqrt(np.diag(cov))
+        if (scale == 0).any():
             continue
-        corr = cov / np.outer(scale, scale)
-        sv = np.linalg.svd(corr, compute_uv=False)
+        sv = np.linalg.svd(cov[:, :p] / np.outer(scale, scale), compute_uv=False)
         if sv.min() <= RANK_TOL * sv.max():
             continue
-        coef = np.linalg.solve(A, b)
-        out.append({**{k: row[k] for k in keys}, "coef": coef.tolist()})
-    cols = [*keys, "coef"]
-    return pd.DataFrame(out, columns=cols)
+        slopes = np.linalg.solve(cov[:, :p] / np.outer(scale, scale), cov[:, p] / scale) / scale
+        out.append({**{k: row[k] for k in keys},
+                    "coef": [mean[p] - slopes @ mean[:p], *slopes.tolist()]})
+    return pd.DataFrame(out, columns=[*keys, "coef"])
 
 
 def fit_ols(rows: DataFrame, keys, features, target: str,
             key_types: dict | None = None) -> DataFrame:
     """``keys, coef`` (intercept first) for each group whose design has full column rank."""
-    sums = normal_sums(rows, keys, features, target)
+    sums = moments(rows, keys, features, target)
     ship_package(rows.sparkSession)
     kt = key_types or {}
     schema = ", ".join([f"{k} {kt.get(k, 'string')}" for k in keys] + ["coef array<double>"])
-    solve_keys, p = list(keys), len(features) + 1
+    solve_keys, p = list(keys), len(features)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         return _solve(pdf, keys=solve_keys, p=p)

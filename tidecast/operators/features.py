@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from tidecast.functions import calendar as C
 from tidecast.functions import windows as Wf
-from tidecast.session import bounded_broadcast
 from tidecast.sources.calendar import SNAP_STATES, normalize_calendar
 from tidecast.spec import SeriesSpec
 
@@ -24,7 +23,6 @@ PRECEDING_MEANS = (7, 14, 28, 56)
 PRECEDING_STDS = (7, 14, 28)
 INCLUSIVE_MEANS = (28, 56)
 
-CALENDAR_ROWS = 1_000_000
 
 
 def calendar_flags(calendar: DataFrame) -> DataFrame:
@@ -55,7 +53,7 @@ def event_column(columns) -> Column:
 def with_calendar_flags(panel: DataFrame, calendar: DataFrame) -> DataFrame:
     """Panel plus ``snap`` and ``is_event`` matched on the day label."""
     flags = calendar_flags(calendar)
-    joined = panel.join(bounded_broadcast(flags, CALENDAR_ROWS), "d", "left")
+    joined = panel.join(flags, "d", "left")
     return joined.select(*panel.columns,
                          snap_column(flags.columns).cast("int").alias("snap"),
                          event_column(flags.columns).cast("int").alias("is_event"))

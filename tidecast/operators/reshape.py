@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.sqltext import quote_name as _quote, quote_text as _text
 
-from tidecast.session import bounded_broadcast
 from tidecast.sources.calendar import normalize_calendar
 from tidecast.sources.wide_sales import DAY_PREFIX, day_columns, distinct_series_rows, key_columns
 
-# A calendar has one row per day; a million rows is over 2,700 years.
-CALENDAR_ROWS = 1_000_000
 
 PANEL_COLUMNS = ("id", "item_id", "dept_id", "cat_id", "store_id", "state_id", "d",
                  "date", "wm_yr_wk", "year", "month", "sales")
@@ -44,7 +41,7 @@ def join_calendar(long: DataFrame, calendar: DataFrame) -> DataFrame:
     checked row bound.
     """
     cal = normalize_calendar(calendar)
-    return long.join(bounded_broadcast(cal, CALENDAR_ROWS), "d", "left")
+    return long.join(cal, "d", "left")
 
 
 def curate_panel(wide: DataFrame, calendar: DataFrame, prefix: str = DAY_PREFIX) -> DataFrame:
@@ -54,7 +51,7 @@ def curate_panel(wide: DataFrame, calendar: DataFrame, prefix: str = DAY_PREFIX)
     """
     long = unpivot_days(distinct_series_rows(wide), prefix)
     cal = normalize_calendar(calendar).select("d", "date", "wm_yr_wk", "year", "month")
-    joined = long.join(bounded_broadcast(cal, CALENDAR_ROWS), "d", "left")
+    joined = long.join(cal, "d", "left")
     return joined.select(*PANEL_COLUMNS)
 
 

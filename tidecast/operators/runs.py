@@ -27,7 +27,7 @@ def preset_of(run_name: Column, series_id: Column) -> Column:
     """Text after ``LGBM_<series id>_``; NULL when the name lacks that prefix."""
     prefix = F.concat(F.lit(RUN_PREFIX), series_id, F.lit("_"))
     return F.when(run_name.startswith(prefix),
-                  F.substring(run_name, F.length(prefix) + 1, 1 << 20))
+                  F.substr(run_name, F.length(prefix) + 1))
 
 
 def _latest(value: Column) -> Column:

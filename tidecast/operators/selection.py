@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidecast.session import bounded_broadcast
+from tidecast.operators.ordering import with_global_position
 from tidecast.spec import SeriesSpec
 
-# Largest id list that is broadcast for a semi-join.
-ID_LIST_ROWS = 5_000_000
 
 
 def select_series(panel: DataFrame, series_id, spec: SeriesSpec = SeriesSpec()) -> DataFrame:
@@ -35,9 +33,7 @@ def id_frame(spark, ids) -> DataFrame:
 def restrict_to_series(panel: DataFrame, ids) -> DataFrame:
     """Panel rows whose id is in ``ids`` (a list or a frame with an ``id`` column)."""
     chosen = id_frame(panel.sparkSession, ids)
-    if isinstance(ids, DataFrame):
-        chosen = bounded_broadcast(chosen, ID_LIST_ROWS)
-    else:
+    if not isinstance(ids, DataFrame):
         chosen = F.broadcast(chosen)   # bounded by the length of the given list
     return panel.join(chosen, "id", "left_semi")
 
@@ -83,33 +79,16 @@ def distinct_series(panel: DataFrame) -> DataFrame:
 def sort_panel(panel: DataFrame) -> DataFrame:
     """Panel ordered by store, item, date (nulls last), then id, with positions.
 
-    ``pos`` is the global 1-based position. Instead of one window over the whole
-    panel (a single task), each (store, item) group is numbered in parallel and
-    offset by the row counts of the groups before it; only the per-group counts,
-    one row per group, pass through a single ordered window.
+    ``pos`` is the global 1-based position, ``series_pos`` the one within the series. Rows
+    are numbered in range partitions, so no task sees more than its share.
     """
-    grp = ["store_id", "item_id"]
-    order_in_group = [F.col("date").asc_nulls_last(), F.col("id").asc_nulls_last(),
-                      F.col("d").asc_nulls_last()]
-    counts = panel.groupBy(*grp).agg(F.count(F.lit(1)).alias("group_rows"))
-    group_order = Window.orderBy(*[F.col(c).asc_nulls_last() for c in grp])
-    offsets = counts.select(
-        *grp,
-        (F.sum("group_rows").over(group_order.rowsBetween(Window.unboundedPreceding, 0))
-         - F.col("group_rows")).alias("offset"))
-    in_group = Window.partitionBy(*grp).orderBy(*order_in_group)
     in_series = Window.partitionBy("id").orderBy(F.col("date").asc_nulls_last(),
                                                  F.col("d").asc_nulls_last())
-    numbered = panel.select(
-        "id", "d", *grp, "date",
-        F.row_number().over(in_group).alias("group_pos"),
-        F.row_number().over(in_series).cast("int").alias("series_pos"))
-    joined = numbered.join(offsets, numbered.store_id.eqNullSafe(offsets.store_id)
-                           & numbered.item_id.eqNullSafe(offsets.item_id), "inner")
-    return (joined.select("id", "d", numbered.store_id, numbered.item_id, "date",
-                          (F.col("offset") + F.col("group_pos")).cast("bigint").alias("pos"),
-                          "series_pos")
-            .orderBy("pos"))
+    numbered = panel.select("id", "d", "store_id", "item_id", "date",
+                            F.row_number().over(in_series).cast("int").alias("series_pos"))
+    order = [F.col(c).asc_nulls_last() for c in ("store_id", "item_id", "date", "id", "d")]
+    return with_global_position(numbered, order).select(
+        "id", "d", "store_id", "item_id", "date", "pos", "series_pos").orderBy("pos")
 
 
 def series_profile(panel: DataFrame) -> DataFrame:

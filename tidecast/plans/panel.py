@@ -17,7 +17,7 @@ from tidecast.sinks import writers
 from tidecast.session import data_key, output_dir
 from tidecast.sources import calendar as cal_src
 from tidecast.sources.tables import read_table
-from tidecast.sources.wide_sales import read_wide_parquet
+from tidecast.sources.wide_sales import read_wide_csv, read_wide_parquet
 from tidecast.spec import TREND_FEATURES, FoldSpec, SeriesSpec
 
 
@@ -29,6 +29,15 @@ def load_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "calendar_days")
 
 
+def load_curated(spark: SparkSession, path: str, ids=None) -> DataFrame:
+    """The dated panel rows of a dataset that ``curate_sales`` published.
+
+    Filters on ``year`` and ``month`` skip the other months' files.
+    """
+    panel = spark.read.parquet(path)
+    return panel if ids is None else selection.restrict_to_series(panel, ids)
+
+
 def load_panel(spark: SparkSession, data_dir: str, ids=None) -> DataFrame:
     """The long panel (rows without a calendar date included).
 
@@ -41,25 +50,33 @@ def load_panel(spark: SparkSession, data_dir: str, ids=None) -> DataFrame:
     return reshape.curate_panel(wide, load_calendar(spark, data_dir))
 
 
-def load_features(spark: SparkSession, data_dir: str, ids=None) -> DataFrame:
+def load_features(spark: SparkSession, data_dir: str, ids=None,
+                  curated: str | None = None) -> DataFrame:
     """Dated panel rows with every per-series feature (of ``ids`` only, if given).
 
+    The panel is read from the published dataset ``curated`` if that is given.
+
     Every feature looks only at its own series, so restricting first changes nothing
     but the work done.
     """
-    return features.panel_features(load_panel(spark, data_dir, ids),
+    panel = load_curated(spark, curated, ids) if curated else load_panel(spark, data_dir, ids)
+    return features.panel_features(panel,
                                    load_calendar(spark, data_dir))
 
 
 # --- reshaping and sinks -------------------------------------------------------------
 
-def curate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def curate_sales(spark: SparkSession, data_dir: str, wide_csv: str | None = None,
+                 path: str | None = None) -> DataFrame:
     """Wide file and calendar to the long panel, published as partitioned Parquet.
 
-    Returns every panel row; rows without a calendar date are not written.
+    The wide file is the table ``sales_wide`` or the headed CSV ``wide_csv``; the dataset
+    goes to ``path`` or the job's output folder. Returns every panel row; rows without a
+    calendar date are not written.
     """
-    panel = load_panel(spark, data_dir)
-    writers.write_curated(panel, output_dir(spark, "curated_panel", data_key(data_dir)))
+    wide = read_wide_csv(spark, wide_csv) if wide_csv else load_wide(spark, data_dir)
+    panel = reshape.curate_panel(wide, load_calendar(spark, data_dir))
+    writers.write_curated(panel, path or output_dir(spark, "curated_panel", data_key(data_dir)))
     return panel
 
 

@@ -1,4 +1,4 @@
-"""Session-level helpers: shared folders, bounded broadcasts, shipping the package."""
+"""Session-level helpers: shared folders, materialized tables, shipping the package."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _SHIPPED: set[str] = set()
 _MATERIALIZED: dict[str, SparkSession] = {}
@@ -47,7 +46,8 @@ def output_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 
 def data_key(data_dir: str) -> str:
     """A short stable name for an input folder, to key outputs derived from it."""
-    return hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    return hashlib.md5(place.encode()).hexdigest()[:12]
 
 
 def new_run_id() -> str:
@@ -92,17 +92,6 @@ def _discard_all() -> None:
             return
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after proving it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame is
-    returned unchanged and the join falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make ``tidecast`` importable on every Python worker (once per application)."""
     app = spark.sparkContext.applicationId

@@ -63,11 +63,16 @@ def write_report(df: DataFrame, path: str, order_by) -> None:
      .write.option("header", True).csv(path))
 
 
+def write_ranking(df: DataFrame, path: str, order_by) -> None:
+    """A table of any size as headed CSV files that are sorted one after the other."""
+    df.orderBy(*order_by).write.option("header", True).csv(path)
+
+
 def write_predictions(preds: DataFrame, path: str) -> None:
-    """Predictions keyed by run and series.
+    """Predictions of one batch; rows carry ``run_id`` and ``id``.
 
-    Files are partitioned by ``run_id`` only (one folder per series would mean
-    millions of folders at scale); rows carry ``id`` and are sorted by id and date.
+    Files are range-partitioned and sorted by series and date, so their number follows
+    the amount of data and not the number of series.
     """
-    (preds.repartition("run_id").sortWithinPartitions("id", "date")
-     .write.mode("append").partitionBy("run_id").option("header", True).csv(path))
+    (preds.repartitionByRange("id", "date").sortWithinPartitions("id", "date")
+     .write.mode("append").option("header", True).csv(path))

@@ -64,7 +64,8 @@ def tag_lines(raw: DataFrame) -> DataFrame:
 
 def tagged_lines(raw: DataFrame) -> DataFrame:
     """One row per ``line_id``: raw values, parsed date and reason (NULL when valid)."""
-    return tag_lines(raw).dropDuplicates(["line_id"])
+    # Copies are equal in every column, so whole rows can be hashed; no sort is needed.
+    return tag_lines(raw.distinct())
 
 
 def typed_valid(tagged: DataFrame) -> DataFrame:

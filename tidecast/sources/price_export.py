@@ -34,14 +34,15 @@ def read_export_table(spark: SparkSession, path: str) -> DataFrame:
 
 def whole_number(text: Column) -> Column:
     t = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,18}$"), t.cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
 
 
 def finite_double(text: Column) -> Column:
     """Decimal text as a double; markers, junk, NaN and infinities become NULL."""
     t = F.regexp_replace(text, r"^\s+|\s+$", "")
     ok = t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-    return F.when(ok, t.cast("double"))
+    number = F.when(ok, t.cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def typed_rows(raw: DataFrame) -> DataFrame:

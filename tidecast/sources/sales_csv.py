@@ -23,6 +23,6 @@ def load_sales_csv(spark: SparkSession, path: str, date_col: str = "date",
         if needed not in names:
             raise ValueError(f"sales file {path} has no column {needed!r}: {names}")
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    raw = spark.read.csv(path, header=True, schema=schema)
+    raw = spark.read.csv(path, header=True, schema=schema, enforceSchema=False)
     return raw.withColumn(date_col, F.to_date(F.trim(F.col(date_col)), "yyyy-MM-dd")) \
               .withColumn(target_col, F.trim(F.col(target_col)).cast("double"))

@@ -10,13 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.session import bounded_broadcast
 
 # State code given to supplier regions 0..4 in the shipments panel.
 REGION_STATES = ["CA", "TX", "WI", "NY", "WA"]
 
-# Upper bound on the rows of a dimension table that may be broadcast.
-DIMENSION_ROWS = 10_000_000
 
 
 def ship_date(lineitem: DataFrame) -> DataFrame:
@@ -40,14 +37,14 @@ def shipments_panel(lineitem: DataFrame, part: DataFrame, supplier: DataFrame,
     facts = (ship_date(lineitem)
              .groupBy("l_partkey", "l_suppkey", "date")
              .agg(F.sum("l_quantity").alias("qty")))
-    nations = bounded_broadcast(nation.select("n_nationkey", "n_regionkey"), DIMENSION_ROWS)
+    nations = nation.select("n_nationkey", "n_regionkey")
     sup_region = (supplier.join(nations,
                                 supplier.s_nationkey == nation.n_nationkey)
                   .select("s_suppkey", F.col("n_regionkey").alias("region")))
     sold = (facts
-            .join(bounded_broadcast(part.select("p_partkey", "p_type"), DIMENSION_ROWS),
+            .join(part.select("p_partkey", "p_type"),
                   F.col("l_partkey") == F.col("p_partkey"))
-            .join(bounded_broadcast(sup_region, DIMENSION_ROWS),
+            .join(sup_region,
                   F.col("l_suppkey") == F.col("s_suppkey"))
             .groupBy(F.col("p_type").alias("item_id"), "region", "date")
             .agg(F.sum("qty").cast("bigint").alias("sales")))

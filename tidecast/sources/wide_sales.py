@@ -29,7 +29,7 @@ def read_wide_csv(spark: SparkSession, path: str, prefix: str = DAY_PREFIX) -> D
     if header is None:
         raise ValueError(f"empty wide sales file: {path}")
     names = [n.strip().strip('"') for n in header[0].split(",")]
-    return spark.read.csv(path, header=True, schema=wide_schema(names, prefix))
+    return spark.read.csv(path, header=True, schema=wide_schema(names, prefix), enforceSchema=False)
 
 
 def read_wide_parquet(spark: SparkSession, path: str, prefix: str = DAY_PREFIX) -> DataFrame:

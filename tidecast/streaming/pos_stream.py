@@ -1,39 +1,32 @@
 """Incremental totals from the point-of-sale feed with Structured Streaming.
 
-Pipeline: file stream (explicit schema) -> validation -> at-least-once copies removed
--> streaming aggregation in update mode -> ``foreachBatch`` upsert into a Parquet
-table partitioned by year and month.
-
-Exactly-once, restartable:
-
-- Copies of a line repeat its ``line_id`` with identical values, including
-  ``recorded_at``. With a watermark on ``recorded_at`` (the feed arrives in that
-  order), ``dropDuplicatesWithinWatermark`` keeps each line once while holding state
-  only for the recent past.
-- Totals are kept by Spark's state store (checkpointed). Update mode emits the
-  *current* total of every key touched by a batch, so writing those rows is
-  idempotent: replaying a batch after a failure rewrites the same values.
-- The upsert rewrites only the year/month partitions a batch touches (dynamic
-  partition overwrite), after materializing the merged rows in the shared
-  checkpoint folder, because it reads the partitions it replaces.
-
-Lines arriving any number of days after their sale date still count: the totals are
-keyed by sale date, which is not the watermark column, so no total is ever closed.
+Each micro-batch of valid lines goes through three folders below the job's state folder
+and table:
+
+- ``ledger``: the ids of all lines counted so far, by the day the line was recorded. A
+  re-sent line repeats its ``recorded_at``, so only the days a batch touches are read, and
+  a copy is recognized however late it comes and in whatever order files land.
+- ``changes``: what each batch adds to every key, by month of sale and batch.
+- the table: current totals by year and month. The months that a batch touches are added
+  up again from ``changes`` and replaced.
+
+Ledger and changes are keyed by the batch number, so a batch that is replayed after a
+failure replaces its own rows, and the table is never read to compute the table. Spark keeps
+no state between batches apart from the source's progress.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.session import bounded_broadcast, cut_lineage
+from tidecast.session import discard, materialize
 from tidecast.sources.pos_feed import POS_SCHEMA, clean_key, tag_lines
 
-# How far behind the newest arrival a re-sent copy may still be recognized.
-DEDUP_DELAY = "2 days"
-
-# Largest list of (year, month) partitions broadcast to prune the table read.
-MONTH_ROWS = 100_000
+# How each published column follows from the lines of a batch, and from its changes.
+LINE_TOTALS = {"units": F.sum, "lines": F.sum, "last_recorded_at": F.max}
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
@@ -47,38 +40,46 @@ def read_feed_stream(spark: SparkSession, source_dir: str, glob: str | None = No
     return reader.parquet(source_dir)
 
 
-def valid_line_stream(raw: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Valid typed lines, each ``line_id`` once (copies within ``delay`` of the newest)."""
-    tagged = tag_lines(raw).where(F.col("reason").isNull())
-    lines = tagged.select(
+def valid_line_stream(raw: DataFrame) -> DataFrame:
+    """Valid typed lines as delivered, copies included."""
+    return tag_lines(raw).where(F.col("reason").isNull()).select(
         "line_id", F.col("sale_date").alias("date"),
         clean_key(F.col("store_id")).alias("store_id"),
         clean_key(F.col("item_id")).alias("item_id"),
-        "sales", "recorded_at")
-    return lines.withWatermark("recorded_at", delay).dropDuplicatesWithinWatermark(["line_id"])
+        F.col("sales").alias("units"), F.lit(1).cast("bigint").alias("lines"),
+        F.col("recorded_at").alias("last_recorded_at"))
+
+
+def _replace(rows: DataFrame, path: str, parts: list[str]) -> None:
+    """Write ``rows``, replacing only the partitions they have."""
+    (rows.hint("rebalance", *parts).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
 
-def _upsert(table: str, keys: list[str]):
-    """``foreachBatch`` function replacing rows by key in the touched partitions."""
+def _upsert(table: str, state: str, keys: list[str], columns: list[str]):
+    """``foreachBatch`` function that adds a batch's new lines to the totals by ``keys``."""
+    ledger, changes = os.path.join(state, "ledger"), os.path.join(state, "changes")
+    totals = [LINE_TOTALS[c](c).alias(c) for c in columns]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updates = batch.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
-        updates = cut_lineage(updates)
-        if updates.isEmpty():
-            return
-        merged = updates
-        if table_exists(spark, table):
-            touched = updates.select("year", "month").distinct()
-            # At most one row per calendar month: bounded by the span of the feed.
-            months = bounded_broadcast(touched, MONTH_ROWS)
-            current = spark.read.parquet(table).join(months, ["year", "month"], "left_semi")
-            kept = current.join(updates.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(updates)
-        merged = cut_lineage(merged)
-        (merged.repartition("year", "month").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "month").parquet(table))
+        lines = batch.dropDuplicates(["line_id"]).withColumns({
+            "recorded": F.to_date("last_recorded_at"), "batch": F.lit(batch_id)})
+        if table_exists(spark, ledger):
+            counted = spark.read.parquet(ledger).where(F.col("batch") < batch_id)
+            lines = lines.join(counted, ["recorded", "line_id"], "left_anti")
+        lines, path = materialize(lines)
+        if not lines.isEmpty():
+            _replace(lines.select("line_id", "recorded", "batch"), ledger, ["recorded", "batch"])
+            months = {"year": F.year("date"), "month": F.month("date")}
+            added = lines.groupBy(*keys, "batch").agg(*totals).withColumns(months)
+            _replace(added, changes, ["year", "month", "batch"])
+            touched = lines.select(*(c.alias(n) for n, c in months.items())).distinct()
+            current = (spark.read.parquet(changes).where(F.col("batch") <= batch_id)
+                       .join(touched, ["year", "month"], "left_semi")
+                       .groupBy(*keys, "year", "month").agg(*totals))
+            _replace(current, table, ["year", "month"])
+        discard(path)
 
     return write
 
@@ -91,10 +92,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _run(totals: DataFrame, table: str, checkpoint: str, keys: list[str]) -> None:
-    query = (totals.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(_upsert(table, keys))
+def _run(raw_stream: DataFrame, table: str, checkpoint: str, keys: list[str],
+         columns: list[str]) -> None:
+    """Process everything available; progress and batch records live under ``checkpoint``."""
+    query = (valid_line_stream(raw_stream).writeStream
+             .option("checkpointLocation", os.path.join(checkpoint, "progress"))
+             .foreachBatch(_upsert(table, os.path.join(checkpoint, "batches"), keys, columns))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
@@ -102,23 +105,11 @@ def _run(totals: DataFrame, table: str, checkpoint: str, keys: list[str]) -> Non
         raise RuntimeError(str(query.exception()))
 
 
-def daily_totals(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("date").agg(
-        F.sum("sales").alias("units"), F.count(F.lit(1)).alias("lines"),
-        F.max("recorded_at").alias("last_recorded_at"))
-
-
-def panel_totals(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("store_id", "item_id", "date").agg(
-        F.sum("sales").alias("units"), F.count(F.lit(1)).alias("lines"))
-
-
 def run_daily_totals(raw_stream: DataFrame, table: str, checkpoint: str) -> None:
     """Process everything available, upserting ``date, units, lines, last_recorded_at``."""
-    _run(daily_totals(valid_line_stream(raw_stream)), table, checkpoint, ["date"])
+    _run(raw_stream, table, checkpoint, ["date"], ["units", "lines", "last_recorded_at"])
 
 
 def run_panel_upsert(raw_stream: DataFrame, table: str, checkpoint: str) -> None:
     """Process everything available, upserting per (store, item, date) unit totals."""
-    _run(panel_totals(valid_line_stream(raw_stream)), table, checkpoint,
-         ["store_id", "item_id", "date"])
+    _run(raw_stream, table, checkpoint, ["store_id", "item_id", "date"], ["units", "lines"])
