@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.llm.words import chunks, mix, multipliers, word_codes
+from tidecast.session import discard, materialize
 
 TOKEN = re.compile(r"[^\W_]+")
 STEM_LENGTHS = range(4, 7)
@@ -117,9 +118,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     # Bounded by ``limit`` rows of an id and a flag.
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
         F.broadcast(chosen), "id")
-    terms = sample.mapInPandas(_terms, "id bigint, toxic boolean, sketches array<bigint>, "
-                                       "terms array<struct<term string, low string, high string, near bigint>>")
-    terms = terms.persist()
+    terms, path = materialize(sample.mapInPandas(_terms, "id bigint, toxic boolean, sketches array<bigint>, "
+                                       "terms array<struct<term string, low string, high string, near bigint>>"))
     seen = terms.select("id", F.posexplode("sketches").alias("k", "sketch"))
     first = seen.groupBy("k", "sketch").agg(F.min("id").alias("first"))
     later = seen.join(first, ["k", "sketch"]).where("id != first").select("id").distinct()
@@ -128,7 +128,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
              distinct.groupBy("toxic").agg(F.count("id").alias("n")).collect()}
     toxic, clean = sizes.get(True, 0), sizes.get(False, 0)
     if not toxic or not clean:
-        terms.unpersist()
+        discard(path)
         return Lexicon()
     base = toxic / (toxic + clean)
     found = (distinct.select("toxic", F.inline("terms")).groupBy("term")
@@ -140,7 +140,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
              .where(F.least("bad", "places") * -math.log(base)
                     >= F.when(F.col("term").startswith("^"), 2 * EVIDENCE).otherwise(EVIDENCE))
              .collect())
-    terms.unpersist()
+    discard(path)
     words = {r["term"][1:]: r["bad"] for r in found if r["term"][0] == "="}
     stems = {r["term"][1:]: r["bad"] for r in found
              if r["term"][0] == "^" and r["low"] != r["high"]}
