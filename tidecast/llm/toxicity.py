@@ -28,6 +28,7 @@ FUZZY_LENGTH = 5            # shorter terms must be spelled right
 EVIDENCE = 12.0             # log-likelihood that a term's toxic share is no accident
 TRAINING_DOCUMENTS = 10_000
 CONTEXT_CHARS = 80
+REMEMBERED = 1 << 17        # tokens whose match a worker keeps, some 20 MB
 SKETCHES = 10
 
 # Words that announce a quotation or a mention, in the corpus languages.
@@ -45,6 +46,7 @@ class Lexicon:
     stems: frozenset[str] = frozenset()
     fuzzy: frozenset[str] = frozenset()
     _trie: dict = field(default_factory=dict, repr=False)
+    _known: dict = field(default_factory=dict, repr=False, compare=False)
 
     def __post_init__(self):
         for word in self.fuzzy:
@@ -60,6 +62,13 @@ class Lexicon:
 
     def match(self, token: str) -> tuple[str, int] | None:
         """The term that ``token`` spells and the number of edits, or None."""
+        if token not in self._known:
+            if len(self._known) >= REMEMBERED:
+                self._known.clear()
+            self._known[token] = self._find(token)
+        return self._known[token]
+
+    def _find(self, token: str) -> tuple[str, int] | None:
         if token[:3] in self._heads:
             if token in self.words:
                 return token, 0
