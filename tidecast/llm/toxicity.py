@@ -132,7 +132,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     seen = terms.select("id", F.posexplode("sketches").alias("k", "sketch"))
     first = seen.groupBy("k", "sketch").agg(F.min("id").alias("first"))
     later = seen.join(first, ["k", "sketch"]).where("id != first").select("id").distinct()
-    distinct = terms.join(later, "id", "left_anti")
+    # Ids of the bounded sample; broadcast, they keep the long term lists out of a shuffle.
+    distinct = terms.join(F.broadcast(later), "id", "left_anti")
     sizes = {r["toxic"]: r["n"] for r in
              distinct.groupBy("toxic").agg(F.count("id").alias("n")).collect()}
     toxic, clean = sizes.get(True, 0), sizes.get(False, 0)
