@@ -144,9 +144,15 @@ def test_packing_covers_every_token_once(docs, rows):
     odd = ["It's <|endoftext|>x", "a..b,c.,d é. ”. x”. 3.,4", "İ ß ﬁ <|ENDOFTEXT|>", "a\x1cb"]
     assert [list(np.frombuffer(b, "<u4")) for b in WordTokenizer(path)(odd)] == [
         tokenizer.encode(t, add_special_tokens=False).ids for t in odd]
-    pieces = sorted(pack_documents(docs, path, 2, length=64).collect(),
-                    key=lambda r: (r["doc_id"], r["start"]))
-    for i, text in rows:
+    repeated = 10**17 + 1
+    more = docs.select("doc_id", "text").union(
+        docs.where("doc_id is null").select(F.lit(repeated), F.lit("same id")).union(
+            docs.where("doc_id is null").select(F.lit(repeated), F.lit("same id"))))
+    pieces = sorted(pack_documents(more, path, 2, length=64).collect(),
+                    key=lambda r: (r["doc_id"] or -1, r["start"]))
+    ids = [*tokenizer.encode("same id", add_special_tokens=False).ids, 2]
+    assert [p["ids"] for p in pieces if p["doc_id"] == repeated] == [ids, ids]
+    for i, text in [*rows, (None, "no id")]:
         own = [p for p in pieces if p["doc_id"] == i]
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         assert [t for p in own for t in p["ids"]] == ids

@@ -36,21 +36,24 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, length: in
     piece holds the document's tokens from ``start`` on, ``end_id`` being the last of each
     document, and lies at ``offset`` of its sequence. ``ids`` are the tokens themselves. A
     null or empty text is ``end_id`` alone. ``tokenizer_file`` must be readable on every
-    machine. Ids must be unique; other columns are ignored; an empty table gives no rows.
+    machine. Rows with a repeated or null id are packed like any other; other columns are
+    ignored; an empty table gives no rows.
     """
-    schema = ("id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
+    schema = ("id bigint, named boolean, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
               + ", ids array<int>" * with_ids)
-    texts = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Null ids are set aside, as a batch that has one would turn the others into floats.
+    texts = docs.select(F.coalesce(F.col(id_col), F.lit(0)).alias("id"),
+                        F.col(id_col).isNotNull().alias("named"), F.col(text_col).alias("text"))
     pieces = cut_lineage(texts.mapInPandas(
-        _cutter(tokenizer_file, end_id, length, with_ids), schema))
+        _cutter(tokenizer_file, end_id, length, with_ids), schema)
+        .withColumn("piece", F.monotonically_increasing_id()))
     counts = np.zeros(length + 1, np.int64)
     # One row per length.
     for row in pieces.groupBy("length").count().collect():
         counts[row["length"]] = row["count"]
     plan = packing_plan(counts)
     before = counts.cumsum() - counts
-    ranked = with_global_position(pieces.drop("ids"), ["length", "id", "start"], "pos")
+    ranked = with_global_position(pieces.drop("ids"), ["length", "id", "start", "piece"], "pos")
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -59,11 +62,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, length: in
             batch["sequence_id"], batch["offset"] = places(plan, own, rank)
             yield batch
 
-    packed = ranked.mapInPandas(place, "id bigint, start bigint, length bigint, ids_crc32 bigint, "
-                                       "doc_tokens bigint, sequence_id bigint, offset bigint")
+    packed = ranked.mapInPandas(
+        place, "id bigint, named boolean, start bigint, length bigint, ids_crc32 bigint, "
+               "doc_tokens bigint, piece bigint, sequence_id bigint, offset bigint")
     if with_ids:
-        packed = packed.join(pieces.select("id", "start", "ids"), ["id", "start"])
-    return packed.withColumnRenamed("id", id_col)
+        packed = packed.join(pieces.select("piece", "ids"), "piece")
+    return packed.withColumn("id", F.when(F.col("named"), F.col("id"))).drop(
+        "named", "piece").withColumnRenamed("id", id_col)
 
 
 def packing_plan(counts: np.ndarray) -> np.ndarray:
@@ -160,17 +165,19 @@ def _cutter(tokenizer_file: str, end_id: int, length: int, with_ids: bool):
         for batch in batches:
             for part in chunks(batch):
                 rows = []
-                for one, ids in zip(part["id"], tokenize(part["text"].tolist())):
+                for one, named, ids in zip(part["id"], part["named"],
+                                           tokenize(part["text"].tolist())):
                     ids += end
                     total = len(ids) // 4
                     for start in range(0, total, length):
                         piece = ids[4 * start:4 * (start + length)]
-                        rows.append((one, start, len(piece) // 4, zlib.crc32(piece), total,
-                                     np.frombuffer(piece, "<i4"))[:5 + with_ids])
+                        rows.append((one, named, start, len(piece) // 4, zlib.crc32(piece), total,
+                                     np.frombuffer(piece, "<i4"))[:6 + with_ids])
                 yield _frame(rows)
 
     def _frame(rows: list[tuple]) -> pd.DataFrame:
-        names = ["id", "start", "length", "ids_crc32", "doc_tokens", "ids"][:5 + with_ids]
+        names = ["id", "named", "start", "length", "ids_crc32", "doc_tokens",
+                 "ids"][:6 + with_ids]
         return pd.DataFrame(rows, columns=names)
 
     return cut
