@@ -7,9 +7,11 @@ at the very threshold is missed with a probability below ``MISS``. Neighbouring
 regions, and inside a region links are confirmed on the full shingle sets.
 
 Only one text of each group of equal sets enters the forest. A crowded region is dealt into
-blocks of bounded size, and each pair of blocks is one task, so no region has to fit one
-task and no link is given up. Tasks return a spanning forest of the links found, never all
-pairs, which is enough for the groups.
+blocks of bounded size, so no region has to fit one task. Texts are first compared inside
+their block and with the region's first text, which unites a large group of copies. Only
+texts left outside of the region's largest group then meet the other blocks, so the work on
+copies grows with their number, not its square, and no link is given up. Tasks return a
+spanning forest of the links found, never all pairs, which is enough for the groups.
 """
 
 from __future__ import annotations
@@ -53,7 +55,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = cut_lineage(texts.mapInPandas(
         _signer(shingle_words, percent),
-        "id bigint, n_shingles bigint, digest binary, paths array<bigint>"))
+        "id bigint, chars bigint, n_shingles bigint, digest binary, paths array<bigint>"))
     sets = (signed.where("n_shingles > 0").groupBy("digest")
             .agg(F.min("id").alias("first"), F.first("paths").alias("paths")))
     placed = sets.select(F.col("first").alias("id"), F.explode("paths").alias("path"))
@@ -61,8 +63,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
              .where("n > 1").drop("n"))
     neighbours = placed.join(heads, "path").where("id != head").select("id", "head").distinct()
     regions = connected_components(neighbours, "id", "head")
-    links = _confirmed(texts, regions, shingle_words, percent)
-    groups = connected_components(links, "id", "linked")
+    sizes = signed.select("id", "chars")
+    groups = _confirmed(texts, regions.join(sizes, F.col("node") == F.col("id")).drop("node"),
+                        shingle_words, percent)
     firsts = sets.select("digest", "first").join(
         groups, F.col("first") == F.col("node"), "left").select(
         F.col("digest").alias("of"), F.coalesce("component", "first").alias("component"))
@@ -96,6 +99,7 @@ def _signer(size: int, percent: int):
                     rows[at] = row
                 yield pd.DataFrame({
                     "id": part["id"].to_numpy(), "n_shingles": sizes,
+                    "chars": part["text"].str.len().fillna(0).astype(np.int64),
                     "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s)
                                else None for s in sets],
                     "paths": rows})
@@ -103,57 +107,86 @@ def _signer(size: int, percent: int):
     return sign
 
 
-def _confirmed(texts: DataFrame, regions: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``(id, linked)`` that span the groups of similar texts of every region."""
-    near = with_possible_member(texts, "id", regions, "node", "near").where("near")
-    members = regions.join(near, F.col("node") == F.col("id")).select(
-        "component", "id", "text", F.length("text").alias("chars"))
-    crowd = members.groupBy("component").agg(
-        F.greatest(F.ceil(F.sum("chars") / BLOCK_CHARS),
-                   F.ceil(F.count("id") / BLOCK_TEXTS)).alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    # A block meets every other one; links inside it show up in each of those meetings.
-    dealt = (members.join(crowd.withColumnRenamed("component", "region"),
-                          F.col("component") == F.col("region"))
-             .withColumn("own", own)
-             .withColumn("other", F.explode(F.expr(
-                 "if(blocks = 1, array(0L), filter(sequence(0L, blocks - 1), b -> b != own))")))
-             .select(F.xxhash64("component", F.least("own", "other"),
-                                F.greatest("own", "other")).alias("meeting"), "id", "text"))
-    spread = dealt.repartition(
+def _confirmed(texts: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Rows ``(node, component)``: the groups that similar texts of each region form.
+
+    ``members`` holds ``(component, id, chars)``, a region being named by its first text.
+    """
+    blocks = F.greatest(F.ceil(F.sum("chars") / BLOCK_CHARS), F.ceil(F.count("id") / BLOCK_TEXTS))
+    crowd = members.groupBy("component").agg(blocks.alias("blocks"))
+    dealt = members.join(crowd, "component").withColumn("block", F.explode(F.expr(
+        "if(id = component, sequence(0L, blocks - 1), array(pmod(xxhash64(id), blocks)))")))
+    links = _links(texts, dealt.select(
+        F.xxhash64("component", "block").alias("meeting"), "id", F.col("id").alias("label")),
+        size, percent)
+    groups = connected_components(links, "label", "linked")
+    crowded = cut_lineage(crowd.where("blocks > 1"))
+    if crowded.isEmpty():
+        return groups
+
+    labelled = (members.join(crowded.select("component"), "component")
+                .join(groups.toDF("node", "label"), F.col("id") == F.col("node"), "left")
+                .withColumn("label", F.coalesce("label", "id")).drop("node"))
+    largest = (labelled.groupBy("component", "label").agg(F.count("id").alias("n"))
+               .groupBy("component").agg(F.max(F.struct("n", "label"))["label"].alias("largest")))
+    split = labelled.join(largest, "component").withColumn("apart", F.col("label") != F.col("largest"))
+    counts = split.groupBy("component", "apart").agg(blocks.alias("blocks"))
+    counts = counts.groupBy("component").agg(
+        F.max(F.when(F.col("apart"), F.col("blocks"))).alias("outer"),
+        F.max(F.when(~F.col("apart"), F.col("blocks"))).alias("inner")).where("outer > 0")
+    # Texts outside of the largest group meet all blocks; those in it only the ones outside.
+    met = split.join(counts, "component").withColumn("own", F.expr(
+        "if(apart, pmod(xxhash64(id), outer), outer + pmod(xxhash64(id), inner))")).withColumn(
+        "other", F.explode(F.expr(
+            "filter(sequence(0L, if(apart, outer + inner, outer) - 1), b -> b != own)")))
+    more = _links(texts, met.select(
+        F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))
+        .alias("meeting"), "id", "label"), size, percent)
+    return connected_components(groups.toDF("label", "linked").union(more), "label", "linked")
+
+
+def _links(texts: DataFrame, seats: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``(label, linked)`` between the labels of similar texts that meet.
+
+    ``seats`` holds ``(meeting, id, label)``; texts of one label are known to be one group.
+    """
+    seats = cut_lineage(seats)
+    near = with_possible_member(texts, "id", seats, "id", "near").where("near").drop("near")
+    spread = seats.join(near, "id").drop("id").repartition(
         int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "meeting")
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for ids, sets in _meetings(batches, size):
-            heads = spanning_heads(ids, sets, percent)
-            moved = heads != ids
-            yield pd.DataFrame({"id": ids[moved], "linked": heads[moved]})
+        for labels, sets in _meetings(batches, size):
+            found = pd.DataFrame({"label": labels, "linked": spanning_heads(labels, sets, percent)})
+            yield found[found["label"] != found["linked"]].drop_duplicates()
 
-    return spread.sortWithinPartitions("meeting", "id").mapInPandas(link, "id bigint, linked bigint")
+    return spread.sortWithinPartitions("meeting", "label").mapInPandas(
+        link, "label bigint, linked bigint")
 
 
 def _meetings(batches: Iterator[pd.DataFrame], size: int) -> Iterator[tuple[np.ndarray, list]]:
-    """Ids and shingle sets of each run of rows with equal ``meeting``."""
-    current, ids, sets = None, [], []
+    """Labels and shingle sets of each run of rows with equal ``meeting``."""
+    current, labels, sets = None, [], []
     for batch in batches:
         for part in chunks(batch):
-            for meeting, one, own in zip(part["meeting"], part["id"],
-                                         shingle_sets(part["text"].tolist(), size)):
-                if meeting != current and ids:
-                    yield np.array(ids, np.int64), sets
-                    ids, sets = [], []
+            for meeting, label, own in zip(part["meeting"], part["label"],
+                                           shingle_sets(part["text"].tolist(), size)):
+                if meeting != current and labels:
+                    yield np.array(labels, np.int64), sets
+                    labels, sets = [], []
                 current = meeting
-                ids.append(one)
+                labels.append(label)
                 sets.append(own)
-    if ids:
-        yield np.array(ids, np.int64), sets
+    if labels:
+        yield np.array(labels, np.int64), sets
 
 
-def spanning_heads(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the smallest id of the group that similar sets form.
+def spanning_heads(labels: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the smallest label of the group that similar sets form.
 
-    Two sets similar enough share one of their rarest shingles, so only sets that do are
-    compared, and none that are already in one group.
+    Sets with equal labels are in one group from the start. Two sets similar enough share one
+    of their rarest shingles, so only sets that do are compared, and none that are already in
+    one group.
     """
     sizes = np.array([len(s) for s in sets], np.int64)
     begins = np.concatenate([[0], sizes.cumsum()])
@@ -166,7 +199,7 @@ def spanning_heads(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.
     rare_codes, rare_owner = codes[order][rare], owner[rare]
     rare_begins = np.searchsorted(rare_owner, np.arange(len(sets) + 1))
 
-    group, shared = np.arange(len(sets)), {}
+    group, shared = np.unique(labels, return_inverse=True)[1], {}
     marked = np.zeros(len(seen), bool)
     for one in range(len(sets)):
         keys = rare_codes[rare_begins[one]:rare_begins[one + 1]].tolist()
@@ -193,5 +226,5 @@ def spanning_heads(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.
             step = min(2 * step, 256)
         marked[own] = False
     least = np.full(len(sets), np.iinfo(np.int64).max)
-    np.minimum.at(least, group, ids)
+    np.minimum.at(least, group, labels)
     return least[group]
