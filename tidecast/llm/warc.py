@@ -19,6 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.llm.membership import with_possible_member
+from tidecast.session import cut_lineage
+
 SEGMENT_CHARS = 65_536
 SEGMENTS_PER_FILE = 2_000
 SMALLEST_REVISIT = 100       # bytes; shorter payloads are stored again
@@ -38,17 +41,22 @@ def write_archives(pages: DataFrame, path: str, date: str, id_col: str = "page_i
     records' WARC-Date. Ids must be unique integers; other columns are ignored; a null
     URL is left out. An empty table gives a folder without records.
     """
-    rows = pages.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("page_id"), F.col(url_col).alias("url"),
-                        F.coalesce(F.col(html_col), F.lit("")).alias("html"))
-    digests = rows.select("page_id", F.sha2(F.col("html").cast("binary"), 256).alias("digest"),
-                          F.octet_length("html").cast("bigint").alias("payload_bytes"))
-    first = (digests.where(F.col("payload_bytes") >= SMALLEST_REVISIT).groupBy("digest")
-             .agg(F.min("page_id").alias("first"), F.count("page_id").alias("n"))
+    html = F.coalesce(F.col(html_col), F.lit(""))
+    rows = pages.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).cast("bigint").alias("page_id"), F.col(url_col).alias("url"),
+        F.sha2(html.cast("binary"), 256).alias("digest"),
+        F.octet_length(html).cast("bigint").alias("payload_bytes"), html.alias("html"))
+    digests = rows.where(F.col("payload_bytes") >= SMALLEST_REVISIT).select("page_id", "digest")
+    first = (digests.groupBy("digest").agg(F.min("page_id").alias("first"),
+                                           F.count("page_id").alias("n"))
              .where("n > 1").drop("n"))
-    revisits = digests.join(first, "digest").where("page_id != first").select(
-        "page_id", F.col("first").alias("refers_to"))
-    records = (digests.join(revisits, "page_id", "left").join(rows, "page_id")
-               .mapInPandas(_segments(date), "value string"))
+    revisits = cut_lineage(digests.join(first, "digest").where("page_id != first").select(
+        "page_id", F.col("first").alias("refers_to")))
+    # Only pages that may be revisits are shuffled; the others are written where they are read.
+    known = with_possible_member(rows, "page_id", revisits, "page_id", "near")
+    others = known.where("not near").withColumn("refers_to", F.lit(None).cast("bigint"))
+    joined = known.where("near").join(revisits, "page_id", "left")
+    records = others.unionByName(joined).drop("near").mapInPandas(_segments(date), "value string")
     (records.write.option("lineSep", _END).option("maxRecordsPerFile", SEGMENTS_PER_FILE)
      .text(path))
 
