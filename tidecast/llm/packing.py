@@ -14,6 +14,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -155,13 +156,19 @@ class WordTokenizer:
         return self._stop.sub(b" ", data).split()
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per worker process, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 def _cutter(tokenizer_file: str, end_id: int, length: int, with_ids: bool):
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import os
         os.environ["TOKENIZERS_PARALLELISM"] = "false"   # Spark runs a task per core
-        tokenize = WordTokenizer(tokenizer_file)
+        tokenize = _tokenizer(tokenizer_file)
         for batch in batches:
             for part in chunks(batch):
                 rows = []
