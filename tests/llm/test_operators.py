@@ -13,7 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidecast.llm.components import connected_components
-from tidecast.llm.decontamination import find_benchmark_passages, without_benchmark_passages
+from tidecast.llm.decontamination import (
+    SeedIndex,
+    find_benchmark_passages,
+    overlap,
+    without_benchmark_passages,
+)
 from tidecast.llm.fingerprints import fingerprint, fingerprint_text, likeness
 from tidecast.llm.licenses import find_licenses, known_notices
 from tidecast.llm.near_duplicates import near_duplicate_groups
@@ -198,6 +203,27 @@ def test_benchmark_passages_survive_substitutions(spark, docs, empty):
     assert without_benchmark_passages(more, benchmark.limit(0)).count() == more.count()
 
 
+@pytest.mark.parametrize(("size", "changed", "length"), [
+    (20, [4, 9], 20), (15, [3], 15), (50, range(10, 20), 50), (60, range(10, 30), 30)])
+def test_changed_words_do_not_hide_the_rest_of_a_passage(size, changed, length):
+    item = [f"q{i}" for i in range(size)]
+    copy = [f"other{i}" if i in changed else word for i, word in enumerate(item)]
+    found = SeedIndex([7], [" ".join(item)]).search(["none", " ".join(["so", *copy, "there"])])
+    assert found == {(1, 0): (1 + size - length, length, sum(
+        i not in changed for i in range(size - length, size)))}
+
+
+def test_longest_overlap_matches_all_runs():
+    draw = np.random.default_rng(9)
+    for _ in range(300):
+        equal = draw.random(draw.integers(1, 40)) < 0.75
+        runs = [(j - i, int(equal[i:j].sum())) for i in range(len(equal))
+                for j in range(i + 1, len(equal) + 1)
+                if equal[i] and equal[j - 1] and 5 * equal[i:j].sum() >= 4 * (j - i)]
+        begin, length, same = overlap(equal, False)
+        assert length == max(runs, default=(0, 0))[0] and same == equal[begin:begin + length].sum()
+
+
 def test_secret_patterns():
     # All credentials here are made up for the test.
     text = 'é API_KEY = "abcdefgh1" AKIAABCDEFGHIJKL token=short token: secret: abcdefgh12 ' + "0f" * 16

@@ -2,7 +2,8 @@
 
 Spaced seeds are fixed masks that look at some word positions and ignore the others, so a
 passage with substituted words still shares a seed. Seed hashes of benchmark and documents
-are matched, and around each match the passage is compared word by word.
+are matched. Each match tells how a benchmark text lies beside a document, and all words that
+then stand side by side are compared.
 
 The benchmark is searched for in blocks of bounded size, each held in memory by every task,
 so documents are never shuffled; a larger benchmark takes more passes.
@@ -36,8 +37,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
 
     For each document and benchmark item that overlap, the longest overlap: ``length``
     words from word ``start`` of the document, ``matches`` of them equal (ASCII letters
-    lower-cased), at least 80 %. An overlap has 13 words or covers the whole item; items
-    under five words are ignored, as are null texts. Repeated rows repeat their results.
+    lower-cased), at least 80 %. An overlap has 13 words or covers the whole item, and else
+    begins and ends with an equal word; items under five words are ignored, as are null texts. Repeated rows repeat their results.
     Other columns are ignored. Without documents or items there are no rows.
     """
     kind = dict(benchmark.dtypes)[item_col]
@@ -120,23 +121,35 @@ class SeedIndex:
     def search(self, texts: list[str | None]) -> dict[tuple[int, int], tuple[int, int, int]]:
         """By text and item number the longest overlap: first word, length, equal words."""
         codes, starts = word_codes(texts, lower=True)
-        row = np.repeat(np.arange(len(texts)), np.diff(starts))
-        best, seen = {}, set()
-        for places, item_places in self.hits(codes):
-            for at, item_at in zip(places.tolist(), item_places.tolist()):
-                one, item = int(row[at]), int(self.owner[item_at])
-                if (one, item, at - item_at) in seen:
-                    continue
-                a, b = starts[one], self.starts[item]
-                text = self.codes[b:self.starts[item + 1]]
-                begin, length, equal = overlap(codes[a:starts[one + 1]], text, at - a, item_at - b)
-                if begin <= at - a < begin + length:
-                    seen.add((one, item, at - item_at))
-                if length >= min(PASSAGE_WORDS, len(text)) and equal >= SIMILARITY * length:
-                    found = (length, equal, -begin)
-                    best[one, item] = max(best.get((one, item), found), found)
+        best = {}
+        for one, item, at, item_at in zip(*self.diagonals(codes, starts)):
+            text = self.codes[self.starts[item]:self.starts[item + 1]]
+            size = min(starts[one + 1] - at, self.starts[item + 1] - item_at)
+            equal = codes[at:at + size] == self.codes[item_at:item_at + size]
+            least = min(PASSAGE_WORDS, len(text))
+            if np.count_nonzero(equal) < SIMILARITY * least:
+                continue
+            begin, length, same = overlap(equal, size == len(text))
+            if length >= least:
+                found = (length, same, int(starts[one] - at) - begin)
+                best[one, item] = max(best.get((one, item), found), found)
         return {key: (-begin, length, equal) for key, (length, equal, begin) in best.items()}
 
+    def diagonals(self, codes: np.ndarray, starts: np.ndarray) -> tuple[list[int], ...]:
+        """Each way to lay an item beside a text so that they share a seed, once.
+
+        Lists of the text, the item, and the places in ``codes`` and in the benchmark where
+        the words they have side by side begin.
+        """
+        row = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+        width = max(1, len(self.codes))
+        keys = []
+        for at, item_at in self.hits(codes):
+            back = np.minimum(at - starts[row[at]], item_at - self.starts[self.owner[item_at]])
+            keys.append(np.unique((at - back) * width + item_at - back))
+        at, item_at = np.divmod(np.unique(np.concatenate(keys)), width)
+        return row[at].tolist(), self.owner[item_at].tolist(), at.tolist(), item_at.tolist()
+
 
 def seed_hashes(codes: np.ndarray, mask: str) -> np.ndarray:
     """Hash of the positions that ``mask`` selects, from every word on."""
@@ -150,25 +163,24 @@ def seed_hashes(codes: np.ndarray, mask: str) -> np.ndarray:
     return mix(total)
 
 
-def overlap(doc: np.ndarray, item: np.ndarray, at: int, item_at: int) -> tuple[int, int, int]:
-    """Longest overlap around a shared seed: first word in ``doc``, length, equal words.
+def overlap(equal: np.ndarray, whole: bool) -> tuple[int, int, int]:
+    """Longest run of words of which ``SIMILARITY`` are equal: its start, length, equal words.
 
-    Equal words count for, others against the overlap, so that it never falls below
-    ``SIMILARITY`` and ends where going on would not pay.
+    It begins and ends with an equal word, unless it is the ``whole`` item.
     """
-    first = max(0, at - item_at)
-    item_first = first - (at - item_at)
-    size = min(len(doc) - first, len(item) - item_first)
-    equal = doc[first:first + size] == item[item_first:item_first + size]
-    gain = np.where(equal, 1.0, -SIMILARITY / (1 - SIMILARITY))
-    seed = at - first
-    after = gain[seed:].cumsum()
-    end = seed + int(np.flatnonzero(after >= after.max() - 1e-9)[-1]) + 1
-    before = gain[:seed][::-1].cumsum()
-    begin = seed
-    if len(before) and before.max() > 0:
-        begin = seed - int(np.flatnonzero(before >= before.max() - 1e-9)[-1]) - 1
-    return first + begin, end - begin, int(equal[begin:end].sum())
+    total = int(np.count_nonzero(equal))
+    if whole and total >= SIMILARITY * len(equal):
+        return 0, len(equal), total
+    places = np.flatnonzero(equal)
+    if not total:
+        return 0, 0, 0
+    # A run is similar enough if the gains of its words do not sum up to less than nothing.
+    loss = round(SIMILARITY / (1 - SIMILARITY))
+    before = np.arange(total) - loss * (places - np.arange(total))
+    first = np.searchsorted(-np.minimum.accumulate(before), -(before + 1))
+    lengths = places + 1 - places[first]
+    last = int(lengths.argmax())
+    return int(places[first[last]]), int(lengths[last]), last - int(first[last]) + 1
 
 
 def _searcher(index: SeedIndex):
