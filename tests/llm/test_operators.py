@@ -260,6 +260,26 @@ def test_lexicon_automaton_accepts_one_edit():
     assert abuse_score('the word "horrid" is old', lexicon)[0] < 0.5
 
 
+def test_misspelled_forms_of_a_stem_are_found(spark):
+    # Invented terms of abuse in three forms, and an ordinary word one letter away from one.
+    draw = random.Random(10)
+    forms = ["grubwort", "grubworts", "grubwortish", "snarkle"]
+    made = [[f"w{draw.randrange(900)}x" for _ in range(30)] for _ in range(400)]
+    for i, words in enumerate(made):
+        for term in (forms[i % 3], "snarkle") if i < 150 else ("sparkle",):
+            words.insert(draw.randrange(30), term)
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(made)],
+                                 "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i < 150)) for i in range(400)],
+                                   "doc_id bigint, toxic int")
+    lexicon = learn_lexicon(docs, labels)
+    assert lexicon.stems
+    for word in (*forms, "grvbwort", "grvbworts", "gubwortish", "rubwortish",
+                 "grubwoort", "grvbwortism", "snerkle", "snarkl"):
+        assert lexicon.match(word), word
+    assert not any(map(lexicon.match, ("sparkle", "grab", "w12x", "snark")))
+
+
 def test_toxicity_on_held_out_labels(spark, data_root, docs, empty):
     tables = [spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels")]
     lexicon = learn_lexicon(*tables)

@@ -3,7 +3,8 @@
 The lexicon is learned from labelled documents: words, and stems shared by several words,
 that occur in toxic documents far more often than chance allows. Tokens are looked up in a
 trie of the lexicon by a Levenshtein automaton, so terms with one wrong, missing or extra
-letter are found too. The words around each hit tell abuse from quotation.
+letter are found too, unless clean documents show that spelling to be an ordinary word. The
+words around each hit tell abuse from quotation.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ TRAINING_DOCUMENTS = 10_000
 CONTEXT_CHARS = 80
 REMEMBERED = 1 << 17        # tokens whose match a worker keeps, some 20 MB
 SKETCHES = 10
+WORD_END, STEM_END = "", "^"     # marks in the trie, neither of them a letter
 
 # Words that announce a quotation or a mention, in the corpus languages.
 REPORTING = frozenset(
@@ -40,24 +42,33 @@ REPORTING = frozenset(
 
 @dataclass
 class Lexicon:
-    """Toxic words and stems, and the words whose near spellings also count."""
+    """Toxic words and stems, the words whose near spellings also count, and exceptions.
+
+    Stems of ``FUZZY_LENGTH`` letters or more may be misspelled before their last letter.
+    ``ordinary`` holds spellings that are none of a term, though one edit away from it: words,
+    and beginnings of words, which end in ``STEM_END``.
+    """
 
     words: frozenset[str] = frozenset()
     stems: frozenset[str] = frozenset()
     fuzzy: frozenset[str] = frozenset()
+    ordinary: frozenset[str] = frozenset()
     _trie: dict = field(default_factory=dict, repr=False)
     _known: dict = field(default_factory=dict, repr=False, compare=False)
 
     def __post_init__(self):
-        for word in self.fuzzy:
-            node = self._trie
-            for letter in word:
-                node = node.setdefault(letter, {})
-            node[""] = word
-        self._heads = {t[:3] for t in self.words | self.stems} | {w[:3] for w in self.fuzzy}
-        # One edit leaves a term's first or its last letters untouched.
-        self._short_heads = {w[:2] for w in self.fuzzy}
+        stems = {s for s in self.stems if len(s) >= FUZZY_LENGTH}
+        for end, terms in ((WORD_END, self.fuzzy), (STEM_END, stems)):
+            for term in sorted(terms):
+                node = self._trie
+                for letter in term:
+                    node = node.setdefault(letter, {})
+                node[end] = term
+        self._heads = {t[:3] for t in self.words | self.stems}
+        # One edit leaves a term's first two letters or all later ones untouched.
+        self._short_heads = {t[:2] for t in self.fuzzy | stems}
         self._tails = {w[-3:] for w in self.fuzzy}
+        self._stem_tails = {s[2:5] for s in stems}
         self._stem_lengths = sorted({len(s) for s in self.stems})
 
     def match(self, token: str) -> tuple[str, int] | None:
@@ -75,34 +86,42 @@ class Lexicon:
             for length in self._stem_lengths:
                 if token[:length] in self.stems:
                     return token[:length], 0
-        if token[:2] in self._short_heads or token[-3:] in self._tails:
-            term = self._near(token)
-            return (term, 1) if term else None
+        for term, spelling in self.near(token):
+            if spelling not in self.ordinary:
+                return term, 1
         return None
 
-    def _near(self, token: str) -> str | None:
-        """Walk trie and automaton together; a state is (position in token, edits)."""
+    def near(self, token: str) -> Iterator[tuple[str, str]]:
+        """Terms that ``token`` may misspell, with the spelling: the token or its beginning.
+
+        Trie and automaton are walked together; a state is (position in token, edits).
+        """
+        if (token[:2] not in self._short_heads and token[-3:] not in self._tails
+                and self._stem_tails.isdisjoint((token[1:4], token[2:5], token[3:6]))):
+            return
         size = len(token)
         walk = [(self._trie, frozenset({(0, 0), (1, 1)}))]
         while walk:
             node, states = walk.pop()
-            if "" in node and any(size - at + edits <= 1 for at, edits in states):
-                return node[""]
+            if WORD_END in node and any(size - at + edits <= 1 for at, edits in states):
+                yield node[WORD_END], token
             for letter, child in node.items():
-                if not letter:
+                if letter in (WORD_END, STEM_END):
                     continue
-                after = set()
+                same, other = set(), set()
                 for at, edits in states:
                     if at < size and token[at] == letter:
-                        after.add((at + 1, edits))
+                        same.add((at + 1, edits))
                     if not edits:
-                        after |= {(at, 1), (at + 1, 1)}      # letter missing, letter wrong
+                        other |= {(at, 1), (at + 1, 1)}      # letter missing, letter wrong
                         if at + 1 < size and token[at + 1] == letter:
-                            after.add((at + 2, 1))           # letter too many
-                after = frozenset(s for s in after if s[0] <= size)
+                            same.add((at + 2, 1))            # letter too many
+                if STEM_END in child:
+                    for end in sorted({at for at, _ in same}):
+                        yield child[STEM_END], token[:end] + STEM_END
+                after = frozenset(s for s in same | other if s[0] <= size)
                 if after:
                     walk.append((child, after))
-        return None
 
 
 def held_out(id_col: str, folds: int = 5) -> Column:
@@ -152,19 +171,21 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
              .collect())
     discard(path)
     words = {r["term"][1:]: r["bad"] for r in found if r["term"][0] == "="}
-    stems = {r["term"][1:]: r["bad"] for r in found
-             if r["term"][0] == "^" and r["low"] != r["high"]}
-    # The longest form of a stem that still has the evidence of the shorter ones.
-    stems = {s for s, n in stems.items()
-             if not any(len(t) > len(s) and t.startswith(s) and m >= 0.9 * n
-                        for t, m in stems.items())}
+    stems = {r["term"][1:]: r["bad"] for r in found if r["term"][0] == "^"}
+    shared = {r["term"][1:] for r in found if r["term"][0] == "^" and r["low"] != r["high"]}
+    # The longest form of a stem that still has the evidence of the shorter ones. If that is
+    # a single word's, there is no stem.
+    stems = {s for s, n in stems.items() if s in shared
+             and not any(len(t) > len(s) and t.startswith(s) and m >= 0.9 * n
+                         for t, m in stems.items())}
+    fuzzy = frozenset(w for w in words if len(w) >= FUZZY_LENGTH)
     words = {w for w in words if not any(w.startswith(s) for s in stems)}
-    lexicon = Lexicon(frozenset(words), frozenset(stems),
-                      frozenset(w for w in words if len(w) >= FUZZY_LENGTH))
-    near = (sample.where("not toxic").mapInPandas(_near_terms(lexicon), "term string")
-            .distinct().collect())
-    # A term stays exact if ordinary words of clean documents are one edit away from it.
-    return Lexicon(lexicon.words, lexicon.stems, lexicon.fuzzy - {r["term"] for r in near})
+    lexicon = Lexicon(frozenset(words), frozenset(stems), fuzzy)
+    # Spellings one edit away from a term are ordinary if clean documents use them, too.
+    near = (sample.mapInPandas(_near_spellings(lexicon), "spelling string, toxic boolean")
+            .groupBy("spelling").agg(F.count_if("toxic").alias("bad"), F.count("toxic").alias("n"))
+            .where(F.col("bad") < 0.9 * F.col("n")).collect())
+    return Lexicon(lexicon.words, lexicon.stems, fuzzy, frozenset(r["spelling"] for r in near))
 
 
 def _terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -196,16 +217,18 @@ def _terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "sketches": sketches, "terms": terms})
 
 
-def _near_terms(lexicon: Lexicon):
+def _near_spellings(lexicon: Lexicon):
+    """The distinct spellings in each document that are one edit away from a term."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        near = set()
         for batch in batches:
-            for text in batch["text"]:
-                for token in set(TOKEN.findall((text or "").lower())):
-                    hit = lexicon.match(token)
-                    if hit and hit[1]:
-                        near.add(hit[0])
-        yield pd.DataFrame({"term": pd.Series(sorted(near), dtype=object)})
+            rows = []
+            for text, toxic in zip(batch["text"], batch["toxic"]):
+                near = {token for token in set(TOKEN.findall((text or "").lower()))
+                        if (hit := lexicon.match(token)) and hit[1]}
+                rows += [(spelling, toxic) for spelling in
+                         {spelling for token in near for _, spelling in lexicon.near(token)}]
+            if rows:
+                yield pd.DataFrame(rows, columns=["spelling", "toxic"])
 
     return find
 
