@@ -24,7 +24,14 @@ from tidecast.llm.licenses import find_licenses, known_notices
 from tidecast.llm.near_duplicates import near_duplicate_groups
 from tidecast.llm.packing import WordTokenizer, pack_documents
 from tidecast.llm.repeated_passages import remove_repeated_passages
-from tidecast.llm.secrets import find_secrets, mask_secrets, pattern_spans, train_tagger
+from tidecast.llm.secrets import (
+    find_secrets,
+    mask_secrets,
+    pattern_spans,
+    stretches,
+    tagged_spans,
+    train_tagger,
+)
 from tidecast.llm.sharding import assign_shards, jump_hash
 from tidecast.llm.toxicity import Lexicon, abuse_score, held_out, learn_lexicon, score_toxicity
 from tidecast.llm.warc import SEGMENT_CHARS, parse_records, read_archives, write_archives
@@ -248,6 +255,33 @@ def test_tagger_finds_secrets_without_a_telling_name(spark, docs):
     assert find_secrets(docs, None).where("size(spans) > 0").count() == 0
 
 
+def test_stretches_hold_secrets_of_letters_and_whole_words():
+    # All credentials here are made up for the test.
+    filler = "plain words go on and on " * 4
+    for line, secret in (("db_pass: correctHorseBattery", "correctHorseBattery"),
+                         ("db_pass = correcthorse", "correcthorse"), ("use pa$$phrase now", "pa$$phrase"),
+                         ("pass='correcthorse'", "correcthorse"), ("my CorrectHorse is", "CorrectHorse")):
+        found = [t[0] for part in stretches(f"{filler}{line} {filler}") for t in part]
+        assert secret in found, line
+    assert not list(stretches(filler + "It's well-known, e.g. here. " + filler))
+    for gap in range(60):
+        text = f"horsebatterystaple {'x ' * gap}7 {'x ' * gap}horsebatterystaple"
+        found = {t[0] for part in stretches(text) for t in part}
+        assert found <= {"horsebatterystaple", "x", "7"}
+
+
+def test_tagger_masks_secrets_of_letters(spark):
+    # Made-up credentials.
+    draw = random.Random(11)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    made = [f"the {'big ' * (k % 3)}text has password: {''.join(draw.choices(letters, k=20))} in it"
+            for k in range(80)] + [f"note: the {w} text goes on and on" for w in texts(80, 9)]
+    field = train_tagger(spark.createDataFrame([(t,) for t in made], "text string"))
+    asked = "the text has db_pass: correctHorseBattery in it"
+    found = [asked[a:b] for _, a, b in tagged_spans(asked, field, [])]
+    assert found == ["correctHorseBattery"]
+
+
 def test_lexicon_automaton_accepts_one_edit():
     word = "horrid"
     lexicon = Lexicon(frozenset({word}), frozenset({"vile"}), frozenset({word}))

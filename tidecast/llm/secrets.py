@@ -25,9 +25,12 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 NAMES = ("passw", "secret", "token", "apikey", "api_key")
 KINDS = ("assign", "access", "hex", "tagged")
 
-# Only words with a digit, or very long ones, can be part of a tagged secret.
-SUSPECT = re.compile(r"(?<!\S)(?:[^\s\d]*+\d\S*|\S{24,})")
+# Words that call for a look at their surroundings: with a digit, very long, assigned to a
+# name, in mixed case, or with punctuation inside.
+SUSPECT = re.compile(r"""(?<!\S)(?:[^\s\d]*+\d\S*|\S{24,}|\S*?(?:[=:]["'`]?\w|[a-z][A-Z]"""
+                     r"""|\w[^\w\s'’.,-]+\w)\S*)|[=:]["'`]*\s+\S+""")
 TOKEN = re.compile(r"""[^\s"'`=:,;|<>()\[\]{}]+|[=:]""")
+WORD_REST = re.compile(r"\S*")
 NEIGHBOURHOOD = 40           # characters around a suspect word that give its context
 TRAINING_DOCUMENTS = 20_000
 TRAINING_STRETCHES = 3_000
@@ -52,17 +55,24 @@ def in_order(spans: list[Span]) -> list[Span]:
 
 
 def stretches(text: str) -> Iterator[list[re.Match]]:
-    """Tokens of each stretch of text around suspect words."""
+    """Tokens of each stretch of text around suspect words, which holds whole words only."""
     start = end = None
     for match in SUSPECT.finditer(text):
         if end is not None and match.start() - NEIGHBOURHOOD <= end:
             end = match.end() + NEIGHBOURHOOD
             continue
         if end is not None:
-            yield list(TOKEN.finditer(text, start, min(end, len(text))))
-        start, end = max(0, match.start() - NEIGHBOURHOOD), match.end() + NEIGHBOURHOOD
+            yield _whole_words(text, start, end)
+        start, end = match.start() - NEIGHBOURHOOD, match.end() + NEIGHBOURHOOD
     if end is not None:
-        yield list(TOKEN.finditer(text, start, min(end, len(text))))
+        yield _whole_words(text, start, end)
+
+
+def _whole_words(text: str, start: int, end: int) -> list[re.Match]:
+    start, end = max(0, start), min(end, len(text))
+    while start and not text[start - 1].isspace():
+        start -= 1
+    return list(TOKEN.finditer(text, start, WORD_REST.match(text, end).end()))
 
 
 def shape(word: str) -> str:
