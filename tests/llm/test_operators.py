@@ -337,6 +337,17 @@ def test_licenses_are_found_by_whole_notices(spark, docs):
     assert find_licenses(docs, known_notices(spark)).count() == 0
 
 
+def test_full_license_texts_and_identifier_lines(spark):
+    full = {r["license"]: r["text"] for r in known_notices(spark).collect() if len(r["text"]) > 2000}
+    assert {"Apache-2.0", "GPL-3.0", "MPL-2.0"} <= set(full)
+    templates = spark.createDataFrame([*full.items()], "license string, text string")
+    hosts = [(name, "some words before " * 200 + text) for name, text in full.items()]
+    hosts += [("line", "// SPDX-License-Identifier: (MIT OR Apache-2.0 WITH LLVM-exception)\ncode")]
+    found = find_licenses(spark.createDataFrame(hosts, "doc_id string, text string"), templates)
+    named = {(r["doc_id"], r["license"]): r["containment"] for r in found.collect()}
+    assert named == {(n, n): 1.0 for n in full} | {("line", "MIT"): 1.0, ("line", "Apache-2.0"): 1.0}
+
+
 def test_archives_round_trip(spark, scratch_dir):
     long = "é\r\n\r\nWARC/1.1\r\n" * (SEGMENT_CHARS // 8)
     html = [None, "", "short", "short", "x" * 100, "x" * 100, "x" * 100, long, long, "ü" * 60]

@@ -4,12 +4,15 @@ Texts are cut into overlapping windows of word shingles. Each shingle is hashed
 first bits of the hash name a bin, and the smallest hash of each bin is a band of its own.
 A template lies in its windows piece by piece. With 4,096 bins for 16 shingles, a shingle
 that both have is the smallest of its bin in 99.8 % of windows, so even a notice of a
-single shingle is retrieved. Retrieved templates are confirmed by the exact share of their
-shingles that the surrounding text holds.
+single shingle is retrieved. Long templates are retrieved by a sample of their shingles.
+Retrieved templates are confirmed by the exact share of their shingles that the surrounding
+text holds. Lines with an SPDX identifier name their licenses themselves.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,9 @@ from tidecast.llm.expressions import least_per_bin, let, shingle_hashes
 WINDOW = 16              # shingles; windows begin at every eighth
 BAND_BITS = 12
 CONTAINED = 0.8
+REACH = 256              # shingles compared on both sides of a window, for long templates more
+OPENING, SAMPLE = 8, 16  # shingles that retrieve a long template: its first and some others
+SPDX = "SPDX-License-Identifier:"
 _SEPARATORS = r"[^\p{L}\p{N}]+"
 
 # Usual short notices and the opening words of license texts, by SPDX identifier.
@@ -37,12 +43,27 @@ NOTICES = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
+    *((name, f"under the terms of the GNU {kind}General Public License as published by the Free "
+             f"Software Foundation, either version {version} of the License")
+      for name, kind, version in (("GPL-2.0", "", "2"), ("LGPL-2.1", "Lesser ", "2.1"),
+                                  ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3"))),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+            "or without fee is hereby granted, provided that the above copyright notice and this "
+            "permission notice appear in all copies"),
+    ("ISC", "Licensed under the ISC License"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("CC0-1.0", "dedicated to the public domain under CC0 1.0 Universal"),
 )
+# Full texts, in files named by SPDX identifier.
+FULL_TEXTS = ("Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0")
 
 
 def known_notices(spark: SparkSession) -> DataFrame:
     """The built-in templates as rows ``(license, text)``."""
-    return spark.createDataFrame(list(NOTICES), "license string, text string")
+    folder = files("tidecast.llm") / "license_texts"
+    full = [(name, (folder / f"{name}.txt").read_text("utf-8")) for name in FULL_TEXTS]
+    return spark.createDataFrame([*NOTICES, *full], "license string, text string")
 
 
 def find_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
@@ -52,14 +73,22 @@ def find_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
     ``containment`` is the share of a template's five-word shingles (letters and digits,
     lower-cased) found around a window, at least 0.8; the best template of each license
     counts. ``first_word`` is the start of the first window that holds it. ``templates`` has
-    columns ``license`` and ``text`` and is a reference list that fits in memory. Repeated
+    columns ``license`` and ``text`` and is a reference list that fits in memory. Licenses in
+    SPDX identifier lines are found without a template, with a containment of 1. Repeated
     documents count once per id; null and empty texts have no license; other columns are
-    ignored; without documents or templates there are no rows.
+    ignored; without documents there are no rows.
     """
-    known = templates.where(F.length("text") > 0).select(
-        "license", F.array_distinct(shingle_hashes(F.col("text"), _SEPARATORS)).alias("wanted"))
+    hashed = templates.where(F.length("text") > 0).select(
+        "license", shingle_hashes(F.col("text"), _SEPARATORS).alias("all"))
+    sample = F.array_union(F.slice("all", 1, OPENING), F.slice(F.sort_array("wanted"), 1, SAMPLE))
+    known = hashed.withColumn("wanted", F.array_distinct("all")).select(
+        "license", "wanted", F.greatest(F.lit(REACH), (F.size("all") * 1.25).cast("int"))
+        .alias("reach"), F.when(F.size("wanted") <= OPENING + SAMPLE, F.col("wanted"))
+        .otherwise(sample).alias("keys"))
     # The reference list: a few shingles for each notice.
-    wanted = sorted({h for row in known.select("wanted").collect() for h in row["wanted"]})
+    rows = known.select("keys", "reach").collect()
+    wanted = sorted({h for row in rows for h in row["keys"]})
+    reach = max((row["reach"] for row in rows), default=REACH)
     if not wanted:
         wanted = [0]
     keys = F.array(*(F.lit(h).cast("bigint") for h in wanted))
@@ -73,15 +102,33 @@ def find_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
             bands(F.slice(hashes, at, F.lit(WINDOW))), keys))
         return F.transform(hit, lambda at: F.struct(
             at.alias("at"), F.array_intersect(bands(F.slice(hashes, at, F.lit(WINDOW))), keys)
-            .alias("bands"), F.slice(hashes, F.greatest(at - 256, F.lit(1)), F.lit(512))
+            .alias("bands"), F.slice(hashes, F.greatest(at - reach, F.lit(1)), F.lit(2 * reach))
             .alias("around")))
 
     found = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.explode(
-        let(shingle_hashes(F.col(text_col), _SEPARATORS), windows)).alias("window"))
+        let(shingle_hashes(F.col(text_col), _SEPARATORS),
+            lambda hashes: F.when(F.arrays_overlap(hashes, keys), windows(hashes)))).alias("window"))
     retrieved = found.select("id", "window.*").join(
-        F.broadcast(known), F.arrays_overlap("bands", "wanted"))
-    share = F.size(F.array_intersect("wanted", "around")) / F.size("wanted")
+        F.broadcast(known), F.arrays_overlap("bands", "keys"))
+    place = F.least("at", F.lit(reach + 1))      # of the window in the text around it
+    near = F.slice("around", F.greatest(place - F.col("reach"), F.lit(1)), 2 * F.col("reach"))
+    share = F.size(F.array_intersect("wanted", near)) / F.size("wanted")
     return (retrieved.select("id", "license", share.alias("share"), "at")
-            .where(F.col("share") >= CONTAINED).groupBy("id", "license")
+            .where(F.col("share") >= CONTAINED)
+            .union(_identifier_lines(docs, id_col, text_col)).groupBy("id", "license")
             .agg(F.max("share").alias("containment"), (F.min("at") - 1).alias("first_word"))
             .withColumnRenamed("id", id_col))
+
+
+def _identifier_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Rows ``(id, license, share, at)`` for each license that an SPDX identifier line names."""
+    pieces = docs.where(F.col(id_col).isNotNull() & F.contains(F.col(text_col), F.lit(SPDX))).select(
+        F.col(id_col).alias("id"), F.split(text_col, SPDX).alias("pieces"))
+    lines = pieces.select("id", "pieces", F.posexplode("pieces").alias("k", "line")).where("k > 0")
+    before = F.array_join(F.slice("pieces", F.lit(1), F.col("k")), SPDX)
+    words = F.size(F.array_remove(F.split(before, _SEPARATORS), ""))
+    name = r"[A-Za-z0-9][A-Za-z0-9.+-]*"
+    named = F.regexp_extract("line", rf"^[ \t(]*({name}(?:[ ()]+(?:AND|OR|WITH)[ ()]+{name})*)", 1)
+    listed = F.split(F.regexp_replace(named, rf" +WITH +{name}", ""), r"[ ()]+(?:AND|OR)[ ()]+")
+    return lines.select("id", F.explode(listed).alias("license"), F.lit(1.0).alias("share"),
+                        (words + 1).alias("at")).where("license != ''")
