@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import zlib
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
@@ -203,10 +204,10 @@ def test_benchmark_passages_survive_substitutions(spark, docs, empty):
     benchmark = spark.createDataFrame([*enumerate(items), (9, None)], "item_id int, text string")
     found = {(r["doc_id"], r["item_id"]): r for r in
              find_benchmark_passages(more, benchmark).collect()}
-    assert set(found) == {(1000, 1), (1001, 0), (1002, 2)}
+    assert set(found) == {(1000, 1), (1001, 0), (1002, 2), (1003, 3)}
     assert (found[1000, 1]["start"], found[1000, 1]["length"]) == (2, 25)
     left = without_benchmark_passages(more, benchmark)
-    assert left.count() == more.count() - 3
+    assert left.count() == more.count() - 4
     assert without_benchmark_passages(more, benchmark.limit(0)).count() == more.count()
 
 
@@ -220,6 +221,18 @@ def test_changed_words_do_not_hide_the_rest_of_a_passage(size, changed, length):
         i not in changed for i in range(size - length, size)))}
 
 
+@pytest.mark.parametrize("size", range(1, 13))
+def test_short_items_are_found_with_every_allowed_change(size):
+    item = [f"q{i}" for i in range(size)]
+    around = ["so"] if size >= 5 else []
+    index = SeedIndex([7], [" ".join(item)])
+    for changed in combinations(range(size), size // 5):
+        copy = [f"other{i}" if i in changed else word for i, word in enumerate(item)]
+        found = index.search([" ".join([*around, *copy, *around])])
+        assert found == {(0, 0): (len(around), size, size - size // 5)}
+    assert not index.search([" ".join(["so", *item[:-1], "there"])]) or size >= 5
+
+
 def test_longest_overlap_matches_all_runs():
     draw = np.random.default_rng(9)
     for _ in range(300):

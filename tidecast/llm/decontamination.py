@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from tidecast.llm.words import chunks, mix, multipliers, word_codes
 
 MASKS = ("1111111", "111011011011", "1101011101", "11001011011")
-SHORTEST = 5          # shorter benchmark texts say too little to be recognised
+SHORTEST = 5          # shorter benchmark texts are only recognised as whole documents
 PASSAGE_WORDS = 13    # of a longer one, so many words in a row must be found
 SIMILARITY = 0.8
 BLOCK_CHARS = 4_000_000
@@ -38,7 +39,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
     For each document and benchmark item that overlap, the longest overlap: ``length``
     words from word ``start`` of the document, ``matches`` of them equal (ASCII letters
     lower-cased), at least 80 %. An overlap has 13 words or covers the whole item, and else
-    begins and ends with an equal word; items under five words are ignored, as are null texts. Repeated rows repeat their results.
+    begins and ends with an equal word; items under five words have to be the whole document.
+    Null texts are ignored. Repeated rows repeat their results.
     Other columns are ignored. Without documents or items there are no rows.
     """
     kind = dict(benchmark.dtypes)[item_col]
@@ -88,30 +90,36 @@ class SeedIndex:
         self.items = items
         self.codes, self.starts = word_codes(texts, lower=True)
         sizes = np.diff(self.starts)
-        longest = len(MASKS[0])
-        short = {int(n) for n in sizes if SHORTEST <= n < longest}
-        self.masks = [*MASKS, *("1" * n for n in sorted(short))]
         owner = np.repeat(np.arange(len(items)), sizes)
         self.seeds = []
-        for number, mask in enumerate(self.masks):
-            hashes = seed_hashes(self.codes, mask)
-            at = np.arange(len(hashes))
+        for mask in MASKS:
+            at = np.arange(max(0, len(self.codes) - len(mask) + 1))
             inside = owner[at] == owner[at + len(mask) - 1]
-            if number >= len(MASKS):
-                inside &= sizes[owner[at]] == len(mask)
-            at = at[inside]
-            order = np.argsort(hashes[at], kind="stable")
-            hashes, at = hashes[at][order], at[order]
-            quick = np.zeros(1 << _FILTER_BITS, bool)
-            quick[hashes >> np.uint64(64 - _FILTER_BITS)] = True
-            self.seeds.append((mask, hashes, at, quick))
+            self._add(mask, at[inside & (sizes[owner[at]] >= PASSAGE_WORDS)])
+        for size in range(SHORTEST, PASSAGE_WORDS):
+            for mask in whole_masks(size):
+                self._add(mask, self.starts[:-1][sizes == size])
         self.owner = owner
+        self.tiny: dict[bytes, list[int]] = {}
+        for item in np.flatnonzero((sizes > 0) & (sizes < SHORTEST)).tolist():
+            text = self.codes[self.starts[item]:self.starts[item + 1]]
+            self.tiny.setdefault(text.tobytes(), []).append(item)
+
+    def _add(self, mask: str, at: np.ndarray) -> None:
+        if len(at):
+            hashes = seed_hashes(self.codes, mask)[at]
+            order = np.argsort(hashes, kind="stable")
+            hashes, at = hashes[order], at[order]
+            shift = np.uint64(64 - min(_FILTER_BITS, len(at).bit_length() + 8))
+            quick = np.zeros(1 << (64 - int(shift)), bool)
+            quick[hashes >> shift] = True
+            self.seeds.append((mask, hashes, at, quick, shift))
 
     def hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of positions in ``codes`` and in the benchmark that share a seed."""
-        for mask, hashes, at, quick in self.seeds:
+        for mask, hashes, at, quick, shift in self.seeds:
             own = seed_hashes(codes, mask)
-            maybe = np.flatnonzero(quick[own >> np.uint64(64 - _FILTER_BITS)])
+            maybe = np.flatnonzero(quick[own >> shift])
             low = np.searchsorted(hashes, own[maybe], side="left")
             count = np.searchsorted(hashes, own[maybe], side="right") - low
             before = count.cumsum() - count
@@ -121,7 +129,11 @@ class SeedIndex:
     def search(self, texts: list[str | None]) -> dict[tuple[int, int], tuple[int, int, int]]:
         """By text and item number the longest overlap: first word, length, equal words."""
         codes, starts = word_codes(texts, lower=True)
-        best = {}
+        sizes, best = np.diff(starts), {}
+        for one in np.flatnonzero((sizes > 0) & (sizes < SHORTEST)).tolist() if self.tiny else ():
+            size = int(sizes[one])
+            for item in self.tiny.get(codes[starts[one]:starts[one + 1]].tobytes(), ()):
+                best[one, item] = (size, size, 0)
         for one, item, at, item_at in zip(*self.diagonals(codes, starts)):
             text = self.codes[self.starts[item]:self.starts[item + 1]]
             size = min(starts[one + 1] - at, self.starts[item + 1] - item_at)
@@ -143,7 +155,7 @@ class SeedIndex:
         """
         row = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
         width = max(1, len(self.codes))
-        keys = []
+        keys = [np.empty(0, np.int64)]
         for at, item_at in self.hits(codes):
             back = np.minimum(at - starts[row[at]], item_at - self.starts[self.owner[item_at]])
             keys.append(np.unique((at - back) * width + item_at - back))
@@ -151,6 +163,14 @@ class SeedIndex:
         return row[at].tolist(), self.owner[item_at].tolist(), at.tolist(), item_at.tolist()
 
 
+def whole_masks(size: int) -> list[str]:
+    """Masks over a text of ``size`` words, one of which misses all words that may differ."""
+    changes = size - math.ceil(round(SIMILARITY * size, 9))
+    parts = changes + 2
+    return ["".join("0" if place % parts in skipped else "1" for place in range(size))
+            for skipped in combinations(range(parts), changes)]
+
+
 def seed_hashes(codes: np.ndarray, mask: str) -> np.ndarray:
     """Hash of the positions that ``mask`` selects, from every word on."""
     count = len(codes) - len(mask) + 1
