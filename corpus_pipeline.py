@@ -19,7 +19,9 @@ from tidecast.llm.near_duplicates import near_duplicate_groups
 from tidecast.llm.packing import pack_documents
 from tidecast.llm.secrets import train_tagger, without_secrets
 from tidecast.llm.toxicity import learn_lexicon, toxicity
-from tidecast.session import output_dir
+from tidecast.session import cut_lineage, output_dir
+
+ROW_KEY = "_row_key"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,10 +33,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies.
 
-    Copies share at least 80 % of their five-word shingles. Documents without an id stay.
+    Copies share at least 80 % of their five-word shingles. Rows are told apart by a key of
+    their own, so ids may be missing or repeated; rows without an id are kept last.
     """
-    dropped = near_duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns).dropDuplicates()
+    keyed = cut_lineage(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()))
+    groups = near_duplicate_groups(keyed, id_col=ROW_KEY).select(ROW_KEY, "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY)
+    kept = (keyed.select(ROW_KEY, "doc_id").join(groups, ROW_KEY).groupBy("component_id")
+            .agg(F.min(order)[ROW_KEY].alias(ROW_KEY)).select(ROW_KEY))
+    return keyed.join(kept, ROW_KEY, "left_semi").select(docs.columns).dropDuplicates()
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

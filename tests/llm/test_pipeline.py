@@ -54,6 +54,14 @@ def test_each_stage_takes_out_its_own_kind(spark, scratch_dir):
     assert masked[300]["text"] is None and masked[4]["text"] == " ".join(texts[4])
 
 
+def test_near_copies_are_dropped_by_row(spark, scratch_dir):
+    first, other, third = (" ".join(f"{k}{i}" for i in range(40)) for k in "abc")
+    rows = [(1, first), (2, first), (2, other), (None, third), (None, third + " more")]
+    docs = spark.createDataFrame([(i, t, None, "web", len(t), "a", "b") for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, third), (1, first), (2, other)]
+
+
 def test_empty_tables(spark, scratch_dir):
     write_tables(spark, scratch_dir, [], [], [])
     assert corpus_pipeline.run(spark, scratch_dir).count() == 0
