@@ -10,6 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.llm.alignment import align_documents
+from tidecast.llm.byte_pairs import decoded, encode_documents
 from tidecast.llm.decontamination import find_benchmark_passages
 from tidecast.llm.licenses import find_licenses, known_notices
 from tidecast.llm.near_duplicates import near_duplicate_groups
@@ -19,6 +21,7 @@ from tidecast.llm.secrets import find_secrets, train_tagger
 from tidecast.llm.sharding import assign_shards
 from tidecast.llm.toxicity import held_out, learn_lexicon, score_toxicity
 from tidecast.llm.warc import read_archives, write_archives
+from tidecast.llm.whitening import fixed_point, whiten
 from tidecast.session import output_dir
 
 SHARDS = 40
@@ -29,9 +32,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The word tokenizer in the folder that ``TOKENIZER_DIR`` names on every machine."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer in the folder that ``TOKENIZER_DIR`` names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +102,26 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_dir(spark, "archive_pages")
     write_archives(_table(spark, data_dir, "pages"), path, "1970-01-01T00:00:00Z")
     return read_archives(spark, path)
+
+
+def compare_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies lie side by side in every document."""
+    return align_documents(_table(spark, data_dir, "documents"),
+                           tokenizer_file("byte_bpe_50k.json"),
+                           tokenizer_file("piece_bpe_32k.model"), with_groups=False)
+
+
+def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    file = tokenizer_file("byte_bpe_50k.json")
+    coded = encode_documents(_table(spark, data_dir, "documents"), file)
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(decoded(F.col("ids"), file).cast("binary"), 256)
+                        .alias("decoded_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings along their 32 main components, with unit variance."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return whiten(vectors.select("vec_id", fixed_point(F.col("embedding")).alias("x")))
