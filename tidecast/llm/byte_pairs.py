@@ -93,7 +93,6 @@ class BytePairTokenizer:
         names = sorted(self._added, key=len, reverse=True)
         self._special = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
         self._words = Memory(self._encode_word)
-        self._unsettled = unsettled_letters()
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as little-endian 32-bit numbers."""
@@ -114,7 +113,7 @@ class BytePairTokenizer:
         return b"".join(map(self.tokens.__getitem__, numbers.tolist())).decode("utf-8", "replace")
 
     def _split(self, text: str) -> list[str]:
-        if text.isascii() or self._unsettled.isdisjoint(text):
+        if text.isascii() or unsettled_letters().isdisjoint(text):
             return WORD.findall(text)
         pieces = self._tokenizer.pre_tokenizer.pre_tokenize_str(text)
         return [text[start:end] for _, (start, end) in pieces]
@@ -149,15 +148,16 @@ def byte_letters() -> dict[int, str]:
         byte: chr(256 + number) for number, byte in enumerate(hidden)}
 
 
+@lru_cache(maxsize=1)
 def unsettled_letters() -> frozenset[str]:
     """Letters and digits that were no such in Unicode 3.2.
 
     Libraries with different Unicode tables may disagree on them, so texts that hold one are
     split by the tokenizer itself.
     """
-    every = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
-    old = unicodedata.ucd_3_2_0.category
-    return frozenset(c for c in regex.findall(r"[\p{L}\p{N}]", every) if old(c)[0] not in "LN")
+    old, is_letter = unicodedata.ucd_3_2_0.category, regex.compile(r"[\p{L}\p{N}]").match
+    return frozenset(c for c in map(chr, range(0x80, 0x110000))
+                     if old(c)[0] not in "LN" and is_letter(c))
 
 
 def segments(text: str) -> Iterator[str]:
