@@ -10,9 +10,9 @@ import os
 import pytest
 
 from tests.oracle import assert_same
-from tidecast.plans import backtests, panel, pos, prices, runs
+from tidecast.plans import backtests, forecasts, panel, pos, prices, runs
 
-MODULES = (panel, pos, runs, prices, backtests)
+MODULES = (panel, pos, runs, prices, backtests, forecasts)
 
 # Jobs that publish files are compared too; they write under the session's scratch root.
 PAIRS = sorted(
@@ -23,13 +23,6 @@ PAIRS = sorted(
 
 FOLDERS = os.environ.get("ORACLE_FOLDERS", "odd,sf0.01").split(",")
 
-# Where the odd-rows tables make a result ill-defined on both sides.
-UNDEFINED = {
-    # A NULL part type gives a NULL series id in every region, so that "series" repeats
-    # dates and the order of its rows within a date is arbitrary in either engine.
-    ("shipments_series_backtest", "odd"),
-}
-
 
 def test_pairs_found():
     assert len(PAIRS) >= 50
@@ -38,8 +31,6 @@ def test_pairs_found():
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("module,job", PAIRS)
 def test_job_matches_sql(spark, data_root, folder, module, job):
-    if (job, folder) in UNDEFINED:
-        pytest.skip("result not defined on these rows")
     mod = {m.__name__.rsplit(".", 1)[-1]: m for m in MODULES}[module]
     data_dir = os.path.join(data_root, folder)
     result = getattr(mod, job)(spark, data_dir)

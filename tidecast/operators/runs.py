@@ -67,7 +67,7 @@ def latest_run_per_series(runs: DataFrame) -> DataFrame:
 def param_value(key: str) -> Column:
     """Last value of ``key`` in the run's params list (keys compared exactly)."""
     hits = F.filter(F.col("params"), lambda p: p["key"] == F.lit(key))
-    return F.element_at(hits, -1)["value"]
+    return F.try_element_at(hits, F.lit(-1))["value"]
 
 
 def run_params(runs: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def failure_reason(error: Column, series_id: Column) -> Column:
     """Last non-empty line of the error, trimmed, series id masked, digit runs as 0."""
     lines = F.split(error, r"\r?\n")
     kept = F.filter(lines, lambda ln: F.regexp_replace(ln, r"^\s+|\s+$", "") != F.lit(""))
-    last = F.regexp_replace(F.element_at(kept, -1), r"^\s+|\s+$", "")
+    last = F.regexp_replace(F.try_element_at(kept, F.lit(-1)), r"^\s+|\s+$", "")
     masked = F.when(series_id.isNull() | (series_id == ""), last).otherwise(
         F.replace(last, series_id, F.lit("<series>")))
     return F.regexp_replace(masked, "[0-9]+", "0")

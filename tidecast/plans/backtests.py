@@ -45,12 +45,13 @@ def shipments_series_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SHIPMENTS_PANEL_CTE = """
 sold AS (
-  SELECT p_type AS item_id, n_regionkey AS region, CAST(l_shipdate AS DATE) AS date,
+  SELECT coalesce(p_type, '') AS item_id, n_regionkey AS region, CAST(l_shipdate AS DATE) AS date,
          CAST(sum(l_quantity) AS BIGINT) AS sales
   FROM lineitem
   JOIN part ON p_partkey = l_partkey
   JOIN supplier ON s_suppkey = l_suppkey
   JOIN nation ON n_nationkey = s_nationkey
+  WHERE l_shipdate IS NOT NULL
   GROUP BY 1, 2, 3
 ),
 days AS (
@@ -63,8 +64,7 @@ shipments AS (
          CAST(coalesce(s.sales, 0) AS BIGINT) AS sales
   FROM (SELECT DISTINCT item_id, region FROM sold) g
   CROSS JOIN days
-  LEFT JOIN sold s ON s.item_id IS NOT DISTINCT FROM g.item_id AND s.region = g.region
-                  AND s.date = days.date
+  LEFT JOIN sold s ON s.item_id = g.item_id AND s.region = g.region AND s.date = days.date
 )
 """
 

@@ -25,7 +25,7 @@ def run_history_leaderboard(spark: SparkSession, data_dir: str,
                             report_dir: str | None = None) -> DataFrame:
     """Series ranked by best finished run; also written as a sorted CSV report."""
     lb = runs.run_history_leaderboard(load_runs(spark, data_dir))
-    writers.write_report(lb, report_dir or output_dir(spark, "run_history_leaderboard"),
+    writers.write_ranking(lb, report_dir or output_dir(spark, "run_history_leaderboard"),
                          ["rank"])
     return lb.orderBy("rank")
 

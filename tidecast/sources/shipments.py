@@ -34,15 +34,17 @@ def shipments_panel(lineitem: DataFrame, part: DataFrame, supplier: DataFrame,
     joins, so the fact table is reduced before anything is joined or shuffled twice.
     Dimensions are broadcast only within a checked row bound.
     """
-    facts = (ship_date(lineitem)
+    facts = (ship_date(lineitem).where(F.col("date").isNotNull())
              .groupBy("l_partkey", "l_suppkey", "date")
              .agg(F.sum("l_quantity").alias("qty")))
     nations = nation.select("n_nationkey", "n_regionkey")
     sup_region = (supplier.join(nations,
                                 supplier.s_nationkey == nation.n_nationkey)
                   .select("s_suppkey", F.col("n_regionkey").alias("region")))
+    # A part without a type counts as one of the empty type.
+    types = part.select("p_partkey", F.coalesce("p_type", F.lit("")).alias("p_type"))
     sold = (facts
-            .join(part.select("p_partkey", "p_type"),
+            .join(types,
                   F.col("l_partkey") == F.col("p_partkey"))
             .join(sup_region,
                   F.col("l_suppkey") == F.col("s_suppkey"))
@@ -55,16 +57,12 @@ def shipments_panel(lineitem: DataFrame, part: DataFrame, supplier: DataFrame,
     grid = (sold.select("item_id", "region").distinct()
             .select("item_id", "region", F.explode(F.sequence(lo, hi)).alias("date")))
     states = F.array(*[F.lit(s) for s in REGION_STATES])
-    # A NULL part type is still one series: its sums join back null-safely.
-    g, s = grid.alias("g"), sold.alias("s")
-    joined = g.join(s, F.col("g.item_id").eqNullSafe(F.col("s.item_id"))
-                    & (F.col("g.region") == F.col("s.region"))
-                    & (F.col("g.date") == F.col("s.date")), "left")
-    item, region = F.col("g.item_id"), F.col("g.region")
+    joined = grid.join(sold, ["item_id", "region", "date"], "left")
+    item, region = F.col("item_id"), F.col("region")
     return joined.select(
         F.concat(item, F.lit("_"), region.cast("string")).alias("id"),
-        item.alias("item_id"),
+        item,
         F.concat(F.lit("S"), region.cast("string")).alias("store_id"),
         F.try_element_at(states, region + 1).alias("state_id"),
-        F.col("g.date").alias("date"),
-        F.coalesce(F.col("s.sales"), F.lit(0)).cast("bigint").alias("sales"))
+        "date",
+        F.coalesce("sales", F.lit(0)).cast("bigint").alias("sales"))
