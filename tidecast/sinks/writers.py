@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CURATED_ORDER = ("year", "month", "store_id", "item_id", "date")
 
 
-def _partition_filter(partitions):
+def in_months(partitions) -> Column:
+    """Whether a row's year and month are among the given pairs."""
     pairs = [(int(y), int(m)) for y, m in partitions]
     cond = F.lit(False)
     for y, m in pairs:
@@ -32,7 +33,7 @@ def write_curated(panel: DataFrame, path: str, partitions=None,
     rows = panel.where(F.col("date").isNotNull() & F.col("year").isNotNull()
                        & F.col("month").isNotNull())
     if partitions is not None:
-        rows = rows.where(_partition_filter(partitions))
+        rows = rows.where(in_months(partitions))
     if files_per_partition <= 1:
         laid_out = rows.repartition("year", "month")
     else:
@@ -49,7 +50,7 @@ def partition_summary(spark: SparkSession, path: str, partitions=None) -> DataFr
     """Rows, distinct series and sales total per written partition, read back from disk."""
     data = spark.read.parquet(path)
     if partitions is not None:
-        data = data.where(_partition_filter(partitions))
+        data = data.where(in_months(partitions))
     return (data.groupBy("year", "month")
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("series"),
                  F.sum("sales").alias("sales_total"))
@@ -76,3 +77,13 @@ def write_predictions(preds: DataFrame, path: str) -> None:
     """
     (preds.repartitionByRange("id", "date").sortWithinPartitions("id", "date")
      .write.mode("append").option("header", True).csv(path))
+
+
+def write_run_predictions(preds: DataFrame, path: str) -> None:
+    """Predictions ``run, id, date, pred`` as headed CSV files, in a folder for each run.
+
+    Rows are sorted by run and series over all files, so a large run spreads over many.
+    """
+    (preds.select("run", "id", "date", "pred").repartitionByRange("run", "id", "date")
+     .sortWithinPartitions("run", "id", "date")
+     .write.mode("append").option("header", True).partitionBy("run").csv(path))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from tidecast.sources.tables import csv_header
 
 CORE_COLUMNS = ("d", "date", "wm_yr_wk", "year", "month")
 OPTIONAL_COLUMNS = ("event_name_1", "snap_ca", "snap_tx", "snap_wi")
@@ -11,6 +14,18 @@ OPTIONAL_COLUMNS = ("event_name_1", "snap_ca", "snap_tx", "snap_wi")
 SNAP_STATES = {"CA": "snap_ca", "TX": "snap_tx", "WI": "snap_wi"}
 
 
+def read_calendar_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headed calendar file; columns are known by name, whatever their order or case."""
+    def kind(name: str) -> T.DataType:
+        if name == "date":
+            return T.DateType()
+        whole = name in ("wm_yr_wk", "wday", "month", "year") or name.startswith("snap_")
+        return T.IntegerType() if whole else T.StringType()
+
+    schema = T.StructType([T.StructField(n, kind(n.lower())) for n in csv_header(spark, path)])
+    return spark.read.csv(path, header=True, schema=schema, enforceSchema=False)
+
+
 def lower_names(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
 

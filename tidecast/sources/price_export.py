@@ -60,9 +60,17 @@ def typed_rows(raw: DataFrame) -> DataFrame:
 def parse_export(raw: DataFrame) -> DataFrame:
     """One row per (file, date): rows with an unusable date are dropped and copies of a
     day are merged column by column, keeping the value that is present."""
-    typed = typed_rows(raw).where(F.col("date").isNotNull())
-    return typed.groupBy("file", "date").agg(
-        *[F.max(c).alias(c) for c in ("sales", "lag_7", "roll_7", "sell_price")])
+    return merged_days(raw).where(F.col("date").isNotNull()).drop("records")
+
+
+def merged_days(raw: DataFrame) -> DataFrame:
+    """Typed rows merged by file and date, with the number of ``records`` of each.
+
+    Records without a usable date make one row with a null date.
+    """
+    return typed_rows(raw).groupBy("file", "date").agg(
+        *[F.max(c).alias(c) for c in ("sales", "lag_7", "roll_7", "sell_price")],
+        F.count(F.lit(1)).alias("records"))
 
 
 def dropped_date_rows(raw: DataFrame) -> DataFrame:

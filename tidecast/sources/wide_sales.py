@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidecast.sources.tables import csv_header
 from tidecast.spec import PANEL_KEYS
 
 DAY_PREFIX = "d_"
@@ -25,11 +26,8 @@ def wide_schema(names: list[str], prefix: str = DAY_PREFIX) -> T.StructType:
 
 def read_wide_csv(spark: SparkSession, path: str, prefix: str = DAY_PREFIX) -> DataFrame:
     """Read a headed wide CSV with a schema built from its header line (no inference)."""
-    header = spark.read.text(path).limit(1).first()
-    if header is None:
-        raise ValueError(f"empty wide sales file: {path}")
-    names = [n.strip().strip('"') for n in header[0].split(",")]
-    return spark.read.csv(path, header=True, schema=wide_schema(names, prefix), enforceSchema=False)
+    schema = wide_schema(csv_header(spark, path), prefix)
+    return spark.read.csv(path, header=True, schema=schema, enforceSchema=False)
 
 
 def read_wide_parquet(spark: SparkSession, path: str, prefix: str = DAY_PREFIX) -> DataFrame:
