@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 from itertools import combinations
 from pathlib import Path
@@ -20,6 +21,7 @@ from tidecast.llm.decontamination import (
     overlap,
     without_benchmark_passages,
 )
+from tidecast.llm.expressions import in_share
 from tidecast.llm.fingerprints import fingerprint, fingerprint_text, likeness
 from tidecast.llm.licenses import find_licenses, known_notices
 from tidecast.llm.near_duplicates import near_duplicate_groups
@@ -233,6 +235,26 @@ def test_short_items_are_found_with_every_allowed_change(size):
     assert not index.search([" ".join(["so", *item[:-1], "there"])]) or size >= 5
 
 
+@pytest.mark.parametrize("size", range(13, 21))
+def test_long_items_are_found_with_every_allowed_change(size):
+    item = [f"q{i}" for i in range(size)]
+    index = SeedIndex([7], [" ".join(item)])
+    changes = list(combinations(range(size), size // 5))
+    found = index.search([" ".join(["so", *("other" if i in changed else word for i, word in
+                                            enumerate(item)), "there"]) for changed in changes])
+    assert found == {(i, 0): (1, size, size - size // 5) for i in range(len(changes))}
+
+
+def test_a_share_of_very_many_rows_is_not_rounded_to_none(spark):
+    many = spark.range(1_000_000)
+    assert many.where(in_share(F.col("id"), 1)).count() == 1_000_000
+    assert many.where(in_share(F.col("id"), 0.02)).count() == pytest.approx(20_000, rel=0.05)
+    # 20,000 of 10^11 rows: the bound still lies above the lowest hash, by as much as it should.
+    bound = in_share(F.lit(0), 20_000 / 10 ** 11)._jc.toString()
+    assert any(int(number) + 2 ** 63 == pytest.approx(2 ** 64 * 2e-7, rel=1e-6)
+               for number in re.findall(r"-?\d{10,}", bound))
+
+
 def test_longest_overlap_matches_all_runs():
     draw = np.random.default_rng(9)
     for _ in range(300):
@@ -364,14 +386,16 @@ def test_full_license_texts_and_identifier_lines(spark):
 def test_archives_round_trip(spark, scratch_dir):
     long = "é\r\n\r\nWARC/1.1\r\n" * (SEGMENT_CHARS // 8)
     html = [None, "", "short", "short", "x" * 100, "x" * 100, "x" * 100, long, long, "ü" * 60]
-    pages = spark.createDataFrame([(i, None if i == 4 else f"http://a/{i}", h, "z")
+    base = 2 ** 60 + 1          # beyond what a float holds exactly
+    pages = spark.createDataFrame([(base + i, None if i == 4 else f"http://a/{i}", h, "z")
                                    for i, h in enumerate(html)],
                                   "page_id bigint, url string, html string, digest string")
     path = scratch_dir + "/archive"
     write_archives(pages, path, "2024-01-01T00:00:00Z")
     first = {5: 4, 6: 4, 8: 7}
     assert {tuple(r) for r in read_archives(spark, path).collect()} == {
-        (i, "revisit" if i in first else "response", first.get(i), len((h or "").encode()),
+        (base + i, "revisit" if i in first else "response",
+         base + first[i] if i in first else None, len((h or "").encode()),
          hashlib.sha256((h or "").encode()).hexdigest()) for i, h in enumerate(html)}
     files = [p.read_bytes() for p in Path(path).glob("part-*")]
     assert sum(len(list(parse_records(f))) for f in files) > len(html)

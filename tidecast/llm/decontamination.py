@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tidecast.llm.words import chunks, mix, multipliers, word_codes
 
-MASKS = ("1111111", "111011011011", "1101011101", "11001011011")
+# Wherever a fifth of the words of 13 or more in a row has changed, one of these still fits.
+MASKS = ("1111111", "111010111", "11101001011", "1101001000111", "1100100011011", "10011110101")
 SHORTEST = 5          # shorter benchmark texts are only recognised as whole documents
 PASSAGE_WORDS = 13    # of a longer one, so many words in a row must be found
 SIMILARITY = 0.8

@@ -13,6 +13,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def in_share(value: Column, share: float) -> Column:
+    """True for about ``share`` of all distinct values, chosen by their hash, however many.
+
+    The hash has 64 bits, so that even a tiny share of very many rows is not rounded to none.
+    """
+    highest = min(2 ** 63 - 1, int(max(0.0, share) * 2 ** 64) - 2 ** 63)
+    return F.xxhash64(value) <= F.lit(highest)
+
+
 def shingle_hashes(text: Column, separators: str, size: int = 5) -> Column:
     """Hashes of all runs of ``size`` words of a lower-cased text, in order.
 

@@ -69,8 +69,9 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document, and its shard after one more is appended."""
-    return assign_shards(_table(spark, data_dir, "documents"), SHARDS).withColumn(
-        "law", F.lit("key"))
+    placed = assign_shards(_table(spark, data_dir, "documents"), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
+                         "grown_shard")
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,8 @@ def rate_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, by a lexicon learned from four fifths of the labels."""
     docs = _table(spark, data_dir, "documents")
     lexicon = learn_lexicon(docs, _table(spark, data_dir, "labels"))
-    return score_toxicity(docs, lexicon).withColumn("held_out", held_out("doc_id"))
+    return score_toxicity(docs, lexicon).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score", "predicted", "terms")
 
 
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +103,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC archives and return what reading them back finds."""
     path = output_dir(spark, "archive_pages")
     write_archives(_table(spark, data_dir, "pages"), path, "1970-01-01T00:00:00Z")
-    return read_archives(spark, path)
+    return read_archives(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def compare_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:

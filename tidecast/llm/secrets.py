@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidecast.llm.expressions import in_share
+
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                     r"""([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
@@ -170,10 +172,8 @@ def train_tagger(docs: DataFrame, text_col: str = "text") -> RandomField | None:
     Up to 3,000 stretches are used, those with a secret and others in equal parts, chosen by
     a hash of their text. Returns None if no document of the sample has a secret.
     """
-    total = docs.count()
-    share = int(1_000_000 * min(1.0, TRAINING_DOCUMENTS / max(1, total)))
-    sample = docs.select(F.col(text_col).alias("text")).where(
-        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share)
+    share = TRAINING_DOCUMENTS / max(1, docs.count())
+    sample = docs.select(F.col(text_col).alias("text")).where(in_share(F.col("text"), share))
     tagged = sample.mapInPandas(
         _examples, "tokens array<string>, tags array<int>, code_like boolean, secret boolean")
     order = F.xxhash64("tokens")

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidecast.llm.expressions import in_share
 from tidecast.llm.words import chunks, mix, multipliers, word_codes
 from tidecast.session import discard, materialize
 
@@ -141,8 +142,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     """
     usable = labels.where(F.col(label_col).isNotNull() & ~held_out(id_col)).select(
         F.col(id_col).alias("id"), (F.col(label_col) > 0).alias("toxic")).dropDuplicates(["id"])
-    share = min(1.0, limit / max(1, usable.count()))
-    chosen = usable.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = usable.where(in_share(F.col("id"), limit / max(1, usable.count())))
     # Bounded by ``limit`` rows of an id and a flag.
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
         F.broadcast(chosen), "id")

@@ -27,7 +27,8 @@ SEGMENTS_PER_FILE = 2_000
 SMALLEST_REVISIT = 100       # bytes; shorter payloads are stored again
 _END = "\r\n\r\n"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + _END
-_ROW = ("page_id bigint, segment int, last boolean, record_type string, refers_to bigint, "
+# Ids that may be missing are text in Python, as a column with gaps would turn them into floats.
+_ROW = ("page_id bigint, segment int, last boolean, record_type string, refers_to string, "
         "payload_bytes bigint, payload_digest string, data binary")
 
 
@@ -51,10 +52,10 @@ def write_archives(pages: DataFrame, path: str, date: str, id_col: str = "page_i
                                            F.count("page_id").alias("n"))
              .where("n > 1").drop("n"))
     revisits = cut_lineage(digests.join(first, "digest").where("page_id != first").select(
-        "page_id", F.col("first").alias("refers_to")))
+        "page_id", F.col("first").cast("string").alias("refers_to")))
     # Only pages that may be revisits are shuffled; the others are written where they are read.
     known = with_possible_member(rows, "page_id", revisits, "page_id", "near")
-    others = known.where("not near").withColumn("refers_to", F.lit(None).cast("bigint"))
+    others = known.where("not near").withColumn("refers_to", F.lit(None).cast("string"))
     joined = known.where("near").join(revisits, "page_id", "left")
     records = others.unionByName(joined).drop("near").mapInPandas(_segments(date), "value string")
     (records.write.option("lineSep", _END).option("maxRecordsPerFile", SEGMENTS_PER_FILE)
@@ -76,7 +77,7 @@ def _segments(date: str):
                           f"X-Payload-Length: {page.payload_bytes}"]
                 if page.url:
                     common.append("WARC-Target-URI: " + "".join(str(page.url).split()))
-                if not pd.isna(page.refers_to):
+                if page.refers_to:
                     first = int(page.refers_to)
                     origin = uuid.uuid5(uuid.NAMESPACE_OID, f"{first}/1")
                     values.append(record(page.page_id, 1, "revisit", len(_HTTP), [
@@ -127,8 +128,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     segments = files.mapInPandas(_parse, _ROW)
     # Records in one piece are settled already; only the others bring their data along.
     return (segments.repartition("page_id").sortWithinPartitions("page_id", "segment")
-            .mapInPandas(_join, "page_id bigint, record_type string, refers_to bigint, "
-                                "payload_bytes bigint, payload_digest string"))
+            .mapInPandas(_join, "page_id bigint, record_type string, refers_to string, "
+                                "payload_bytes bigint, payload_digest string")
+            .withColumn("refers_to", F.col("refers_to").cast("bigint")))
 
 
 def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -160,13 +162,11 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if whole and kind == "response":
                     _check(head["x-page-id"], digest, hashlib.sha256(data).hexdigest())
                     length = len(data)
-                refers = head.get("x-refers-to-page")
                 rows.append((int(head["x-page-id"]), number,
                              whole or "warc-segment-total-length" in head, kind,
-                             int(refers) if refers else None, length, digest,
+                             head.get("x-refers-to-page"), length, digest,
                              None if whole else data))
-            frame = pd.DataFrame(rows, columns=names)
-            yield frame.astype({"refers_to": "Int64"})
+            yield pd.DataFrame(rows, columns=names).astype({"refers_to": object})
 
 
 def _join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -191,7 +191,7 @@ def _join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 first = None
         frame = pd.DataFrame(done, columns=["page_id", "record_type", "refers_to",
                                             "payload_bytes", "payload_digest"])
-        yield frame.astype({"refers_to": "Int64", "record_type": object,
+        yield frame.astype({"refers_to": object, "record_type": object,
                             "payload_digest": object})
     if first is not None:
         raise ValueError(f"a segment is missing at the end of page {first.page_id}")
