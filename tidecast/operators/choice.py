@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.operators import baselines
-from tidecast.spec import BASELINE_MODELS, FoldSpec
+from tidecast.spec import BASELINE_MODELS, FoldSpec, SeriesSpec
 
 TIE_DECIMALS = 6
 
@@ -40,3 +40,26 @@ def forecast_chosen(rows: DataFrame, choices: DataFrame, last_date, horizon: int
     return steps.join(choices, ["id", "model"]).select(
         "id", F.date_add(day, F.col("step")).alias("date"), F.col("step").cast("int").alias("step"),
         "model", "score", "pred")
+
+
+def error_ranges(rows: DataFrame, choices: DataFrame, folds: FoldSpec = FoldSpec(),
+                 low: float = 0.1, high: float = 0.9) -> DataFrame:
+    """``id, low_error, high_error, coverage`` of each series' chosen model in its backtest.
+
+    An error is actual sales minus forecast. The two bounds are quantiles of all errors.
+    ``coverage`` is the share of the latest fold's errors that lie between the same quantiles of
+    the earlier folds' errors, which shows how far such a range can be trusted.
+    """
+    spec = SeriesSpec()
+    steps = baselines.fold_steps(baselines.fold_tails(
+        baselines.rank_series(rows, spec), spec, folds), spec).join(choices, ["id", "model"])
+    errors = steps.select("id", "fold", (F.col("actual") - F.col("pred")).alias("error"))
+    earlier = F.when(F.col("fold") < folds.n_splits, F.col("error"))
+    found = errors.groupBy("id").agg(
+        F.percentile("error", low).alias("low_error"), F.percentile("error", high).alias("high_error"),
+        F.percentile(earlier, low).alias("low"), F.percentile(earlier, high).alias("high"),
+        F.collect_list(F.when(F.col("fold") == folds.n_splits, F.col("error"))).alias("latest"))
+    slack = 10.0 ** -TIE_DECIMALS
+    inside = F.size(F.filter("latest", lambda e: e.between(F.col("low") - slack, F.col("high") + slack)))
+    return found.select("id", "low_error", "high_error", F.when(
+        F.col("low").isNotNull(), inside / F.size("latest")).alias("coverage"))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.functions import calendar as C
@@ -79,3 +78,30 @@ def attach_weekly_prices(panel: DataFrame, prices: DataFrame) -> DataFrame:
     w = Wf.series_window(["id"], "date")
     return priced.select("id", "date", "wm_yr_wk", "sales", "sell_price",
                          Wf.diff("sell_price", 7, w).alias("price_diff_7"))
+
+
+def price_periods(priced: DataFrame) -> DataFrame:
+    """Each stretch of an unchanged shelf price per series, and what it sold.
+
+    ``priced`` has ``id, date, sales, sell_price``; rows without a price are left out and end no
+    period. ``price_change`` and ``sales_change`` compare the price and the mean daily sales with
+    the period before, as shares; null if there is none, or if either value is missing or the
+    earlier one 0. Series are shuffled once; periods are summed up where their rows lie.
+    """
+    by_date = Window.partitionBy("id").orderBy("date")
+    rows = priced.where(F.col("sell_price").isNotNull())
+    same = F.lag("sell_price").over(by_date) == F.col("sell_price")
+    marked = rows.select("id", "date", "sales", "sell_price",
+                         F.when(same, 0).otherwise(1).alias("new"))
+    periods = marked.withColumn("period", F.sum("new").over(by_date).cast("int")).groupBy(
+        "id", "period").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.min("sell_price").alias("sell_price"), F.count(F.lit(1)).alias("days"),
+        F.coalesce(F.sum("sales"), F.lit(0)).alias("units"), F.avg("sales").alias("mean_sales"))
+    by_period = Window.partitionBy("id").orderBy("period")
+
+    def change(name: str) -> Column:
+        return (F.try_divide(F.col(name), F.lag(name).over(by_period)) - 1.0)
+
+    return periods.select("*", change("sell_price").alias("price_change"),
+                          change("mean_sales").alias("sales_change"))

@@ -60,6 +60,25 @@ def forecast_from_choices(spark: SparkSession, curated: str, choices: str) -> Da
                                   _last_date(panel), HORIZON)
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str, curated: str | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """The batch forecast with a range that about 80 % of days should fall into.
+
+    The range comes from the chosen model's errors in its backtest; ``coverage`` is how much of
+    the latest fold the range of the earlier ones would have held. Also written as a report.
+    """
+    curated = curated or publish_panel(spark, data_dir)
+    out = out_dir or output_dir(spark, "forecast_intervals")
+    forecast = batch_forecast(spark, data_dir, curated, out)
+    choices = spark.read.parquet(os.path.join(out, "choices")).select("id", "model")
+    ranges = choice.error_ranges(load_curated(spark, curated).where("sales is not null"), choices)
+    result = forecast.join(ranges, "id", "left").select(
+        "id", "date", "model", "pred", F.round(F.col("pred") + F.col("low_error"), 6).alias("low"),
+        F.round(F.col("pred") + F.col("high_error"), 6).alias("high"), "coverage")
+    writers.write_ranking(result, os.path.join(out, "ranges"), ["id", "date"])
+    return result
+
+
 def smoothing_forecast(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Each series' last 28 days by exponential smoothing; errors per series as a report."""
     rows = load_panel(spark, data_dir).where("date is not null").select("id", "date", "sales")
@@ -152,6 +171,27 @@ SELECT s.id, CAST((SELECT max(date) FROM dated) + s.step AS DATE) AS date, s.ste
 FROM steps s LEFT JOIN best b ON b.id = s.id
 """
 
+FORECAST_INTERVALS_SQL = BATCH_FORECAST_SQL.rsplit("SELECT s.id", 1)[0].rstrip() + """,
+batch AS (SELECT s.id""" + BATCH_FORECAST_SQL.rsplit("SELECT s.id", 1)[1].rstrip() + """),
+gaps AS (
+  SELECT t.id, t.fold, t.actual - t.pred AS error
+  FROM tested t JOIN best b ON b.id = t.id AND b.model = t.model
+),
+ranges AS (
+  SELECT id, quantile_cont(error, 0.1) AS low, quantile_cont(error, 0.9) AS high,
+         quantile_cont(error, 0.1) FILTER (WHERE fold < 4) AS old_low,
+         quantile_cont(error, 0.9) FILTER (WHERE fold < 4) AS old_high
+  FROM gaps GROUP BY id
+),
+held AS (
+  SELECT id, avg(CAST(error BETWEEN old_low - 1e-6 AND old_high + 1e-6 AS INTEGER)) AS coverage
+  FROM gaps JOIN ranges USING (id) WHERE fold = 4 GROUP BY id
+)
+SELECT b.id, b.date, b.model, b.pred, round(b.pred + r.low, 6) AS low,
+       round(b.pred + r.high, 6) AS high, h.coverage
+FROM batch b LEFT JOIN ranges r ON r.id = b.id LEFT JOIN held h ON h.id = b.id
+"""
+
 SCORE_HIERARCHY_SQL = price_sql.ATTACH_WEEKLY_PRICES_SQL.rsplit("SELECT id, date", 1)[0].rstrip() + """,
 filled AS (
   SELECT d.* EXCLUDE (sales), CAST(coalesce(d.sales, 0) AS DOUBLE) AS sales,

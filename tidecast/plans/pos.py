@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions import calendar as C
@@ -134,6 +134,29 @@ def approx_distinct_items(spark: SparkSession, data_dir: str, rsd: float = 0.01)
                  F.count(F.lit(1)).alias("lines")))
 
 
+def screen_bulk_lines(spark: SparkSession, data_dir: str, factor: int = 50,
+                      out_dir: str | None = None) -> DataFrame:
+    """Daily totals with and without lines of implausibly large quantity.
+
+    A line is held back if its size is more than ``factor`` times its item's usual size. The
+    kept lines are written below ``out_dir`` as the table ``kept``, the others, with their usual
+    size, as ``held`` for review.
+    """
+    out = out_dir or output_dir(spark, "screen_bulk_lines")
+    sized = pos_feed.with_usual_size(load_lines(spark, data_dir))
+    lines = cut_lineage(sized.withColumn("held", F.abs("sales") > factor * F.col("usual_size")))
+    lines.where("not held").drop("held", "usual_size").write.parquet(os.path.join(out, "kept"))
+    lines.where("held").drop("held").write.parquet(os.path.join(out, "held"))
+
+    def units(counted) -> Column:
+        return F.coalesce(F.sum(F.when(counted, F.col("sales"))), F.lit(0))
+
+    return lines.groupBy("date").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("units"),
+        F.count_if("held").alias("held_lines"), units(F.col("held")).alias("held_units"),
+        units(~F.col("held")).alias("clean_units"))
+
+
 # --- DuckDB statements of what the point-of-sale jobs return --------------------------
 
 # Valid lines: trimmed date text that is a real YYYY-MM-DD date, quantity present,
@@ -284,3 +307,17 @@ def backtest_csv(spark: SparkSession, settings, report_dir: str | None = None) -
     writers.write_report(baselines.summarize_backtest(res), os.path.join(out, "summary"),
                          ["RMSE", "model"])
     return table.orderBy("fold_end", "model")
+
+SCREEN_BULK_LINES_SQL = "WITH " + VALID_LINES_CTE + """,
+usual AS (
+  SELECT item_id, greatest(1, quantile_disc(abs(sales), 0.5)) AS size FROM lines GROUP BY item_id
+),
+screened AS (
+  SELECT l.date, l.sales, abs(l.sales) > 50 * u.size AS held FROM lines l JOIN usual u USING (item_id)
+)
+SELECT date, count(*) AS lines, CAST(sum(sales) AS BIGINT) AS units,
+       count(*) FILTER (WHERE held) AS held_lines,
+       CAST(coalesce(sum(sales) FILTER (WHERE held), 0) AS BIGINT) AS held_units,
+       CAST(coalesce(sum(sales) FILTER (WHERE NOT held), 0) AS BIGINT) AS clean_units
+FROM screened GROUP BY date
+"""

@@ -110,6 +110,11 @@ def attach_weekly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.attach_weekly_prices(panel, read_table(spark, data_dir, "sell_prices"))
 
 
+def price_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period of constant shelf price per series with its sales and the changes to it."""
+    return prices.price_periods(attach_weekly_prices(spark, data_dir))
+
+
 # --- DuckDB statements of what the price jobs return ----------------------------------
 
 PARSED_EXPORT_CTE = r"""
@@ -181,3 +186,23 @@ SELECT id, date, wm_yr_wk, sales, sell_price,
        sell_price - lag(sell_price, 7) OVER (PARTITION BY id ORDER BY date) AS price_diff_7
 FROM priced
 """
+
+PRICE_CHANGE_EFFECTS_SQL = ATTACH_WEEKLY_PRICES_SQL.rsplit("SELECT id, date", 1)[0].rstrip() + """,
+marked AS (
+  SELECT id, date, sales, sell_price,
+         sell_price IS DISTINCT FROM lag(sell_price) OVER (PARTITION BY id ORDER BY date) AS new
+  FROM priced WHERE sell_price IS NOT NULL
+),
+numbered AS (
+  SELECT *, sum(CAST(new AS INTEGER)) OVER (PARTITION BY id ORDER BY date) AS period FROM marked
+),
+periods AS (
+  SELECT id, CAST(period AS INTEGER) AS period, min(date) AS first_date, max(date) AS last_date,
+         min(sell_price) AS sell_price, count(*) AS days,
+         CAST(coalesce(sum(sales), 0) AS BIGINT) AS units, avg(sales) AS mean_sales
+  FROM numbered GROUP BY id, period
+)
+SELECT *, sell_price / nullif(lag(sell_price) OVER w, 0) - 1 AS price_change,
+       mean_sales / nullif(lag(mean_sales) OVER w, 0) - 1 AS sales_change
+FROM periods WINDOW w AS (PARTITION BY id ORDER BY period)
+"""

@@ -98,3 +98,15 @@ def valid_lines(raw: DataFrame) -> DataFrame:
 def daily_units(lines: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Sum of ``sales`` per sale date (and optional keys) over valid lines."""
     return lines.groupBy(*keys, "date").agg(F.sum("sales").alias("sales"))
+
+
+def with_usual_size(lines: DataFrame) -> DataFrame:
+    """Valid lines plus ``usual_size``, the median size of their item's lines.
+
+    A size is the quantity without its sign; of two middle ones the smaller counts, and at
+    least 1. Sizes are counted before they are shuffled, so a busy item is no larger a group
+    than it has different sizes. One row per item comes back.
+    """
+    usual = lines.groupBy("item_id").agg(F.greatest(F.lit(1), F.expr(
+        "percentile_disc(0.5) WITHIN GROUP (ORDER BY abs(sales))").cast("bigint")).alias("usual_size"))
+    return lines.join(usual, "item_id")
