@@ -116,10 +116,10 @@ def test_links_are_all_overlaps():
 def test_pieces_are_those_of_the_library(texts):
     from sentencepiece import SentencePieceProcessor
     model, ours = SentencePieceProcessor(model_file=FILE_B), PieceTokenizer(FILE_B)
-    ours.learn(texts[:200])
-    for text in filter(None, texts):
+    texts = list(filter(None, texts))
+    for text, ids in zip(texts, ours.encode(texts)):
         # A text with the mark that pieces use for spaces is spelled differently by them.
-        assert ours.encode(text).tolist() == ([] if "▁" in text else model.encode(text))
+        assert ids.tolist() == ([] if "▁" in text else model.encode(text))
 
 
 def plain_alignment(texts: list[str | None]) -> list[tuple]:

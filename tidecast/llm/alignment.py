@@ -18,6 +18,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +34,7 @@ from tidecast.session import cut_lineage
 BLOCK_PAIRS = 1 << 19        # distinct pairs after which a block of documents is closed
 ROW_PAIRS = 1 << 16          # of which so many are written as one row
 _SPACE = "▁"            # how pieces spell a space
-_WORD = " *[^ ]+| +"
+_WORD = re.compile(" *[^ ]+| +")
 ID_BITS = 20                 # of each id in a pair's code
 _DOC = ("block bigint, id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, "
         "groups_sha256 string, groups string, pairs binary, times binary")
@@ -46,6 +47,9 @@ def _names(schema: str) -> list[str]:
     return [column.split()[0] for column in schema.split(", ")]
 
 
+_NONE = np.empty(0, np.uint32)
+
+
 class PieceTokenizer:
     """Ids and bytes of a SentencePiece model's tokens, encoding each distinct word once.
 
@@ -64,21 +68,18 @@ class PieceTokenizer:
         self._space = self._model.piece_to_id(_SPACE)
         self._words = Memory(lambda word: self._checked(word, self._model.encode(word[1:])))
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of the text with a space before it; none if the pieces spell another text."""
-        text = " " + text
-        words = re.findall(_WORD, text) if self._by_word else [text]
-        ids = np.frombuffer(b"".join(map(self._words.__getitem__, words)), "<u4")
-        whole = self.sizes[ids].sum() == len(text.encode())
-        return ids if whole else np.empty(0, np.uint32)
-
-    def learn(self, texts: list[str | None]) -> None:
-        """Encode all new words of some texts at once, which costs less than one by one."""
-        if self._by_word:
-            words = list(self._words.unknown(re.findall(_WORD, " ".join(filter(None, texts)))))
-            found = self._model.encode([word[1:] for word in words], num_threads=1)
-            for word, ids in zip(words, found):
-                self._words.keep(word, self._checked(word, ids))
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text with a space before it; none if the pieces spell another text."""
+        texts = [" " + text for text in texts]
+        split = [_WORD.findall(text) if self._by_word else [text] for text in texts]
+        # All new words are encoded at once, which costs less than one by one.
+        new = self._words.unknown(chain.from_iterable(split))
+        for word, ids in zip(new, self._model.encode([w[1:] for w in new], num_threads=1)):
+            self._words.keep(word, self._checked(word, ids))
+        found = [np.frombuffer(b"".join(map(self._words.__getitem__, words)), "<u4")
+                 for words in split]
+        return [ids if self.sizes[ids].sum() == len(text.encode()) else ids[:0]
+                for text, ids in zip(texts, found)]
 
     def _checked(self, text: str, ids: list[int]) -> bytes:
         """``ids`` as bytes, or nothing if their pieces do not spell the text."""
@@ -172,13 +173,11 @@ class Aligner:
         self._from_b = len(self._written)
         self._written += [f"{i}{mark}" for i in range(len(b.tokens)) for mark in ",;"]
 
-    def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    def tokens(self, text: str, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids by both tokenizers, none if the pieces differ from the text."""
-        none = np.empty(0, np.uint32)
-        if not text:
-            return none, none
-        ids = self._b.encode(text)
-        return (np.frombuffer(self._a.encode(" " + text), "<u4"), ids) if len(ids) else (none, none)
+        if not len(pieces):
+            return _NONE, _NONE
+        return np.frombuffer(self._a.encode(" " + text), "<u4"), pieces
 
     def side(self, parts: list[np.ndarray], sizes: np.ndarray) -> _Side:
         ids = np.concatenate(parts).astype(np.int64)
@@ -186,8 +185,8 @@ class Aligner:
 
     def __call__(self, texts: list[str | None]) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
         """A row per text, and of all links the text's number and the pair of ids as one code."""
-        self._b.learn(texts)
-        pairs = [self.tokens(text) for text in texts]
+        pieces = iter(self._b.encode([text for text in texts if text]))
+        pairs = [self.tokens(text, next(pieces)) if text else (_NONE, _NONE) for text in texts]
         n_a, n_b = (np.array([len(p[k]) for p in pairs], np.int64) for k in (0, 1))
         n_groups, n_links, groups = np.zeros_like(n_a), np.zeros_like(n_a), [""] * len(texts)
         owners, codes = [np.empty(0, np.int64)], [np.empty(0, np.int64)]

@@ -12,9 +12,9 @@ from __future__ import annotations
 import json
 import unicodedata
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import filterfalse, pairwise
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,7 @@ from tidecast.llm.words import chunks
 # How byte-level tokenizers of this family split a text before merging.
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 SEGMENT_CHARS = 1_000_000
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 300_000
 LONGEST_REMEMBERED = 64
 # A single space between two other characters always begins a word.
 _WORD_START = regex.compile(r"(?<=\S) (?=\S)")
@@ -58,8 +58,10 @@ class Memory(dict):
                 self.clear()
             self[text] = value
 
-    def unknown(self, texts: list[str]) -> set[str]:
-        return {text for text in texts if text not in self and text not in self._older}
+    def unknown(self, texts: Iterable[str]) -> list[str]:
+        """The distinct texts that are not known."""
+        new = filterfalse(self.__contains__, set(texts))
+        return list(filterfalse(self._older.__contains__, new))
 
 
 class BytePairTokenizer:
@@ -78,7 +80,8 @@ class BytePairTokenizer:
                 or not splitter["use_regex"] or spec["model"]["type"] != "BPE"
                 or any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in added)):
             raise ValueError(f"{path} is no plain byte-level BPE tokenizer")
-        self._tokenizer = Tokenizer.from_file(path)     # merges the bytes of a fragment
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokens_of = self._tokenizer.model.tokenize     # merges the bytes of a fragment
         self._letters = byte_letters()
         back = {letter: byte for byte, letter in self._letters.items()}
         vocab = spec["model"]["vocab"]
@@ -129,12 +132,13 @@ class BytePairTokenizer:
 
     def _encode_word(self, word: str) -> bytes:
         data = word.encode()
-        whole = self._joined.issuperset(pairwise(data))
-        return b"".join(map(self._merge, [data] if whole else self.fragments(data)))
+        if self._joined.issuperset(pairwise(data)):
+            return self._merge(data)
+        return b"".join(map(self._merge, self.fragments(data)))
 
     def _merge(self, fragment: bytes) -> bytes:
         letters = fragment.decode("latin-1").translate(self._letters)
-        return array("I", [t.id for t in self._tokenizer.model.tokenize(letters)]).tobytes()
+        return array("I", [token.id for token in self._tokens_of(letters)]).tobytes()
 
 
 def byte_letters() -> dict[int, str]:
