@@ -6,6 +6,7 @@ import datetime as dt
 
 from tidecast.operators import runs
 from tidecast.sources.shipments import shipments_panel
+from tidecast.streaming.pos_stream import uncounted
 
 RUN = ("run_id string, experiment_id string, run_name string, series_id string, status string, "
        "start_time timestamp, end_time timestamp, params array<struct<key string, value string>>, "
@@ -44,3 +45,18 @@ def test_shipments_count_every_dated_line(spark):
              shipments_panel(lines, parts, suppliers, nations).collect()}
     assert found == {("_2", 1): 5, ("_2", 2): 0, ("_2", 3): 7,
                      ("tin_2", 1): 0, ("tin_2", 2): 0, ("tin_2", 3): 0}
+
+
+def test_only_days_of_the_batch_are_read_from_the_ledger(spark, scratch_dir):
+    day = [dt.date(2024, 1, i) for i in range(1, 4)]
+    ledger = scratch_dir + "/ledger"
+    spark.createDataFrame([(1, day[0], 0), (2, day[1], 0), (3, day[2], 1)],
+                          "line_id int, recorded date, batch int").write.partitionBy(
+        "recorded", "batch").parquet(ledger)
+    batch = spark.createDataFrame([(2, day[1]), (4, day[1]), (3, day[2])], "line_id int, recorded date")
+    new = uncounted(batch, ledger, 1)
+    assert {r["line_id"] for r in new.collect()} == {3, 4}     # batch 1 is being replayed
+    scans = [line for line in new._jdf.queryExecution().toString().splitlines()
+             if "PartitionFilters: [" in line]
+    assert scans and all("recorded" in line.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+                         and "2024-01-02" in line for line in scans)

@@ -56,6 +56,18 @@ def _replace(rows: DataFrame, path: str, parts: list[str]) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
 
+def uncounted(lines: DataFrame, ledger: str, batch_id: int) -> DataFrame:
+    """The lines of a batch that no earlier batch has counted.
+
+    Of the ledger only the days on which the batch's lines were recorded are read: they are
+    listed first, so that they become a filter on its partitions.
+    """
+    days = [row["recorded"] for row in lines.select("recorded").distinct().collect()]
+    counted = lines.sparkSession.read.parquet(ledger).where(
+        F.col("recorded").isin(days) & (F.col("batch") < batch_id))
+    return lines.join(counted, ["recorded", "line_id"], "left_anti")
+
+
 def _upsert(table: str, state: str, keys: list[str], columns: list[str]):
     """``foreachBatch`` function that adds a batch's new lines to the totals by ``keys``."""
     ledger, changes = os.path.join(state, "ledger"), os.path.join(state, "changes")
@@ -66,8 +78,7 @@ def _upsert(table: str, state: str, keys: list[str], columns: list[str]):
         lines = batch.dropDuplicates(["line_id"]).withColumns({
             "recorded": F.to_date("last_recorded_at"), "batch": F.lit(batch_id)})
         if table_exists(spark, ledger):
-            counted = spark.read.parquet(ledger).where(F.col("batch") < batch_id)
-            lines = lines.join(counted, ["recorded", "line_id"], "left_anti")
+            lines = uncounted(lines, ledger, batch_id)
         lines, path = materialize(lines)
         if not lines.isEmpty():
             _replace(lines.select("line_id", "recorded", "batch"), ledger, ["recorded", "batch"])
