@@ -16,9 +16,11 @@ from tidecast.llm.byte_pairs import (
     SEGMENT_CHARS,
     BytePairTokenizer,
     byte_letters,
+    decode,
     decoded,
     encode_documents,
     segments,
+    token_bytes,
 )
 
 FILE_A = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -63,10 +65,10 @@ def test_ids_and_text_are_those_of_the_library(docs, texts):
 
 
 def test_any_ids_decode_like_the_library():
-    ours, tokenizer, draw = BytePairTokenizer(FILE_A), library(), random.Random(6)
+    tokens, tokenizer, draw = token_bytes(FILE_A), library(), random.Random(6)
     for _ in range(500):
         ids = [draw.randrange(50_257) for _ in range(8)]
-        assert (ours.decode(np.array(ids, "<u4").tobytes())
+        assert (decode(np.array(ids, "<u4").tobytes(), tokens)
                 == tokenizer.decode(ids, skip_special_tokens=False))
 
 

@@ -31,6 +31,7 @@ from tidecast.llm.byte_pairs import BytePairTokenizer, Memory, shared_tokenizer
 from tidecast.llm.words import chunks
 from tidecast.session import cut_lineage
 
+REMEMBERED_WORDS = 300_000   # by each tokenizer
 BLOCK_PAIRS = 1 << 19        # distinct pairs after which a block of documents is closed
 ROW_PAIRS = 1 << 16          # of which so many are written as one row
 _SPACE = "▁"            # how pieces spell a space
@@ -66,7 +67,8 @@ class PieceTokenizer:
         self.sizes = np.array([len(token) for token in self.tokens], np.int64)
         self._by_word = not any(_SPACE in piece.lstrip(_SPACE) for piece in pieces)
         self._space = self._model.piece_to_id(_SPACE)
-        self._words = Memory(lambda word: self._checked(word, self._model.encode(word[1:])))
+        self._words = Memory(lambda word: self._checked(word, self._model.encode(word[1:])),
+                             REMEMBERED_WORDS)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text with a space before it; none if the pieces spell another text."""
@@ -224,7 +226,7 @@ class Aligner:
 
 @lru_cache(maxsize=1)
 def _aligner(file_a: str, file_b: str) -> Aligner:
-    return Aligner(shared_tokenizer(file_a, special=False), PieceTokenizer(file_b))
+    return Aligner(shared_tokenizer(file_a, False, REMEMBERED_WORDS), PieceTokenizer(file_b))
 
 
 class _Block:

@@ -27,7 +27,7 @@ from tidecast.llm.words import chunks
 # How byte-level tokenizers of this family split a text before merging.
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 SEGMENT_CHARS = 1_000_000
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
 LONGEST_REMEMBERED = 64
 # A single space between two other characters always begins a word.
 _WORD_START = regex.compile(r"(?<=\S) (?=\S)")
@@ -39,8 +39,9 @@ class Memory(dict):
     A full memory starts anew, but texts still in use are taken over from before.
     """
 
-    def __init__(self, compute: Callable[[str], bytes]):
+    def __init__(self, compute: Callable[[str], bytes], limit: int = REMEMBERED_WORDS):
         super().__init__()
+        self._limit = limit
         self._compute = compute
         self._older: dict[str, bytes] = {}
 
@@ -53,7 +54,7 @@ class Memory(dict):
 
     def keep(self, text: str, value: bytes) -> None:
         if len(text) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_WORDS:
+            if len(self) >= self._limit:
                 self._older = dict(self)
                 self.clear()
             self[text] = value
@@ -71,7 +72,7 @@ class BytePairTokenizer:
     ordinary text.
     """
 
-    def __init__(self, path: str, special: bool = True):
+    def __init__(self, path: str, special: bool = True, remembered: int = REMEMBERED_WORDS):
         from tokenizers import Tokenizer
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
@@ -83,19 +84,14 @@ class BytePairTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokens_of = self._tokenizer.model.tokenize     # merges the bytes of a fragment
         self._letters = byte_letters()
-        back = {letter: byte for byte, letter in self._letters.items()}
-        vocab = spec["model"]["vocab"]
-        size = max([*vocab.values(), *(t["id"] for t in added)]) + 1
-        self.tokens = [b""] * size
-        for token, number in vocab.items():
-            self.tokens[number] = bytes(back[letter] for letter in token)
-        self._joined = {pair for token in self.tokens for pair in pairwise(token)}
-        for token in added:
-            self.tokens[token["id"]] = token["content"].encode()
+        self.tokens = token_bytes(path)
+        special_ids = {token["id"] for token in added}
+        self._joined = {pair for number, token in enumerate(self.tokens)
+                        if number not in special_ids for pair in pairwise(token)}
         self._added = {t["content"]: array("I", [t["id"]]).tobytes() for t in added if special}
         names = sorted(self._added, key=len, reverse=True)
         self._special = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
-        self._words = Memory(self._encode_word)
+        self._words = Memory(self._encode_word, remembered)
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as little-endian 32-bit numbers."""
@@ -109,12 +105,6 @@ class BytePairTokenizer:
                         for segment in segments(part)]
         return b"".join(out)
 
-    def decode(self, ids: bytes) -> str:
-        """The text of token ids; bytes that are no UTF-8 become replacement characters."""
-        numbers = np.frombuffer(ids, "<u4")
-        numbers = numbers[numbers < len(self.tokens)]
-        return b"".join(map(self.tokens.__getitem__, numbers.tolist())).decode("utf-8", "replace")
-
     def _split(self, text: str) -> list[str]:
         if text.isascii() or unsettled_letters().isdisjoint(text):
             return WORD.findall(text)
@@ -141,6 +131,28 @@ class BytePairTokenizer:
         return array("I", [token.id for token in self._tokens_of(letters)]).tobytes()
 
 
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> list[bytes]:
+    """The bytes of every token of a byte-level vocabulary file, by id."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    back = {letter: byte for byte, letter in byte_letters().items()}
+    vocab, added = spec["model"]["vocab"], spec["added_tokens"]
+    tokens = [b""] * (max([*vocab.values(), *(t["id"] for t in added)]) + 1)
+    for token, number in vocab.items():
+        tokens[number] = bytes(back[letter] for letter in token)
+    for token in added:
+        tokens[token["id"]] = token["content"].encode()
+    return tokens
+
+
+def decode(ids: bytes, tokens: list[bytes]) -> str:
+    """The text of token ids; bytes that are no UTF-8 become replacement characters."""
+    numbers = np.frombuffer(ids, "<u4")
+    numbers = numbers[numbers < len(tokens)]
+    return b"".join(map(tokens.__getitem__, numbers.tolist())).decode("utf-8", "replace")
+
+
 def byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in vocabulary files.
 
@@ -177,11 +189,12 @@ def segments(text: str) -> Iterator[str]:
 
 
 @lru_cache(maxsize=2)
-def shared_tokenizer(path: str, special: bool = True) -> BytePairTokenizer:
+def shared_tokenizer(path: str, special: bool = True,
+                     remembered: int = REMEMBERED_WORDS) -> BytePairTokenizer:
     """One tokenizer per worker process, so that later tasks know the words of earlier ones."""
     import os
     os.environ["TOKENIZERS_PARALLELISM"] = "false"      # Spark runs a task per core
-    return BytePairTokenizer(path, special)
+    return BytePairTokenizer(path, special, remembered)
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
@@ -207,9 +220,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
 def decoded(ids: Column, tokenizer_file: str) -> Column:
     """Column with the text of token ids; null stays null."""
     @F.pandas_udf("string")
-    def decode(batch: pd.Series) -> pd.Series:
-        tokenizer = shared_tokenizer(tokenizer_file)
-        return pd.Series([None if one is None else tokenizer.decode(one) for one in batch],
+    def texts(batch: pd.Series) -> pd.Series:
+        tokens = token_bytes(tokenizer_file)
+        return pd.Series([None if one is None else decode(one, tokens) for one in batch],
                          dtype=object)
 
-    return decode(ids)
+    return texts(ids)
