@@ -7,7 +7,7 @@ import os
 import random
 import re
 import zlib
-from itertools import combinations
+from itertools import combinations, pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -28,11 +28,14 @@ from tidecast.llm.near_duplicates import near_duplicate_groups
 from tidecast.llm.packing import WordTokenizer, pack_documents
 from tidecast.llm.repeated_passages import remove_repeated_passages
 from tidecast.llm.secrets import (
+    TOKEN,
+    RandomField,
+    Tagger,
+    features,
     find_secrets,
+    is_code_like,
     mask_secrets,
     pattern_spans,
-    stretches,
-    tagged_spans,
     train_tagger,
 )
 from tidecast.llm.sharding import assign_shards, jump_hash
@@ -290,19 +293,52 @@ def test_tagger_finds_secrets_without_a_telling_name(spark, docs):
     assert find_secrets(docs, None).where("size(spans) > 0").count() == 0
 
 
-def test_stretches_hold_secrets_of_letters_and_whole_words():
-    # All credentials here are made up for the test.
-    filler = "plain words go on and on " * 4
-    for line, secret in (("db_pass: correctHorseBattery", "correctHorseBattery"),
-                         ("db_pass = correcthorse", "correcthorse"), ("use pa$$phrase now", "pa$$phrase"),
-                         ("pass='correcthorse'", "correcthorse"), ("my CorrectHorse is", "CorrectHorse")):
-        found = [t[0] for part in stretches(f"{filler}{line} {filler}") for t in part]
-        assert secret in found, line
-    assert not list(stretches(filler + "It's well-known, e.g. here. " + filler))
-    for gap in range(60):
-        text = f"horsebatterystaple {'x ' * gap}7 {'x ' * gap}horsebatterystaple"
-        found = {t[0] for part in stretches(text) for t in part}
-        assert found <= {"horsebatterystaple", "x", "7"}
+def test_best_path_equals_all_paths():
+    draw = np.random.default_rng(5)
+    for _ in range(60):
+        field = RandomField()
+        field.steps += draw.normal(0, 2, (3, 3))
+        scores = draw.normal(0, 3, (6, 3)) + [draw.integers(0, 8), 0, 0]
+
+        def worth(tags):
+            path = [0, *tags, 0]
+            return sum(field.steps[a, b] for a, b in pairwise(path)) + sum(
+                scores[i, t] for i, t in enumerate(tags))
+
+        assert tuple(field.decode(scores)) == max(product(range(3), repeat=6), key=worth)
+
+
+def test_batches_score_tokens_like_their_features(monkeypatch):
+    # Made-up credentials.
+    asked = ["key = Zx81kQ02 and more", "", "a {b} = c; d = 7f;", "é ^ is plain " * 5]
+    parts = [[None, None, *TOKEN.findall(t), None] for t in asked]
+    field = RandomField(frozenset(["and", "is"]))
+    draw = np.random.default_rng(3)
+    rows = [features(p, is_code_like(t), field.common) for p, t in zip(parts, asked)]
+    field.weights = {f: draw.normal(size=3) for part in rows for row in part for f in row}
+    monkeypatch.setattr("tidecast.llm.secrets.PIECE_CHARS", 4)
+    tagger, seen = Tagger(field), []
+    monkeypatch.setattr(field, "decode", lambda scores: seen.append(scores) or np.zeros(len(scores)))
+    tagger.find(asked)
+    wanted = np.array([field.score(row) for part in rows for row in part])
+    assert np.allclose(seen[0][seen[0][:, 0] < 1e5], wanted)
+
+
+def test_tagger_finds_secrets_in_plain_prose(spark):
+    # Made-up credentials in made-up sentences.
+    draw = random.Random(13)
+    words = ("river stone paper green table lemon window garden silver doctor market simple orange "
+             "bridge forest winter summer yellow wrong missing").split()
+    made = [" ".join([*draw.choices(words, k=30), *extra, *draw.choices(words, k=30)])
+            for k in range(300)
+            for extra in [[f'token = "{draw.getrandbits(80):020x}"'] if k % 3 else ["in", str(k)]]]
+    tagger = Tagger(train_tagger(spark.createDataFrame([(t,) for t in made], "text string")))
+    asked = {"green table the password is horsebattery in the garden": ["horsebattery"],
+             "green table the password is wrong in the garden": [],
+             "green table the lemon is horsebattery in the garden": [],
+             " ".join(words * 50): []}
+    found = [[text[a:b] for _, a, b in spans] for text, spans in zip(asked, tagger.find(list(asked)))]
+    assert found == list(asked.values())
 
 
 def test_tagger_masks_secrets_of_letters(spark):
@@ -313,7 +349,7 @@ def test_tagger_masks_secrets_of_letters(spark):
             for k in range(80)] + [f"note: the {w} text goes on and on" for w in texts(80, 9)]
     field = train_tagger(spark.createDataFrame([(t,) for t in made], "text string"))
     asked = "the text has db_pass: correctHorseBattery in it"
-    found = [asked[a:b] for _, a, b in tagged_spans(asked, field, [])]
+    found = [asked[a:b] for _, a, b in Tagger(field).find([asked])[0]]
     assert found == ["correctHorseBattery"]
 
 

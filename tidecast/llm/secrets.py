@@ -1,17 +1,21 @@
 """Secrets in text: fixed patterns, and a linear-chain conditional random field beside them.
 
 The patterns find assignments to telling names, access keys and long hexadecimal strings.
-The random field tags tokens as beginning, inside or outside of a secret by their shape,
-the words around them and how code-like the file is. It is trained on what the patterns
-find in a bounded sample, and so also finds secrets in like surroundings that fit no
-pattern. Decoding is by the Viterbi algorithm.
+The random field tags every token of a text as beginning, inside or outside of a secret, by
+its shape, whether it is a common word, the words around it and how code-like the text is.
+It is trained on what the patterns find in a bounded sample and on the same places retold
+in prose ("the password is ..."), and so also finds secrets that fit no pattern. Decoding is
+by the Viterbi algorithm.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.llm.expressions import in_share
+from tidecast.llm.words import chunks
+from tidecast.session import cut_lineage
 
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                     r"""([A-Za-z0-9+/_.=-]+)""", re.ASCII)
@@ -27,15 +33,15 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 NAMES = ("passw", "secret", "token", "apikey", "api_key")
 KINDS = ("assign", "access", "hex", "tagged")
 
-# Words that call for a look at their surroundings: with a digit, very long, assigned to a
-# name, in mixed case, or with punctuation inside.
-SUSPECT = re.compile(r"""(?<!\S)(?:[^\s\d]*+\d\S*|\S{24,}|\S*?(?:[=:]["'`]?\w|[a-z][A-Z]"""
-                     r"""|\w[^\w\s'’.,-]+\w)\S*)|[=:]["'`]*\s+\S+""")
 TOKEN = re.compile(r"""[^\s"'`=:,;|<>()\[\]{}]+|[=:]""")
 WORD_REST = re.compile(r"\S*")
-NEIGHBOURHOOD = 40           # characters around a suspect word that give its context
+PIECE_CHARS = 1_000_000      # of a text are split into tokens at a time
+REMEMBERED = 200_000         # distinct tokens whose weights a worker keeps
 TRAINING_DOCUMENTS = 20_000
-TRAINING_STRETCHES = 3_000
+TRAINING_WINDOWS = 1_000     # of each kind: with a secret, with digits, plain
+WINDOW_BEFORE, WINDOW_AFTER = 10, 14
+COMMON_WORDS = 50_000
+PROSE_NAMES = ("password", "passwd", "passphrase", "passcode", "secret", "token", "key")
 OUTSIDE, BEGIN, INSIDE = range(3)
 
 Span = tuple[str, int, int]
@@ -56,43 +62,39 @@ def in_order(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
-def stretches(text: str) -> Iterator[list[re.Match]]:
-    """Tokens of each stretch of text around suspect words, which holds whole words only."""
-    start = end = None
-    for match in SUSPECT.finditer(text):
-        if end is not None and match.start() - NEIGHBOURHOOD <= end:
-            end = match.end() + NEIGHBOURHOOD
-            continue
-        if end is not None:
-            yield _whole_words(text, start, end)
-        start, end = match.start() - NEIGHBOURHOOD, match.end() + NEIGHBOURHOOD
-    if end is not None:
-        yield _whole_words(text, start, end)
+def shape(token: str) -> tuple[str, int]:
+    """The kinds of characters in a token, and about how many it has."""
+    kinds = "".join(mark for mark, pattern in (
+        ("x", r"[g-z]"), ("a", r"[a-f]"), ("X", r"[A-Z]"), ("9", r"\d"), (".", r"[^\w]|_"))
+        if re.search(pattern, token))
+    return kinds, next((n for n in (4, 8, 12, 16, 20, 32, 48) if len(token) < n), 64)
 
 
-def _whole_words(text: str, start: int, end: int) -> list[re.Match]:
-    start, end = max(0, start), min(end, len(text))
-    while start and not text[start - 1].isspace():
-        start -= 1
-    return list(TOKEN.finditer(text, start, WORD_REST.match(text, end).end()))
+def context_word(token: str | None) -> str:
+    """What a token counts as beside others; None stands for the edge of a text."""
+    if token is None:
+        return "^"
+    plain = len(token) < 16 and token.replace("_", "").isalpha()
+    return token.lower() if plain or token in "=:" else "*"
 
 
-def shape(word: str) -> str:
-    """Coarse form of a word: the kinds of characters in it and about how many."""
-    kinds = "".join(mark for mark, pattern in (
-        ("x", r"[g-z]"), ("a", r"[a-f]"), ("X", r"[A-Z]"), ("9", r"\d"), (".", r"[^\w]|_"))
-        if re.search(pattern, word))
-    size = len(word)
-    return f"{kinds}{next((n for n in (4, 8, 12, 16, 20, 32, 48) if size < n), 64)}"
+def own_features(token: str, common: frozenset[str]) -> tuple[list[str], str]:
+    """Features of a token wherever it stands, and the one that holds in code-like texts."""
+    kinds, size = shape(token)
+    known = token.lower() in common
+    return ["bias", f"kinds={kinds}", f"shape={kinds}{size}", f"common={known}",
+            f"common={known},{kinds}"], f"code={kinds}{size}"
 
 
-def features(tokens: list[str], code_like: bool) -> list[list[str]]:
-    """Names of the features that hold at each token."""
-    words = [t.lower() if len(t) < 16 and t.isalpha() or t in "=:" else "*" for t in tokens]
-    padded = ["^", "^", *words, "$"]
-    return [["bias", f"shape={(form := shape(t))}", f"before={padded[i + 1]}",
-             f"before2={padded[i]},{padded[i + 1]}", f"after={padded[i + 3]}",
-             f"code={code_like},{form}"] for i, t in enumerate(tokens)]
+def features(tokens: list[str | None], code_like: bool, common: frozenset[str]) -> list[list[str]]:
+    """Features of all tokens but the first two and the last, which are context only."""
+    words = [context_word(t) for t in tokens]
+    rows = []
+    for i, token in enumerate(tokens[2:-1]):
+        own, in_code = own_features(token, common)
+        rows.append([*own, *[in_code] * code_like, f"before={words[i + 1]}",
+                     f"before2={words[i]},{words[i + 1]}", f"after={words[i + 3]}"])
+    return rows
 
 
 def is_code_like(text: str) -> bool:
@@ -101,18 +103,19 @@ def is_code_like(text: str) -> bool:
 
 
 class RandomField:
-    """A linear-chain conditional random field over the tags outside, begin and inside."""
+    """A linear-chain conditional random field over the tags outside, begin and inside.
 
-    def __init__(self):
+    The tokens before and after a chain count as outside.
+    """
+
+    def __init__(self, common: frozenset[str] = frozenset()):
+        self.common = common
         self.weights: dict[str, np.ndarray] = {}
         self.steps = np.zeros((3, 3))
         self.steps[OUTSIDE, INSIDE] = -1e4       # a secret has to begin
 
-    def _scores(self, rows: list[list[str]]) -> np.ndarray:
-        none = np.zeros(3)
-        out = np.array([sum((self.weights.get(f, none) for f in row), none) for row in rows])
-        out[0, INSIDE] -= 1e4
-        return out
+    def score(self, names: list[str]) -> np.ndarray:
+        return sum((self.weights[n] for n in names if n in self.weights), np.zeros(3))
 
     def fit(self, examples: list[tuple[list[list[str]], list[int]]], rounds: int = 6,
             rate: float = 0.2, decay: float = 1e-4) -> RandomField:
@@ -120,15 +123,13 @@ class RandomField:
         for step in range(rounds):
             pace = rate / (1 + step)
             for rows, tags in examples:
-                scores = self._scores(rows)
-                single, double = self._marginals(scores)
-                wanted = np.eye(3)[tags]
-                for row, change in zip(rows, pace * (wanted - single)):
+                single, double = self._marginals(np.array([self.score(row) for row in rows]))
+                for row, change in zip(rows, pace * (np.eye(3)[tags] - single)):
                     for name in row:
                         old = self.weights.get(name)
                         self.weights[name] = change if old is None else old * (1 - decay) + change
                 seen = np.zeros((3, 3))
-                for a, b in pairwise(tags):
+                for a, b in pairwise([OUTSIDE, *tags, OUTSIDE]):
                     seen[a, b] += 1
                 self.steps += pace * (seen - double)
         return self
@@ -137,8 +138,9 @@ class RandomField:
         """Tag and summed tag-pair probabilities, by the forward-backward algorithm."""
         size, moves = len(scores), np.exp(self.steps)
         local = np.exp(scores - scores.max(axis=1, keepdims=True))
-        ahead, back = np.empty((size, 3)), np.ones((size, 3))
-        ahead[0] = local[0] / local[0].sum()
+        ahead, back = np.empty((size, 3)), np.empty((size, 3))
+        ahead[0], back[-1] = moves[OUTSIDE] * local[0], moves[:, OUTSIDE]
+        ahead[0] /= ahead[0].sum()
         for i in range(1, size):
             ahead[i] = ahead[i - 1] @ moves * local[i]
             ahead[i] /= ahead[i].sum()
@@ -150,84 +152,245 @@ class RandomField:
             back[i] = moves @ coming
             back[i] /= back[i].sum()
         single = ahead * back
-        return single / single.sum(axis=1, keepdims=True), double
-
-    def tag(self, rows: list[list[str]]) -> list[int]:
-        """The likeliest tags (Viterbi)."""
-        scores = self._scores(rows)
-        best, came = scores[0], []
+        single /= single.sum(axis=1, keepdims=True)
+        double[OUTSIDE] += single[0]
+        double[:, OUTSIDE] += single[-1]
+        return single, double
+
+    def decode(self, scores: np.ndarray) -> np.ndarray:
+        """The likeliest tags of a chain (Viterbi)."""
+        sure = self._surely_outside(scores)
+        tags = np.full(len(scores), OUTSIDE)
+        unsure = np.flatnonzero(~sure)
+        for run in np.split(unsure, np.flatnonzero(np.diff(unsure) > 1) + 1):
+            if len(run):
+                tags[run] = self._best_path(scores[run[0]:run[-1] + 1])
+        return tags
+
+    def _surely_outside(self, scores: np.ndarray) -> np.ndarray:
+        """Tokens that are outside on the best path, whatever the tags around them.
+
+        Such a token gains more by being outside than the steps beside it can lose, the next
+        token beginning a secret where it was inside of one. The path falls apart there.
+        """
+        step, tags = self.steps, (OUTSIDE, BEGIN, INSIDE)
+        follows = np.append(scores[1:, BEGIN] - scores[1:, INSIDE], 0.0)
+        sure = np.ones(len(scores), bool)
+        for tag, origins in ((BEGIN, tags), (INSIDE, (BEGIN, INSIDE))):
+            entry = min(step[p, OUTSIDE] - step[p, tag] for p in origins)
+            leave = min(step[OUTSIDE, q] - step[tag, q] for q in (OUTSIDE, BEGIN))
+            begin = step[OUTSIDE, BEGIN] - step[tag, INSIDE] + min(
+                step[BEGIN, r] - step[INSIDE, r] for r in tags)
+            sure &= scores[:, OUTSIDE] - scores[:, tag] + entry + np.minimum(
+                leave, begin + follows) > 1e-9
+        return sure
+
+    def _best_path(self, scores: np.ndarray) -> list[int]:
+        best, came = self.steps[OUTSIDE] + scores[0], []
         for score in scores[1:]:
             paths = best[:, None] + self.steps
             came.append(paths.argmax(axis=0))
             best = paths.max(axis=0) + score
-        tags = [int(best.argmax())]
+        tags = [int((best + self.steps[:, OUTSIDE]).argmax())]
         for origin in reversed(came):
             tags.append(int(origin[tags[-1]]))
         return tags[::-1]
 
 
+class Tagger:
+    """Tags whole batches of texts by a random field, with the weights of each distinct token
+    summed up once."""
+
+    def __init__(self, field: RandomField):
+        self.field = field
+        pairs = {tuple(name[8:].split(",")): weight for name, weight in field.weights.items()
+                 if name.startswith("before2=")}
+        self.words = {w: i for i, w in enumerate(sorted({w for pair in pairs for w in pair}), 1)}
+        keys = np.array([self._pair(*(self.words[w] for w in pair)) for pair in pairs], np.int64)
+        order = keys.argsort()
+        self.pair_keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self.pair_weights = np.array(list(pairs.values())).reshape(-1, 3)[order]
+        self._forget()
+
+    def _pair(self, first, second):
+        return first * (len(self.words) + 1) + second
+
+    def _forget(self) -> None:
+        self.places: dict[str | None, int] = {}
+        self.table, self.ids = np.empty((0, 12)), np.empty(0, np.int64)
+
+    def _look_up(self, tokens: list[str | None]) -> np.ndarray:
+        """Rows of ``table`` for tokens, new ones added."""
+        new = [t for t in set(tokens) if t not in self.places]
+        if new:
+            rows, ids = np.zeros((len(new), 4, 3)), np.zeros(len(new), np.int64)
+            for k, token in enumerate(new):
+                word = context_word(token)
+                if token is None:
+                    rows[k, 0, OUTSIDE] = 1e6
+                else:
+                    own, in_code = own_features(token, self.field.common)
+                    rows[k, 0], rows[k, 1] = self.field.score(own), self.field.score([in_code])
+                rows[k, 2] = self.field.score([f"before={word}"])
+                rows[k, 3] = self.field.score([f"after={word}"])
+                ids[k] = self.words.get(word, 0)
+            self.places.update(zip(new, range(len(self.table), len(self.table) + len(new))))
+            self.table = np.vstack([self.table, rows.reshape(-1, 12)])
+            self.ids = np.append(self.ids, ids)
+        return np.fromiter(map(self.places.__getitem__, tokens), np.int64, len(tokens))
+
+    def scores(self, at: np.ndarray, code_like: np.ndarray) -> np.ndarray:
+        """Scores of the tags of each token but the first two and the last."""
+        table = self.table
+        out = table[at[2:-1], :3] + table[at[2:-1], 3:6] * code_like[2:-1, None]
+        out += table[at[1:-2], 6:9]
+        out += table[at[3:], 9:]
+        first, second = self.ids[at[:-3]], self.ids[at[1:-2]]
+        keys = self._pair(first, second)
+        place = np.searchsorted(self.pair_keys, keys)
+        seen = np.flatnonzero((self.pair_keys[place] == keys) & (first > 0) & (second > 0))
+        out[seen] += self.pair_weights[place[seen]]
+        return out
+
+    def find(self, texts: list[str]) -> list[list[Span]]:
+        """Secrets in each text. Every token is tagged; a text's edges count as outside."""
+        if len(self.places) > REMEMBERED:
+            self._forget()
+        parts, sizes = [self._look_up([None, None])], []
+        for text in texts:
+            before = len(parts)
+            parts += [self._look_up(piece) for piece in token_pieces(text)]
+            sizes.append(sum(map(len, parts[before:])) + 2)
+            parts.append(parts[0])
+        code_like = np.repeat([False, *map(is_code_like, texts)], [2, *sizes])
+        tags = self.field.decode(self.scores(np.concatenate(parts), code_like))
+        ends, found = np.cumsum(sizes), [[] for _ in texts]
+        tagged = np.flatnonzero(tags != OUTSIDE)
+        owners = np.searchsorted(ends, tagged, side="right")
+        for one in np.unique(owners):
+            own = tagged[owners == one]
+            found[one] = _spans(texts[one], own - (ends[one] - sizes[one]), tags[own])
+        return found
+
+
+def token_pieces(text: str) -> Iterator[list[str]]:
+    """The tokens of a text, in lists of bounded size."""
+    start = 0
+    while start < len(text):
+        end = WORD_REST.match(text, min(start + PIECE_CHARS, len(text))).end()
+        yield TOKEN.findall(text, start, end)
+        start = end
+
+
+def _spans(text: str, places: np.ndarray, tags: np.ndarray) -> list[Span]:
+    """Spans of the secrets whose tokens stand at ``places``."""
+    found, tokens, at = [], TOKEN.finditer(text), 0
+    for place, tag in zip(places.tolist(), tags):
+        token = next(islice(tokens, place - at, None))
+        at = place + 1
+        if tag == BEGIN:
+            found.append(["tagged", *token.span()])
+        else:
+            found[-1][2] = token.end()
+    return [tuple(s) for s in found]
+
+
 def train_tagger(docs: DataFrame, text_col: str = "text") -> RandomField | None:
-    """Train on stretches of at most about 20,000 documents, tagged by the patterns.
+    """Train on windows of 24 tokens from at most about 20,000 documents, tagged by the patterns.
 
-    Up to 3,000 stretches are used, those with a secret and others in equal parts, chosen by
-    a hash of their text. Returns None if no document of the sample has a secret.
+    Up to 1,000 windows of each kind are used (with a secret, with digits, plain), chosen by
+    a hash of their text. The words of most documents of the sample, at most 50,000, count as
+    common. Returns None if no document of the sample has a secret.
     """
     share = TRAINING_DOCUMENTS / max(1, docs.count())
     sample = docs.select(F.col(text_col).alias("text")).where(in_share(F.col("text"), share))
-    tagged = sample.mapInPandas(
-        _examples, "tokens array<string>, tags array<int>, code_like boolean, secret boolean")
-    order = F.xxhash64("tokens")
-    parts = [tagged.where(F.col("secret") == kind).distinct().orderBy(order)
-             .limit(TRAINING_STRETCHES // 2).collect() for kind in (True, False)]
-    if not parts[0]:
+    seen = cut_lineage(sample.mapInPandas(
+        _examples, "kind string, tokens array<string>, tags array<int>, code_like boolean, n bigint"))
+    windows = {kind: seen.where(F.col("kind") == kind).drop("n").distinct()
+               .orderBy(F.xxhash64("tokens"), "tokens").limit(TRAINING_WINDOWS).collect()
+               for kind in ("secret", "digits", "plain")}
+    if not windows["secret"]:
         return None
-    mixed = [row for pair in zip(*(parts[k] * (len(parts[1 - k]) // max(1, len(parts[k])) + 1)
-                                   for k in (0, 1))) for row in pair] or parts[0]
-    examples = [(features(r["tokens"], r["code_like"]), r["tags"])
-                for r in mixed[:TRAINING_STRETCHES]]
-    # Half of them hide the telling names, so that shape and punctuation count by themselves.
-    for rows, _ in examples[::4] + examples[1::4]:
+    counted = (seen.where("kind = 'word'").groupBy(F.col("tokens")[0].alias("word"))
+               .agg(F.sum("n").alias("n")).where("n > 1").orderBy(F.desc("n"), "word")
+               .limit(COMMON_WORDS).collect())
+    common = frozenset(row["word"] for row in counted)
+    draw = random.Random(1)
+    examples = [(features(r["tokens"], r["code_like"], common), r["tags"][2:-1])
+                for kind in windows.values() for r in kind]
+    # Half of the secrets hide the telling names, so that shape and punctuation count by themselves.
+    for rows, _ in examples[:len(windows["secret"]):2]:
         rows[:] = [[f for f in row if not f.startswith("before2")] for row in rows]
-    return RandomField().fit(examples)
+    for row in windows["secret"]:
+        examples += [(features(tokens, False, common), tags[2:-1])
+                     for tokens, tags in retold(row["tokens"], row["tags"], sorted(common), draw)]
+    draw.shuffle(examples)
+    return RandomField(common).fit(examples)
+
+
+def retold(tokens: list[str | None], tags: list[int], words: list[str],
+           draw: random.Random) -> Iterator[tuple[list[str | None], list[int]]]:
+    """An assignment in the form of prose, with what is a secret there and what is not.
+
+    "The password is" is followed by the secret, by two words written as one (a secret, too)
+    and by a common word (none). After any other word than a telling name nothing is a secret.
+    """
+    words = [w for w in words if 3 < len(w) < 9 and w.isalpha()]
+    at = tags.index(BEGIN)
+    end = next((i for i in range(at + 1, len(tags)) if tags[i] != INSIDE), len(tags))
+    if tokens[at - 1] not in ("=", ":") or len(words) < 2 or end == len(tags):
+        return
+    one, other = draw.choice(words), draw.choice(words)
+    for name, value, tag in ((draw.choice(PROSE_NAMES), tokens[at], BEGIN),
+                             (draw.choice(PROSE_NAMES), one + other, BEGIN),
+                             (draw.choice(PROSE_NAMES), one, OUTSIDE),
+                             (one, other + one, OUTSIDE)):
+        yield [*tokens[:at - 2], name, "is", value, *tokens[end:]], [*tags[:at], tag, *tags[end:]]
 
 
 def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Windows around all secrets of each text, one with digits and one plain window beside
+    them, and in how many texts each word occurs."""
     for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            if not text:
-                continue
-            code_like = is_code_like(text)
-            inside = np.zeros(len(text) + 1, bool)
+        rows, texts_with = [], Counter()
+        for text in filter(None, batch["text"]):
+            code_like, inside = is_code_like(text), np.zeros(len(text) + 1, bool)
             for kind, start, end in pattern_spans(text):
                 if kind == "assign":
                     start = ASSIGN.match(text, start).start(1)
                 inside[start:end] = True
-            for tokens in stretches(text):
-                hit = [bool(inside[t.start()]) for t in tokens]
-                tags = [OUTSIDE if not h else INSIDE if i and hit[i - 1] else BEGIN
-                        for i, h in enumerate(hit)]
-                if tokens:
-                    rows.append(([t[0] for t in tokens], tags, code_like, any(hit)))
-        if rows:
-            yield pd.DataFrame(rows, columns=["tokens", "tags", "code_like", "secret"])
-
-
-def tagged_spans(text: str, field: RandomField | None, known: list[Span]) -> list[Span]:
-    """Secrets that the random field finds apart from the known ones."""
-    if field is None:
-        return []
-    found, code_like = [], is_code_like(text)
-    for tokens in stretches(text):
-        if not tokens:
-            continue
-        tags = field.tag(features([t[0] for t in tokens], code_like))
-        for token, tag in zip(tokens, tags):
-            if tag == BEGIN:
-                found.append(["tagged", *token.span()])
-            elif tag == INSIDE:
-                found[-1][2] = token.end()
-    return [tuple(s) for s in found if not any(s[1] < e and b < s[2] for _, b, e in known)]
+            found = [(m[0], m.start()) for m in TOKEN.finditer(text)]
+            if not found:
+                continue
+            tokens = [None, None, *(t for t, _ in found), None]
+            hit = np.concatenate([[False] * 2, inside[[at for _, at in found]], [False]])
+            tags = np.where(hit, np.where(np.roll(hit, 1), INSIDE, BEGIN), OUTSIDE)
+            texts_with.update({t.lower() for t, _ in found if t.isalpha()})
+
+            def window(kind: str, at: int) -> None:
+                part = slice(max(0, at - WINDOW_BEFORE), at + WINDOW_AFTER)
+                if tags[part][2:-1].any() == (kind == "secret"):
+                    rows.append((kind, tokens[part], tags[part].tolist(), code_like, 1))
+
+            for at in np.flatnonzero(tags == BEGIN):
+                window("secret", at)
+            pick = zlib.crc32(text.encode())
+            window("plain", 2 + pick % len(found))
+            digits = [i for i, (t, _) in enumerate(found, 2) if not t.isalpha() and t not in "=:"
+                      and not hit[i]]
+            if digits:
+                window("digits", digits[pick % len(digits)])
+        rows += [("word", [word], None, None, n) for word, n in texts_with.items()]
+        yield pd.DataFrame(rows, columns=["kind", "tokens", "tags", "code_like", "n"])
+
+
+def spans_of(texts: list[str | None], tagger: Tagger | None) -> list[tuple[list[Span], list[Span]]]:
+    """For each text its pattern matches, and these with what the tagger finds apart from them."""
+    texts = [text or "" for text in texts]
+    base = [pattern_spans(text) for text in texts]
+    more = tagger.find(texts) if tagger else [[] for _ in texts]
+    return [(known, in_order(known + [s for s in added if not any(
+        s[1] < end and start < s[2] for _, start, end in known)])) for known, added in zip(base, more)]
 
 
 def find_secrets(docs: DataFrame, field: RandomField | None = None, id_col: str = "doc_id",
@@ -240,14 +403,12 @@ def find_secrets(docs: DataFrame, field: RandomField | None = None, id_col: str
     results; an empty table gives no rows.
     """
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tagger = Tagger(field) if field else None
         for batch in batches:
-            rows = []
-            for one, text in zip(batch["id"], batch["text"]):
-                base = pattern_spans(text or "")
-                spans = in_order(base + tagged_spans(text or "", field, base))
-                rows.append((one, *([{"kind": k, "start": a, "end": b} for k, a, b in x]
-                                    for x in (base, spans))))
-            yield pd.DataFrame(rows, columns=["id", "base", "spans"])
+            for part in chunks(batch):
+                rows = [(one, *([{"kind": k, "start": a, "end": b} for k, a, b in x] for x in both))
+                        for one, both in zip(part["id"], spans_of(part["text"].tolist(), tagger))]
+                yield pd.DataFrame(rows, columns=["id", "base", "spans"])
 
     kind = "array<struct<kind string, start bigint, end bigint>>"
     return docs.where(F.col(id_col).isNotNull()).select(
@@ -268,12 +429,13 @@ def mask_secrets(text: str, spans: list[Span], mask: str = "[SECRET]") -> str:
 def without_secrets(text: Column, field: RandomField | None = None) -> Column:
     """Column with every secret replaced by a mask; null stays null."""
     @F.pandas_udf("string")
-    def mask(texts: pd.Series) -> pd.Series:
-        out = []
-        for one in texts:
-            base = pattern_spans(one or "")
-            spans = base + tagged_spans(one or "", field, base)
-            out.append(mask_secrets(one, spans) if spans else one)
-        return pd.Series(out, dtype=object)
+    def mask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tagger = Tagger(field) if field else None
+        for texts in batches:
+            yield pd.Series([
+                mask_secrets(one, spans) if spans else one
+                for part in chunks(texts.to_frame("text"))
+                for one, (_, spans) in zip(part["text"], spans_of(part["text"].tolist(), tagger))],
+                dtype=object)
 
     return mask(text)
