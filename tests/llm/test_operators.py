@@ -321,7 +321,7 @@ def test_batches_score_tokens_like_their_features(monkeypatch):
     monkeypatch.setattr(field, "decode", lambda scores: seen.append(scores) or np.zeros(len(scores)))
     tagger.find(asked)
     wanted = np.array([field.score(row) for part in rows for row in part])
-    assert np.allclose(seen[0][seen[0][:, 0] < 1e5], wanted)
+    assert np.allclose(seen[0][seen[0][:, 0] < 5e3], wanted)
 
 
 def test_tagger_finds_secrets_in_plain_prose(spark):

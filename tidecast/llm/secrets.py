@@ -36,11 +36,14 @@ KINDS = ("assign", "access", "hex", "tagged")
 TOKEN = re.compile(r"""[^\s"'`=:,;|<>()\[\]{}]+|[=:]""")
 WORD_REST = re.compile(r"\S*")
 PIECE_CHARS = 1_000_000      # of a text are split into tokens at a time
-REMEMBERED = 200_000         # distinct tokens whose weights a worker keeps
+REMEMBERED = 300_000         # distinct tokens that a worker keeps the numbers of
 TRAINING_DOCUMENTS = 20_000
 TRAINING_WINDOWS = 1_000     # of each kind: with a secret, with digits, plain
 WINDOW_BEFORE, WINDOW_AFTER = 10, 14
 COMMON_WORDS = 50_000
+KINDS_OF_CHARACTERS = [(mark, re.compile(characters).search) for mark, characters in (
+    ("x", "[g-z]"), ("a", "[a-f]"), ("X", "[A-Z]"), ("9", r"\d"), (".", r"[^\w]|_"))]
+SIZES = [next((n for n in (4, 8, 12, 16, 20, 32, 48) if length < n), 64) for length in range(49)]
 PROSE_NAMES = ("password", "passwd", "passphrase", "passcode", "secret", "token", "key")
 OUTSIDE, BEGIN, INSIDE = range(3)
 
@@ -62,12 +65,10 @@ def in_order(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
-def shape(token: str) -> tuple[str, int]:
-    """The kinds of characters in a token, and about how many it has."""
-    kinds = "".join(mark for mark, pattern in (
-        ("x", r"[g-z]"), ("a", r"[a-f]"), ("X", r"[A-Z]"), ("9", r"\d"), (".", r"[^\w]|_"))
-        if re.search(pattern, token))
-    return kinds, next((n for n in (4, 8, 12, 16, 20, 32, 48) if len(token) < n), 64)
+def form(token: str, common: frozenset[str]) -> tuple[str, int, bool]:
+    """The kinds of characters in a token, about how many it has, and whether it is common."""
+    kinds = "".join([mark for mark, search in KINDS_OF_CHARACTERS if search(token)])
+    return kinds, SIZES[min(len(token), 48)], token.lower() in common
 
 
 def context_word(token: str | None) -> str:
@@ -78,12 +79,10 @@ def context_word(token: str | None) -> str:
     return token.lower() if plain or token in "=:" else "*"
 
 
-def own_features(token: str, common: frozenset[str]) -> tuple[list[str], str]:
-    """Features of a token wherever it stands, and the one that holds in code-like texts."""
-    kinds, size = shape(token)
-    known = token.lower() in common
-    return ["bias", f"kinds={kinds}", f"shape={kinds}{size}", f"common={known}",
-            f"common={known},{kinds}"], f"code={kinds}{size}"
+def own_features(kinds: str, size: int, common: bool) -> tuple[list[str], str]:
+    """Features of a token's form wherever it stands, and the one that holds in code-like texts."""
+    return ["bias", f"kinds={kinds}", f"shape={kinds}{size}", f"common={common}",
+            f"common={common},{kinds}"], f"code={kinds}{size}"
 
 
 def features(tokens: list[str | None], code_like: bool, common: frozenset[str]) -> list[list[str]]:
@@ -91,7 +90,7 @@ def features(tokens: list[str | None], code_like: bool, common: frozenset[str])
     words = [context_word(t) for t in tokens]
     rows = []
     for i, token in enumerate(tokens[2:-1]):
-        own, in_code = own_features(token, common)
+        own, in_code = own_features(*form(token, common))
         rows.append([*own, *[in_code] * code_like, f"before={words[i + 1]}",
                      f"before2={words[i]},{words[i + 1]}", f"after={words[i + 3]}"])
     return rows
@@ -117,44 +116,63 @@ class RandomField:
     def score(self, names: list[str]) -> np.ndarray:
         return sum((self.weights[n] for n in names if n in self.weights), np.zeros(3))
 
-    def fit(self, examples: list[tuple[list[list[str]], list[int]]], rounds: int = 6,
-            rate: float = 0.2, decay: float = 1e-4) -> RandomField:
-        """Raise the likelihood of the tags by stochastic gradient ascent."""
-        for step in range(rounds):
-            pace = rate / (1 + step)
-            for rows, tags in examples:
-                single, double = self._marginals(np.array([self.score(row) for row in rows]))
-                for row, change in zip(rows, pace * (np.eye(3)[tags] - single)):
-                    for name in row:
-                        old = self.weights.get(name)
-                        self.weights[name] = change if old is None else old * (1 - decay) + change
-                seen = np.zeros((3, 3))
-                for a, b in pairwise([OUTSIDE, *tags, OUTSIDE]):
-                    seen[a, b] += 1
-                self.steps += pace * (seen - double)
+    def fit(self, examples: list[tuple[list[list[str]], list[int]]], rounds: int = 8,
+            rate: float = 0.3, together: int = 32) -> RandomField:
+        """Raise the likelihood of the tags by adaptive gradient steps over a few chains each."""
+        names = {f: i for i, f in enumerate(dict.fromkeys(
+            f for rows, _ in examples for row in rows for f in row), 2)}
+        length = max(len(rows) for rows, _ in examples)
+        width = max(len(row) for rows, _ in examples for row in rows)
+        # Place 0 stands for no feature, place 1 for a token behind the end, which is outside.
+        held = np.zeros((len(examples), length, width), np.int64)
+        held[:, :, 0] = 1
+        tags = np.full((len(examples), length), OUTSIDE)
+        for chain, (rows, own) in enumerate(examples):
+            tags[chain, :len(own)] = own
+            for at, row in enumerate(rows):
+                held[chain, at, :len(row)] = [names[f] for f in row]
+        weights, size = np.zeros((len(names) + 2, 3)), np.full((len(names) + 2, 3), 1e-2)
+        step_size = np.full((3, 3), 1e-2)
+        for _ in range(rounds):
+            for start in range(0, len(examples), together):
+                part = slice(start, start + together)
+                weights[:2] = [[0, 0, 0], [50, 0, 0]]
+                single, double = self._marginals(weights[held[part]].sum(axis=2))
+                places, where = np.unique(held[part], return_inverse=True)
+                change = np.zeros((len(places), 3))
+                np.add.at(change, where.reshape(held[part].shape),
+                          (np.eye(3)[tags[part]] - single)[:, :, None])
+                change -= 1e-3 * weights[places]
+                size[places] += change ** 2
+                weights[places] += rate * change / np.sqrt(size[places])
+                path = np.pad(tags[part], ((0, 0), (1, 1)), constant_values=OUTSIDE)
+                change = -double
+                np.add.at(change, (path[:, :-1], path[:, 1:]), 1)
+                step_size += change ** 2
+                self.steps += rate * change / np.sqrt(step_size)
+                self.steps[OUTSIDE, INSIDE] = -1e4
+        self.weights = dict(zip(names, weights[2:]))
         return self
 
     def _marginals(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Tag and summed tag-pair probabilities, by the forward-backward algorithm."""
-        size, moves = len(scores), np.exp(self.steps)
-        local = np.exp(scores - scores.max(axis=1, keepdims=True))
-        ahead, back = np.empty((size, 3)), np.empty((size, 3))
-        ahead[0], back[-1] = moves[OUTSIDE] * local[0], moves[:, OUTSIDE]
-        ahead[0] /= ahead[0].sum()
-        for i in range(1, size):
-            ahead[i] = ahead[i - 1] @ moves * local[i]
-            ahead[i] /= ahead[i].sum()
-        double = np.zeros((3, 3))
-        for i in range(size - 2, -1, -1):
-            coming = local[i + 1] * back[i + 1]
-            pair = ahead[i][:, None] * moves * coming
-            double += pair / pair.sum()
-            back[i] = moves @ coming
-            back[i] /= back[i].sum()
-        single = ahead * back
-        single /= single.sum(axis=1, keepdims=True)
-        double[OUTSIDE] += single[0]
-        double[:, OUTSIDE] += single[-1]
+        """Tag probabilities of some chains, and their summed probabilities of pairs of tags,
+        by the forward-backward algorithm."""
+        def shares(x: np.ndarray) -> np.ndarray:
+            return x / x.sum(axis=-1, keepdims=True)
+
+        length, moves = scores.shape[1], np.exp(self.steps)
+        local = np.exp(scores - scores.max(axis=2, keepdims=True))
+        ahead, back = np.empty_like(scores), np.empty_like(scores)
+        ahead[:, 0], back[:, -1] = shares(moves[OUTSIDE] * local[:, 0]), moves[:, OUTSIDE]
+        for i in range(1, length):
+            ahead[:, i] = shares(ahead[:, i - 1] @ moves * local[:, i])
+        for i in range(length - 2, -1, -1):
+            back[:, i] = shares((local[:, i + 1] * back[:, i + 1]) @ moves.T)
+        pairs = ahead[:, :-1, :, None] * moves * (local * back)[:, 1:, None, :]
+        double = (pairs / pairs.sum(axis=(2, 3), keepdims=True)).sum(axis=(0, 1))
+        single = shares(ahead * back)
+        double[OUTSIDE] += single[:, 0].sum(axis=0)
+        double[:, OUTSIDE] += single[:, -1].sum(axis=0)
         return single, double
 
     def decode(self, scores: np.ndarray) -> np.ndarray:
@@ -168,22 +186,19 @@ class RandomField:
         return tags
 
     def _surely_outside(self, scores: np.ndarray) -> np.ndarray:
-        """Tokens that are outside on the best path, whatever the tags around them.
+        """Tokens that are outside on the best path: no run around them is worth a secret.
 
-        Such a token gains more by being outside than the steps beside it can lose, the next
-        token beginning a secret where it was inside of one. The path falls apart there.
+        ``gain`` is the most that a token can add to a run of other tags, compared with being
+        outside, and ``ends`` what entering and leaving the run adds. The best run around each
+        token follows from running sums and their extremes so far.
         """
-        step, tags = self.steps, (OUTSIDE, BEGIN, INSIDE)
-        follows = np.append(scores[1:, BEGIN] - scores[1:, INSIDE], 0.0)
-        sure = np.ones(len(scores), bool)
-        for tag, origins in ((BEGIN, tags), (INSIDE, (BEGIN, INSIDE))):
-            entry = min(step[p, OUTSIDE] - step[p, tag] for p in origins)
-            leave = min(step[OUTSIDE, q] - step[tag, q] for q in (OUTSIDE, BEGIN))
-            begin = step[OUTSIDE, BEGIN] - step[tag, INSIDE] + min(
-                step[BEGIN, r] - step[INSIDE, r] for r in tags)
-            sure &= scores[:, OUTSIDE] - scores[:, tag] + entry + np.minimum(
-                leave, begin + follows) > 1e-9
-        return sure
+        step, among = self.steps, self.steps[BEGIN:, BEGIN:].max()
+        gain = scores[:, BEGIN:].max(axis=1) - scores[:, OUTSIDE] + among - step[OUTSIDE, OUTSIDE]
+        ends = step[OUTSIDE, BEGIN] + step[BEGIN:, OUTSIDE].max() - among - step[OUTSIDE, OUTSIDE]
+        total = np.concatenate([[0.0], gain.cumsum()])
+        lowest = np.minimum.accumulate(total[:-1])
+        highest = np.maximum.accumulate(total[:0:-1])[::-1]
+        return highest - lowest + ends < -1e-6
 
     def _best_path(self, scores: np.ndarray) -> list[int]:
         best, came = self.steps[OUTSIDE] + scores[0], []
@@ -197,65 +212,66 @@ class RandomField:
         return tags[::-1]
 
 
+class _Codes(dict):
+    """Numbers of tokens: of a token's form, and of the word that it is to its neighbours."""
+
+    def __init__(self, common: frozenset[str], words: dict[str, int]):
+        self.common, self.words, self.forms = common, words, {None: 0}
+
+    def __missing__(self, token: str | None) -> int:
+        own = None if token is None else form(token, self.common)
+        code = (self.forms.setdefault(own, len(self.forms)) * len(self.words)
+                + self.words.get(context_word(token), 0))
+        self[token] = code
+        return code
+
+
 class Tagger:
-    """Tags whole batches of texts by a random field, with the weights of each distinct token
-    summed up once."""
+    """Tags whole batches of texts by a random field, looking at each distinct token once."""
 
     def __init__(self, field: RandomField):
         self.field = field
-        pairs = {tuple(name[8:].split(",")): weight for name, weight in field.weights.items()
-                 if name.startswith("before2=")}
-        self.words = {w: i for i, w in enumerate(sorted({w for pair in pairs for w in pair}), 1)}
-        keys = np.array([self._pair(*(self.words[w] for w in pair)) for pair in pairs], np.int64)
+        named = {}
+        for name in field.weights:
+            kind, _, value = name.partition("=")
+            named.setdefault(kind, {})[value] = name
+        pairs = {tuple(value.split(",")): name for value, name in named.get("before2", {}).items()}
+        words = {*named.get("before", ()), *named.get("after", ()), *(w for p in pairs for w in p)}
+        self.words = {"": 0} | {w: i for i, w in enumerate(sorted(words), 1)}
+        self.before, self.after = (np.array([field.score([f"{side}={w}"]) for w in self.words])
+                                   for side in ("before", "after"))
+        keys = np.array([self.words[a] * len(self.words) + self.words[b] for a, b in pairs], np.int64)
         order = keys.argsort()
         self.pair_keys = np.append(keys[order], np.iinfo(np.int64).max)
-        self.pair_weights = np.array(list(pairs.values())).reshape(-1, 3)[order]
-        self._forget()
-
-    def _pair(self, first, second):
-        return first * (len(self.words) + 1) + second
-
-    def _forget(self) -> None:
-        self.places: dict[str | None, int] = {}
-        self.table, self.ids = np.empty((0, 12)), np.empty(0, np.int64)
+        self.pair_weights = np.array([field.score([n]) for n in pairs.values()]).reshape(-1, 3)[order]
+        self.codes = _Codes(field.common, self.words)
 
     def _look_up(self, tokens: list[str | None]) -> np.ndarray:
-        """Rows of ``table`` for tokens, new ones added."""
-        new = [t for t in set(tokens) if t not in self.places]
-        if new:
-            rows, ids = np.zeros((len(new), 4, 3)), np.zeros(len(new), np.int64)
-            for k, token in enumerate(new):
-                word = context_word(token)
-                if token is None:
-                    rows[k, 0, OUTSIDE] = 1e6
-                else:
-                    own, in_code = own_features(token, self.field.common)
-                    rows[k, 0], rows[k, 1] = self.field.score(own), self.field.score([in_code])
-                rows[k, 2] = self.field.score([f"before={word}"])
-                rows[k, 3] = self.field.score([f"after={word}"])
-                ids[k] = self.words.get(word, 0)
-            self.places.update(zip(new, range(len(self.table), len(self.table) + len(new))))
-            self.table = np.vstack([self.table, rows.reshape(-1, 12)])
-            self.ids = np.append(self.ids, ids)
-        return np.fromiter(map(self.places.__getitem__, tokens), np.int64, len(tokens))
-
-    def scores(self, at: np.ndarray, code_like: np.ndarray) -> np.ndarray:
+        return np.fromiter(map(self.codes.__getitem__, tokens), np.int64, len(tokens))
+
+    def scores(self, codes: np.ndarray, code_like: np.ndarray) -> np.ndarray:
         """Scores of the tags of each token but the first two and the last."""
-        table = self.table
-        out = table[at[2:-1], :3] + table[at[2:-1], 3:6] * code_like[2:-1, None]
-        out += table[at[1:-2], 6:9]
-        out += table[at[3:], 9:]
-        first, second = self.ids[at[:-3]], self.ids[at[1:-2]]
-        keys = self._pair(first, second)
+        forms = np.zeros((2, len(self.codes.forms), 3))
+        forms[:, 0, OUTSIDE] = 1e4               # the edge of a text
+        for own, at in self.codes.forms.items():
+            if own:
+                always, in_code = own_features(*own)
+                forms[0, at] = self.field.score(always)
+                forms[1, at] = self.field.score([*always, in_code])
+        form_of, word = np.divmod(codes, len(self.words))
+        out = forms[code_like[2:-1].astype(np.int64), form_of[2:-1]]
+        out += self.before[word[1:-2]]
+        out += self.after[word[3:]]
+        keys = word[:-3] * len(self.words) + word[1:-2]
         place = np.searchsorted(self.pair_keys, keys)
-        seen = np.flatnonzero((self.pair_keys[place] == keys) & (first > 0) & (second > 0))
+        seen = np.flatnonzero(self.pair_keys[place] == keys)
         out[seen] += self.pair_weights[place[seen]]
         return out
 
     def find(self, texts: list[str]) -> list[list[Span]]:
         """Secrets in each text. Every token is tagged; a text's edges count as outside."""
-        if len(self.places) > REMEMBERED:
-            self._forget()
+        if len(self.codes) > REMEMBERED:
+            self.codes = _Codes(self.field.common, self.words)
         parts, sizes = [self._look_up([None, None])], []
         for text in texts:
             before = len(parts)
@@ -299,8 +315,8 @@ def train_tagger(docs: DataFrame, text_col: str = "text") -> RandomField | None:
     """Train on windows of 24 tokens from at most about 20,000 documents, tagged by the patterns.
 
     Up to 1,000 windows of each kind are used (with a secret, with digits, plain), chosen by
-    a hash of their text. The words of most documents of the sample, at most 50,000, count as
-    common. Returns None if no document of the sample has a secret.
+    a hash of their text. The 50,000 words that most documents of the sample have, if more than
+    one, count as common. Returns None if no document of the sample has a secret.
     """
     share = TRAINING_DOCUMENTS / max(1, docs.count())
     sample = docs.select(F.col(text_col).alias("text")).where(in_share(F.col("text"), share))
@@ -321,9 +337,10 @@ def train_tagger(docs: DataFrame, text_col: str = "text") -> RandomField | None:
     # Half of the secrets hide the telling names, so that shape and punctuation count by themselves.
     for rows, _ in examples[:len(windows["secret"]):2]:
         rows[:] = [[f for f in row if not f.startswith("before2")] for row in rows]
+    words = sorted(w for w in common if 3 < len(w) < 9)
     for row in windows["secret"]:
         examples += [(features(tokens, False, common), tags[2:-1])
-                     for tokens, tags in retold(row["tokens"], row["tags"], sorted(common), draw)]
+                     for tokens, tags in retold(row["tokens"], row["tags"], words, draw)]
     draw.shuffle(examples)
     return RandomField(common).fit(examples)
 
@@ -335,7 +352,6 @@ def retold(tokens: list[str | None], tags: list[int], words: list[str],
     "The password is" is followed by the secret, by two words written as one (a secret, too)
     and by a common word (none). After any other word than a telling name nothing is a secret.
     """
-    words = [w for w in words if 3 < len(w) < 9 and w.isalpha()]
     at = tags.index(BEGIN)
     end = next((i for i in range(at + 1, len(tags)) if tags[i] != INSIDE), len(tags))
     if tokens[at - 1] not in ("=", ":") or len(words) < 2 or end == len(tags):
