@@ -419,6 +419,39 @@ def test_full_license_texts_and_identifier_lines(spark):
     assert named == {(n, n): 1.0 for n in full} | {("line", "MIT"): 1.0, ("line", "Apache-2.0"): 1.0}
 
 
+def test_license_shares_equal_those_of_all_shingles(spark):
+    def shingles(text: str) -> set[tuple[str, ...]]:
+        words = re.findall(r"[^\W_]+", text.lower())
+        return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
+
+    draw = random.Random(17)
+    notices = [(r["license"], r["text"]) for r in known_notices(spark).collect()
+               if 120 < len(r["text"]) < 400]
+    hosts = []
+    for i in range(120):
+        words = draw.choice(notices)[1].split()
+        for _ in range(i % 3):
+            words[draw.randrange(len(words))] = "changed"
+        hosts.append((i, " ".join(["before"] * draw.randrange(40) + words + ["after"] * 9)))
+    wanted = {}
+    for i, text in hosts:
+        for name, notice in notices:
+            share = len(shingles(notice) & shingles(text)) / len(shingles(notice))
+            if share >= 0.8:
+                wanted[i, name] = max(share, wanted.get((i, name), 0))
+    found = find_licenses(spark.createDataFrame(hosts, "doc_id int, text string"),
+                          spark.createDataFrame(notices, "license string, text string"))
+    assert {(r["doc_id"], r["license"]): r["containment"] for r in found.collect()} == wanted
+
+
+def test_thousands_of_notices_in_one_document(spark):
+    notices = {r["license"]: r["text"] for r in known_notices(spark).collect() if len(r["text"]) < 400}
+    text = "".join(f"package {i} version {i}.0 {notices['ISC']} " for i in range(3200))
+    found = find_licenses(spark.createDataFrame([(1, text)], "doc_id int, text string"),
+                          known_notices(spark))
+    assert [(r["license"], r["containment"]) for r in found.collect()] == [("ISC", 1.0)]
+
+
 def test_archives_round_trip(spark, scratch_dir):
     long = "é\r\n\r\nWARC/1.1\r\n" * (SEGMENT_CHARS // 8)
     html = [None, "", "short", "short", "x" * 100, "x" * 100, "x" * 100, long, long, "ü" * 60]

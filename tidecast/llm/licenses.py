@@ -72,7 +72,7 @@ def find_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
 
     ``containment`` is the share of a template's five-word shingles (letters and digits,
     lower-cased) found around a window, at least 0.8; the best template of each license
-    counts. ``first_word`` is the start of the first window that holds it. ``templates`` has
+    counts. ``first_word`` is the start of the first window in whose surroundings it is. ``templates`` has
     columns ``license`` and ``text`` and is a reference list that fits in memory. Licenses in
     SPDX identifier lines are found without a template, with a containment of 1. Repeated
     documents count once per id; null and empty texts have no license; other columns are
@@ -86,40 +86,57 @@ def find_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
         .alias("reach"), F.when(F.size("wanted") <= OPENING + SAMPLE, F.col("wanted"))
         .otherwise(sample).alias("keys"))
     # The reference list: a few shingles for each notice.
-    rows = known.select("keys", "reach").collect()
-    wanted = sorted({h for row in rows for h in row["keys"]})
-    reach = max((row["reach"] for row in rows), default=REACH)
-    if not wanted:
-        wanted = [0]
+    wanted = sorted({h for row in known.select("keys").collect() for h in row["keys"]}) or [0]
     keys = F.array(*(F.lit(h).cast("bigint") for h in wanted))
 
     def bands(window: Column) -> Column:
         return let(F.sort_array(window), lambda w: least_per_bin(w, BAND_BITS))
 
-    def windows(hashes: Column) -> Column:
+    def hits(hashes: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(hashes), F.lit(WINDOW // 2))
-        hit = F.filter(starts, lambda at: F.arrays_overlap(
-            bands(F.slice(hashes, at, F.lit(WINDOW))), keys))
-        return F.transform(hit, lambda at: F.struct(
-            at.alias("at"), F.array_intersect(bands(F.slice(hashes, at, F.lit(WINDOW))), keys)
-            .alias("bands"), F.slice(hashes, F.greatest(at - reach, F.lit(1)), F.lit(2 * reach))
-            .alias("around")))
+        return F.filter(F.transform(starts, lambda at: F.struct(at.alias("at"), F.array_intersect(
+            bands(F.slice(hashes, at, F.lit(WINDOW))), keys).alias("bands"))),
+            lambda hit: F.size(hit["bands"]) > 0)
+
+    def with_hits(hashes: Column) -> Column:
+        return let(hits(hashes), lambda found: F.array(F.struct(
+            hashes.alias("hashes"), found.alias("hits"),
+            F.array_distinct(F.flatten(found["bands"])).alias("bands"))))
 
     found = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.explode(
         let(shingle_hashes(F.col(text_col), _SEPARATORS),
-            lambda hashes: F.when(F.arrays_overlap(hashes, keys), windows(hashes)))).alias("window"))
-    retrieved = found.select("id", "window.*").join(
+            lambda hashes: F.when(F.arrays_overlap(hashes, keys), with_hits(hashes)))).alias("text"))
+    retrieved = found.select("id", "text.*").join(
         F.broadcast(known), F.arrays_overlap("bands", "keys"))
-    place = F.least("at", F.lit(reach + 1))      # of the window in the text around it
-    near = F.slice("around", F.greatest(place - F.col("reach"), F.lit(1)), 2 * F.col("reach"))
-    share = F.size(F.array_intersect("wanted", near)) / F.size("wanted")
-    return (retrieved.select("id", "license", share.alias("share"), "at")
+    checked = retrieved.select("id", "license", F.explode(_shares()).alias("place"))
+    return (checked.select("id", "license", "place.share", "place.at")
             .where(F.col("share") >= CONTAINED)
             .union(_identifier_lines(docs, id_col, text_col)).groupBy("id", "license")
             .agg(F.max("share").alias("containment"), (F.min("at") - 1).alias("first_word"))
             .withColumnRenamed("id", id_col))
 
 
+def _shares() -> Column:
+    """Places ``(share, at)`` of a text where a retrieved template was looked for.
+
+    Hits closer to the last place than half the template's reach belong to that place, whose
+    surroundings are that much longer. So however often a notice is repeated, each shingle of
+    the text is compared a few times only, and the text is never copied.
+    """
+    gap = F.col("reach") / 2
+    own = F.filter("hits", lambda hit: F.arrays_overlap(hit["bands"], F.col("keys")))
+    places = F.aggregate(own["at"], F.array().cast("array<int>"), lambda kept, at: F.when(
+        F.coalesce(at < F.try_element_at(kept, F.lit(-1)) + gap, F.lit(False)), kept)
+        .otherwise(F.concat(kept, F.array(at))))
+
+    def share(at: Column) -> Column:
+        start = F.greatest(at - F.col("reach"), F.lit(1))
+        around = F.slice("hashes", start, (at + gap + F.col("reach")).cast("int") - start)
+        return F.size(F.array_intersect("wanted", around)) / F.size("wanted")
+
+    return F.transform(places, lambda at: F.struct(share(at).alias("share"), at.alias("at")))
+
+
 def _identifier_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Rows ``(id, license, share, at)`` for each license that an SPDX identifier line names."""
     pieces = docs.where(F.col(id_col).isNotNull() & F.contains(F.col(text_col), F.lit(SPDX))).select(
