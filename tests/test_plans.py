@@ -64,3 +64,28 @@ def test_weekly_prices_reuse_series_partitioning(spark, data_root):
     top = next(i for i, line in enumerate(lines) if "Union" in line)
     above_union = [line for line in lines[:top] if "Exchange" in line]
     assert len(above_union) == 1 and "hashpartitioning(id" in above_union[0], text
+
+
+def broadcast_keys(text: str) -> list[str]:
+    """The join keys of every broadcast join."""
+    return [line.split("BroadcastHashJoin ")[1].split("]")[0] for line in text.splitlines()
+            if "BroadcastHashJoin " in line]
+
+
+def test_no_task_unpivots_most_series(spark, data_root, monkeypatch):
+    from pyspark.sql import functions as F
+    from tidecast.sources import wide_sales
+    monkeypatch.setattr(wide_sales, "DAYS_PER_TASK", 5_000)
+    rows = panel.load_panel(spark, os.path.join(data_root, "sf0.001"))
+    parts = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(parts) < sum(parts) / 2, parts
+
+
+@pytest.mark.parametrize("job", ["attach_weekly_prices"])
+def test_priced_days_stay_spread(spark, data_root, job):
+    """Parts are not merged by their bytes, and no table of prices or series is broadcast."""
+    from tidecast.plans import prices
+    text = plan_text(getattr(prices, job)(spark, os.path.join(data_root, "sf0.001")))
+    above_union = text[:text.index("Union")]
+    assert above_union.count("Exchange") == above_union.count("REPARTITION_BY_NUM") == 1, text
+    assert all(keys.startswith("[d#") for keys in broadcast_keys(text)), text

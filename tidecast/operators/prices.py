@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions import calendar as C
 from tidecast.functions import windows as Wf
+from tidecast.session import spread
 from tidecast.spec import SeriesSpec
 
 EXPORT = SeriesSpec(id_cols=("file",), date_col="date", target_col="sales")
@@ -63,7 +64,8 @@ def attach_weekly_prices(panel: DataFrame, prices: DataFrame) -> DataFrame:
     rows = panel.where(F.col("date").isNotNull()).select(
         "id", "store_id", "item_id", "date", "wm_yr_wk", "sales")
     ids = rows.select("id", "store_id", "item_id").distinct()
-    by_id = weekly.join(ids, ["store_id", "item_id"])
+    # Prices and series both grow with the shops: neither fits into every task.
+    by_id = weekly.join(ids.hint("merge"), ["store_id", "item_id"])
     both = rows.select("id", "date", "wm_yr_wk", "sales",
                        F.lit(None).cast("double").alias("sell_price"),
                        F.lit(False).alias("_price_row")).unionByName(
@@ -71,7 +73,7 @@ def attach_weekly_prices(panel: DataFrame, prices: DataFrame) -> DataFrame:
                      F.lit(None).cast(rows.schema["sales"].dataType).alias("sales"),
                      F.col("sell_price").cast("double"), F.lit(True).alias("_price_row")))
     # Partition on ``id`` alone: it clusters both the (id, week) and the id windows.
-    both = both.repartition("id")
+    both = spread(both, "id")
     week = Window.partitionBy("id", "wm_yr_wk")
     priced = both.withColumn("sell_price", F.max("sell_price").over(week)) \
         .where(~F.col("_price_row"))

@@ -18,7 +18,7 @@ from tidecast.session import cut_lineage, new_run_id
 from tidecast.sinks import writers
 from tidecast.sources import price_export
 from tidecast.sources.calendar import read_calendar_csv
-from tidecast.sources.wide_sales import day_columns, key_columns, read_wide_csv
+from tidecast.sources.wide_sales import day_columns, key_columns, read_wide_csv, spread_series
 
 # --- the curated panel ---------------------------------------------------------------
 
@@ -26,7 +26,8 @@ from tidecast.sources.wide_sales import day_columns, key_columns, read_wide_csv
 def curate_csv(spark: SparkSession, wide_csv: str, calendar_csv: str, path: str) -> None:
     """Publish the panel of a wide sales file at ``path``, partitioned by year and month."""
     calendar = read_calendar_csv(spark, calendar_csv)
-    writers.write_curated(reshape.curate_panel(read_wide_csv(spark, wide_csv), calendar), path)
+    writers.write_curated(reshape.curate_panel(
+        spread_series(read_wide_csv(spark, wide_csv)), calendar), path)
 
 
 def extend_panel(spark: SparkSession, wide_csv: str, calendar_csv: str,
@@ -44,7 +45,7 @@ def extend_panel(spark: SparkSession, wide_csv: str, calendar_csv: str,
     if not days:
         return []
     added = cut_lineage(reshape.dated(reshape.curate_panel(
-        wide.select(*key_columns(wide), *days), read_calendar_csv(spark, calendar_csv))))
+        spread_series(wide.select(*key_columns(wide), *days)), read_calendar_csv(spark, calendar_csv))))
     months = [tuple(row) for row in added.select("year", "month").distinct().collect()]
     if months:
         old = spark.read.parquet(path).select(added.columns)

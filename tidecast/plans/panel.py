@@ -17,7 +17,7 @@ from tidecast.sinks import writers
 from tidecast.session import data_key, output_dir
 from tidecast.sources import calendar as cal_src
 from tidecast.sources.tables import read_table
-from tidecast.sources.wide_sales import read_wide_csv, read_wide_parquet
+from tidecast.sources.wide_sales import read_wide_csv, read_wide_parquet, spread_series
 from tidecast.spec import TREND_FEATURES, FoldSpec, SeriesSpec
 
 
@@ -44,7 +44,7 @@ def load_panel(spark: SparkSession, data_dir: str, ids=None) -> DataFrame:
     ``ids`` (a list or a frame with an ``id`` column) keeps only those series; the
     restriction is applied to the wide rows, before anything is unpivoted.
     """
-    wide = load_wide(spark, data_dir)
+    wide = spread_series(load_wide(spark, data_dir))
     if ids is not None:
         wide = selection.restrict_to_series(wide, ids)
     return reshape.curate_panel(wide, load_calendar(spark, data_dir))
@@ -75,7 +75,7 @@ def curate_sales(spark: SparkSession, data_dir: str, wide_csv: str | None = None
     calendar date are not written.
     """
     wide = read_wide_csv(spark, wide_csv) if wide_csv else load_wide(spark, data_dir)
-    panel = reshape.curate_panel(wide, load_calendar(spark, data_dir))
+    panel = reshape.curate_panel(spread_series(wide), load_calendar(spark, data_dir))
     writers.write_curated(panel, path or output_dir(spark, "curated_panel", data_key(data_dir)))
     return panel
 

@@ -92,6 +92,17 @@ def _discard_all() -> None:
             return
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` over as many parts as the session's shuffles have.
+
+    Spark merges the parts of a shuffle by their compressed bytes. Daily rows of a series shrink
+    to a few bytes each, so that one task would sort many millions of them in memory. A number
+    that is given keeps the parts as they are.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *keys)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``tidecast`` importable on every Python worker (once per application)."""
     app = spark.sparkContext.applicationId

@@ -10,6 +10,7 @@ from tidecast.sources.tables import csv_header
 from tidecast.spec import PANEL_KEYS
 
 DAY_PREFIX = "d_"
+DAYS_PER_TASK = 250_000      # so many days of all series together that one task unpivots
 
 
 def day_columns(columns, prefix: str = DAY_PREFIX) -> list[str]:
@@ -36,6 +37,17 @@ def read_wide_parquet(spark: SparkSession, path: str, prefix: str = DAY_PREFIX)
     return spark.read.schema(wide_schema(names, prefix)).parquet(path)
 
 
+def spread_series(wide: DataFrame, key: str = "id", prefix: str = DAY_PREFIX) -> DataFrame:
+    """The wide rows dealt out by series, so that each part holds a bounded number of days.
+
+    A wide row takes little room until it is unpivoted to a thousand rows. Left to itself, Spark
+    sizes the parts by the wide rows, and one task gets many millions of days to sort. Small
+    files are left as they are.
+    """
+    parts = -(-wide.count() * len(day_columns(wide.columns, prefix)) // DAYS_PER_TASK)
+    return wide.repartition(parts, key) if parts > 1 else wide
+
+
 def distinct_series_rows(wide: DataFrame, key: str = "id") -> DataFrame:
     """One row per series: repeated rows of the wide file are exact copies of one id.
 
