@@ -81,7 +81,7 @@ def test_no_task_unpivots_most_series(spark, data_root, monkeypatch):
     assert max(parts) < sum(parts) / 2, parts
 
 
-@pytest.mark.parametrize("job", ["attach_weekly_prices"])
+@pytest.mark.parametrize("job", ["attach_weekly_prices", "price_change_effects"])
 def test_priced_days_stay_spread(spark, data_root, job):
     """Parts are not merged by their bytes, and no table of prices or series is broadcast."""
     from tidecast.plans import prices
