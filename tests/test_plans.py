@@ -89,3 +89,12 @@ def test_priced_days_stay_spread(spark, data_root, job):
     above_union = text[:text.index("Union")]
     assert above_union.count("Exchange") == above_union.count("REPARTITION_BY_NUM") == 1, text
     assert all(keys.startswith("[d#") for keys in broadcast_keys(text)), text
+
+
+def test_hierarchy_stays_spread(spark, data_root):
+    from tidecast.plans import forecasts
+    text = plan_text(forecasts.score_hierarchy(spark, os.path.join(data_root, "sf0.001")))
+    assert "BroadcastHashJoin" not in text
+    windows = [line for line in text.splitlines() if "Exchange hashpartitioning(level" in line
+               and "REPARTITION_BY_NUM" in line]
+    assert len(windows) == 1, text

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.operators import baselines
+from tidecast.session import spread
 from tidecast.spec import BASELINE_MODELS, FoldSpec, SeriesSpec
 
 # The keys that each level sums by, from everything down to single series.
@@ -40,8 +41,9 @@ def score_hierarchy(panel: DataFrame, priced: DataFrame, horizon: int = 28) -> D
     The others weigh by their revenue on the last ``horizon`` dates of the history; null if a
     level has no revenue. Missing sales count as 0, missing prices too.
     """
-    rows = panel.select(*_KEYS, "date", F.coalesce("sales", F.lit(0)).cast("double").alias("sales"))
-    dates = rows.select("date").distinct().orderBy(F.desc("date")).limit(2 * horizon)
+    rows = spread(panel.select(*_KEYS, "date", F.coalesce("sales", F.lit(0)).cast("double")
+                               .alias("sales")), "id")
+    dates = panel.select("date").distinct().orderBy(F.desc("date")).limit(2 * horizon)
     # One date, the last of the history, and the first of those that count for the revenue.
     bounds = [r["date"] for r in dates.collect()]
     if len(bounds) <= horizon:
@@ -51,19 +53,23 @@ def score_hierarchy(panel: DataFrame, priced: DataFrame, horizon: int = 28) -> D
 
     prices = priced.where(F.col("date").between(F.lit(start), F.lit(end))).select(
         "id", "date", F.coalesce("sell_price", F.lit(0.0)).alias("price"))
-    history = rows.where(F.col("date") <= F.lit(end)).join(prices, ["id", "date"], "left").select(
+    # Only the days that count for the revenue need their prices.
+    counted = rows.where(F.col("date").between(F.lit(start), F.lit(end))).join(
+        prices.hint("merge"), ["id", "date"], "left").select(
         *_KEYS, "date", "sales", (F.col("sales") * F.coalesce("price", F.lit(0.0))).alias("revenue"))
+    history = rows.where(F.col("date") < F.lit(start)).select(
+        *_KEYS, "date", "sales", F.lit(0.0).alias("revenue")).unionByName(counted)
     spec = SeriesSpec(id_cols=_KEYS)
     tails = baselines.fold_tails(baselines.rank_series(rows, spec), spec,
                                  FoldSpec(n_splits=1, horizon=horizon))
     steps = baselines.fold_steps(tails, spec).groupBy(*_KEYS, "date").pivot(
         "model", list(BASELINE_MODELS)).agg(F.first("pred"))
     test = rows.where(F.col("date") > F.lit(end)).join(
-        steps, [*_KEYS, "date"]).select(*_KEYS, "date", "sales", *BASELINE_MODELS)
+        steps.hint("merge"), [*_KEYS, "date"]).select(*_KEYS, "date", "sales", *BASELINE_MODELS)
 
     in_group = Window.partitionBy("level", "group").orderBy("date")
     change = F.col("sales") - F.lag("sales").over(in_group)
-    scales = (_by_level(history, ["sales", "revenue"])
+    scales = (spread(_by_level(history, ["sales", "revenue"]), "level", "group")
               .withColumn("sold", F.max(F.col("sales") > 0).over(
                   in_group.rowsBetween(Window.unboundedPreceding, -1)))
               .withColumn("change", F.when(F.col("sold"), change))
@@ -77,7 +83,7 @@ def score_hierarchy(panel: DataFrame, priced: DataFrame, horizon: int = 28) -> D
 
     errors = _by_level(test, ["sales", *BASELINE_MODELS]).groupBy("level", "group").agg(
         *map(squared, BASELINE_MODELS))
-    scored = errors.join(scales, ["level", "group"]).select(
+    scored = errors.join(scales.hint("merge"), ["level", "group"]).select(
         "level", "revenue", F.inline(F.array(*[F.struct(
             F.lit(m).alias("model"), F.sqrt(F.col(m) / F.col("scale")).alias("error"))
             for m in BASELINE_MODELS])))
