@@ -98,3 +98,13 @@ def test_hierarchy_stays_spread(spark, data_root):
     windows = [line for line in text.splitlines() if "Exchange hashpartitioning(level" in line
                and "REPARTITION_BY_NUM" in line]
     assert len(windows) == 1, text
+
+
+def test_learned_days_are_not_broadcast(spark):
+    from tidecast.models import direct
+    day = "DATE '2024-01-01' AS date"
+    known = spark.range(3).selectExpr("CAST(id AS STRING) AS id", day, "1.0D AS scale")
+    sales = spark.range(1, 2).selectExpr("CAST(id AS STRING) AS id", day, "3L AS sales")
+    rows = direct.with_sales(known, sales)
+    assert "Broadcast" not in plan_text(rows)
+    assert [r["sales"] for r in rows.collect()] == [3]

@@ -59,6 +59,16 @@ def known_at(panel: DataFrame, calendar: DataFrame, origins: list[dt.date],
         snap_column(cal.columns).alias("snap"), event_column(cal.columns).alias("is_event"))
 
 
+def with_sales(known: DataFrame, actuals: DataFrame) -> DataFrame:
+    """The rows of ``known`` that have sales in ``actuals`` and a scale, with these sales.
+
+    Both sides grow with the number of series, however small their files look, so neither is
+    sent whole to every task.
+    """
+    return known.join(actuals.select("id", "date", "sales").hint("merge"), ["id", "date"]).where(
+        F.col("sales").isNotNull() & F.col("scale").isNotNull())
+
+
 def fit(known: DataFrame, actuals: DataFrame, path: str, trees: int = 60, depth: int = 4) -> int:
     """Fit to all rows of ``known`` that have sales in ``actuals`` and save the model at ``path``.
 
@@ -71,8 +81,7 @@ def fit(known: DataFrame, actuals: DataFrame, path: str, trees: int = 60, depth:
     from pyspark.ml.regression import GBTRegressor
 
     spark = known.sparkSession
-    rows = known.join(actuals.select("id", "date", "sales"), ["id", "date"]).where(
-        F.col("sales").isNotNull() & F.col("scale").isNotNull())
+    rows = with_sales(known, actuals)
     last = rows.select(F.max("origin")).scalar()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = rows.select(*FEATURES, "id", "date",

@@ -133,11 +133,11 @@ def forecast_from_models(spark: SparkSession, curated: str, data_dir: str, model
         # A series that has no row on the day of origin still has its 28 days, without forecast.
         days = ids.select("id", F.lit(origin).alias("origin"),
                           F.explode(F.sequence(F.lit(1), F.lit(HORIZON))).alias("step"))
-        part = days.join(part.drop("date"), ["id", "origin", "step"], "left")
+        part = days.join(part.drop("date").hint("merge"), ["id", "origin", "step"], "left")
         done = part if done is None else done.unionByName(part)
     done = done.withColumn("date", F.date_add("origin", F.col("step")))
     actual = panel.select("id", "date", F.col("sales").alias("actual"))
-    return done.join(actual, ["id", "date"], "left").select(
+    return done.join(actual.hint("merge"), ["id", "date"], "left").select(
         "id", "origin", "date", "step", "actual", "pred")
 
 
