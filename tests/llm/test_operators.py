@@ -11,6 +11,7 @@ from itertools import combinations, pairwise, product
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,7 +40,15 @@ from tidecast.llm.secrets import (
     train_tagger,
 )
 from tidecast.llm.sharding import assign_shards, jump_hash
-from tidecast.llm.toxicity import Lexicon, abuse_score, held_out, learn_lexicon, score_toxicity
+from tidecast.llm.toxicity import (
+    TERM_CHARS,
+    Lexicon,
+    _terms,
+    abuse_score,
+    held_out,
+    learn_lexicon,
+    score_toxicity,
+)
 from tidecast.llm.warc import SEGMENT_CHARS, parse_records, read_archives, write_archives
 
 SCHEMA = "doc_id bigint, text string, id string, score string, component string"
@@ -385,6 +394,16 @@ def test_misspelled_forms_of_a_stem_are_found(spark):
     assert not any(map(lexicon.match, ("sparkle", "grab", "w12x", "snark")))
 
 
+def test_terms_are_held_for_little_text_at_once():
+    # Made-up words, so that every text has many terms.
+    texts = [" ".join(f"w{n}x{k}" for k in range(5_000)) for n in range(20)]
+    batch = pd.DataFrame({"id": range(20), "toxic": False, "text": texts})
+    parts = list(_terms(iter([batch])))
+    assert [i for part in parts for i in part["id"]] == list(range(20))
+    sizes = [sum(len(texts[i]) for i in part["id"]) for part in parts]
+    assert len(parts) > 1 and max(sizes) <= TERM_CHARS <= 250_000
+
+
 def test_toxicity_on_held_out_labels(spark, data_root, docs, empty):
     tables = [spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels")]
     lexicon = learn_lexicon(*tables)

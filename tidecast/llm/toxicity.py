@@ -31,6 +31,7 @@ EVIDENCE = 12.0             # log-likelihood that a term's toxic share is no acc
 TRAINING_DOCUMENTS = 10_000
 CONTEXT_CHARS = 80
 REMEMBERED = 1 << 17        # tokens whose match a worker keeps, some 20 MB
+TERM_CHARS = 250_000        # so much text at once: its terms take a hundred times the room
 SKETCHES = 10
 WORD_END, STEM_END = "", "^"     # marks in the trie, neither of them a letter
 
@@ -192,7 +193,7 @@ def _terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Distinct words (=) and stems (^) of each document, and sketches that copies share."""
     factors = multipliers(2 * SKETCHES, seed=8)
     for batch in batches:
-        for part in chunks(batch):
+        for part in chunks(batch, limit=TERM_CHARS):
             codes, starts = word_codes(part["text"].tolist(), lower=True)
             sketches, terms = [], []
             for text, a, b in zip(part["text"], starts[:-1], starts[1:]):
