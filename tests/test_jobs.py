@@ -57,6 +57,25 @@ def test_trees_repeat_under_a_seed_and_route_missing_values():
     assert np.array_equal(a, b) and np.isfinite(a).all()
 
 
+@pytest.mark.parametrize("gaps", [0.0, 0.3])
+@pytest.mark.parametrize("min_leaf", [1, 12])
+def test_a_single_split_is_the_best_of_all_cuts(min_leaf, gaps):
+    rng = np.random.default_rng(3)
+    for _ in range(20):
+        x = rng.integers(0, 8, (40, 3)).astype(float)
+        x[rng.random(x.shape) < gaps] = np.nan
+        y = rng.normal(size=40)
+        fitted = GradientBoosting(n_trees=1, learning_rate=1.0, num_leaves=2,
+                                  min_leaf=min_leaf).fit(x, y)
+        losses = [np.sum((y - y.mean()) ** 2)]
+        for column in x.T:
+            for cut in np.unique(column[~np.isnan(column)]):
+                for low in (column <= cut, (column <= cut) | np.isnan(column)):
+                    if min_leaf <= low.sum() <= 40 - min_leaf:
+                        losses.append(sum(np.sum((v - v.mean()) ** 2) for v in (y[low], y[~low])))
+        assert np.isclose(np.sum((fitted.predict(x) - y) ** 2), min(losses))
+
+
 def test_grouped_fit_isolates_a_failing_series(spark):
     rows = []
     for sid, n in (("long", 120), ("short", 20)):
